@@ -1,0 +1,15 @@
+"""Control over where Spark evaluates costly expressions."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace costly columns so that each is evaluated once per row.
+
+    After ``withColumn`` the optimizer copies an expression into every filter that uses it, and a
+    document is parsed several times. The output of a generator is never copied like that.
+    """
+    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(computed)))
