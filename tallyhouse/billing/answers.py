@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conversions import to_integer
-from tallyhouse.functions.documents import json_array, json_number, json_text, json_value, parse_document
-from tallyhouse.operators.columns import compute_once
+from tallyhouse.functions.documents import (
+    json_array,
+    json_number,
+    json_text,
+    json_value,
+    parse_document,
+)
+from tallyhouse.operators.tuning import compute_once
 from tallyhouse.sources.api import succeeded
 
 

@@ -58,12 +58,16 @@ class BillingApi:
 
     def upsert_contracts(self, outbox: DataFrame) -> DataFrame:
         """Send each ``documento``. The other columns come back beside the answer."""
-        requests = _requests(outbox, "id_contrato", UPSERT_CONTRACT, F.col("documento"), self.contracts_url)
+        document = F.col("documento")
+        requests = _requests(outbox, "id_contrato", UPSERT_CONTRACT, document, self.contracts_url)
         return self.connection.send(requests.drop("documento"), self.credentials)
 
-    def _look_up(self, wanted: DataFrame, key: str, call: str, parameter: Column, url: str) -> DataFrame:
+    def _look_up(
+        self, wanted: DataFrame, key: str, call: str, parameter: Column, url: str
+    ) -> DataFrame:
         keys = wanted.select("empresa", key).dropna().distinct()
-        return self.connection.send(_requests(keys, key, call, F.to_json(parameter), url), self.credentials)
+        requests = _requests(keys, key, call, F.to_json(parameter), url)
+        return self.connection.send(requests, self.credentials)
 
 
 def latest_answers(log: DataFrame, call: str) -> DataFrame:

@@ -3,14 +3,18 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.billing import answers
-from tallyhouse.billing.facts import Payroll, billable_work
+from tallyhouse.billing.facts import CONTRACT_KEY, Payroll, billable_work
 from tallyhouse.billing.matching import claims, with_service
 from tallyhouse.billing.memberships import is_open
 from tallyhouse.billing.tenants import EXEMPT_SEGMENT, Tenant, billable_segments
+from tallyhouse.functions.dates import month_of, previous_month
+from tallyhouse.functions.money import sum_or_zero
+from tallyhouse.operators.dimensions import LOAD_DATE
+from tallyhouse.payroll.periods import employee_months, period_months
 
 _EXACT_QUANTITY = "decimal(37,15)"
 
@@ -53,6 +57,47 @@ def unbilled_companies(payroll: Payroll, tenants: Sequence[Tenant], month: date)
     )
 
 
+def late_payslips(payroll: Payroll) -> DataFrame:
+    """Per company and month, the employees who first appeared after the month had been billed.
+
+    A month is billed from the extract of the month after and is never revisited, so these
+    ``atrasados`` are not charged for. Months billed before the first extract cannot be judged.
+    """
+    billed_in = F.add_months("mes", 1)
+    first_extract = payroll.payslips.select(month_of(F.min(LOAD_DATE))).scalar()
+    months = period_months(payroll.periods).where(billed_in >= first_extract)
+    late = month_of("first_seen") > billed_in
+    return (
+        employee_months(payroll.payslips, months, keep=[LOAD_DATE])
+        .groupBy("codigoempresa", "mes", "codigofunccontr")
+        .agg(F.min(LOAD_DATE).alias("first_seen"))
+        .groupBy("codigoempresa", "mes")
+        .agg(F.count_if(~late).alias("faturados"), F.count_if(late).alias("atrasados"))
+        .where(F.col("atrasados") > 0)
+    )
+
+
+def quantity_swings(units: DataFrame, month: date, factor: int = 2) -> DataFrame:
+    """Contracts whose quantity is at least ``factor`` times last month's, or the other way round.
+
+    These are worth a look before the invoices go out. ``units`` must hold both months.
+    """
+
+    def billed_in(which: date) -> Column:
+        return sum_or_zero(F.when(F.col("mes") == which, F.col("folhas_apuradas")))
+
+    quantities = ["folhas_antes", "folhas_depois"]
+    smaller, larger = F.least(*quantities), F.greatest(*quantities)
+    return (
+        units.groupBy("empresa", *CONTRACT_KEY)
+        .agg(
+            billed_in(previous_month(month)).alias("folhas_antes"),
+            billed_in(month).alias("folhas_depois"),
+        )
+        .where((larger > 0) & (larger >= smaller * factor))
+    )
+
+
 def unclaimed_contracts(details: DataFrame, matches: DataFrame, services: DataFrame) -> DataFrame:
     """Contracts with payslip items that no fact matched, and that so keep an old quantity.
 
@@ -61,7 +106,9 @@ def unclaimed_contracts(details: DataFrame, matches: DataFrame, services: DataFr
     claimed = claims(matches).select("empresa", F.col("id_contrato").cast("string").alias("chave"))
     unclaimed = details.join(claimed, ["empresa", "chave"], "left_anti")
     contract = F.col("contract")
-    quantities = F.transform("items", lambda item: answers.item_field(item, "quant", _EXACT_QUANTITY))
+    quantities = F.transform(
+        "items", lambda item: answers.item_field(item, "quant", _EXACT_QUANTITY)
+    )
     quantity = F.aggregate(
         F.array_compact(quantities),
         F.lit(0).cast(_EXACT_QUANTITY),

@@ -36,6 +36,7 @@ FACT = TableSpec(
     contrato string, cnpj string, folhas_apuradas bigint""",
     slice_by="concat(empresa, '@', data_inicial_folha)",
 )
+REJECTED_MEMBERSHIPS = TableSpec("rejects/fact_billing_rows", slice_by="codigosegmento")
 
 CONTRACT_KEY = ["cliente", "contrato", "cnpj"]
 
@@ -54,7 +55,9 @@ class Payroll:
     payments: DataFrame
 
 
-def billable_work(payroll: Payroll, months: Sequence[date], payment_separator: str = "") -> DataFrame:
+def billable_work(
+    payroll: Payroll, months: Sequence[date], payment_separator: str = ""
+) -> DataFrame:
     """Each company's employees and contractor payments in the months, possibly repeated.
 
     A row's ``work_id`` identifies the employee or the payment, and it has a 1 in either
@@ -102,23 +105,20 @@ def billing_units(
     Employee and payment codes count within a company, yet a code that occurs in two companies of
     one unit is billed once, as it always has been.
     """
-    unit = [*CONTRACT_KEY, "codigosegmento"]
     counts = ["empregados", "pagamentos"]
-    members = billed_memberships(payroll, tenants).rows.select(*unit, "codigoempresa")
-    work = billable_work(payroll, months, payment_separator)
-    totals = pooled_totals(members, work, "codigoempresa", ["mes"], counts)
-    idle = members.select(*unit, each_of(months).alias("mes"))
-    units = (
-        union_all([totals.where(F.col("mes").isNotNull()), idle])
-        .fillna(0, counts)
-        .groupBy(*unit, "mes")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+    units = pooled_totals(
+        billed_memberships(payroll, tenants).rows.withColumn("mes", each_of(months)),
+        billable_work(payroll, months, payment_separator),
+        group=[*CONTRACT_KEY, "codigosegmento", "mes"],
+        member=["codigoempresa", "mes"],
+        measures=counts,
     )
 
     owners = billable_segments(tenants)
     tenant = _by_segment({segment: F.lit(owner.name) for segment, owner in owners.items()})
+    minimums = {segment: owner.segments[segment] for segment, owner in owners.items()}
     billed = _by_segment(
-        {segment: owner.segments[segment].billed(*map(F.col, counts)) for segment, owner in owners.items()}
+        {segment: minimum.billed(*map(F.col, counts)) for segment, minimum in minimums.items()}
     )
     return units.withColumns({"empresa": tenant, "folhas_apuradas": billed})
 
@@ -150,7 +150,7 @@ def load_facts(
 ) -> DataFrame:
     """Compute any number of tenants and months in one pass, store them, and return them.
 
-    Memberships with a rejected note go to ``rejects/fact_billing_rows``.
+    Memberships with a rejected note are quarantined, since nobody is billed for them.
     """
 
     def store() -> DataFrame:
@@ -158,9 +158,9 @@ def load_facts(
         return replace_months(warehouse.table(FACT), facts, tenants, months)
 
     def quarantine() -> None:
-        rejects = warehouse.table(TableSpec("rejects/fact_billing_rows", slice_by="codigosegmento"))
         segments = [str(segment) for segment in billable_segments(tenants)]
-        rejects.replace_slices(segments, billed_memberships(payroll, tenants).rejected)
+        rejected = billed_memberships(payroll, tenants).rejected
+        warehouse.table(REJECTED_MEMBERSHIPS).replace_slices(segments, rejected)
 
     stored, _ = run_together(warehouse.spark, store, quarantine)
     return stored

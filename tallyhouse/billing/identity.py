@@ -12,7 +12,8 @@ from tallyhouse.operators.joins import lookup
 
 def company_tax_ids(companies: DataFrame, memberships: DataFrame, clients: DataFrame) -> DataFrame:
     """The 14-digit tax ids that known companies have in contract notes or the client register."""
-    in_notes = memberships.select("codigoempresa", text_after(F.col("observacaosegmento"), TAX_ID_TAG))
+    noted_tax_id = text_after(F.col("observacaosegmento"), TAX_ID_TAG)
+    in_notes = memberships.select("codigoempresa", noted_tax_id)
     return (
         in_notes.union(clients.select("codigofolha", "cnpj"))
         .toDF("codigoempresa", "tax_id")
@@ -37,4 +38,5 @@ def identity_groups(companies: DataFrame, memberships: DataFrame, clients: DataF
     grouped = companies.join(followers, "codigoempresa", "left").select(
         "codigoempresa", F.coalesce("grupo", "codigoempresa").alias("grupo")
     )
-    return lookup(grouped, sizes, ["grupo"]).fillna({"tamanho": 1}).select("codigoempresa", "grupo", "tamanho")
+    size = F.coalesce("tamanho", F.lit(1)).alias("tamanho")
+    return lookup(grouped, sizes, ["grupo"]).select("codigoempresa", "grupo", size)

@@ -11,6 +11,7 @@ from tallyhouse.billing.api import BillingApi
 from tallyhouse.billing.facts import CONTRACT_KEY
 from tallyhouse.billing.tenants import Tenant
 from tallyhouse.functions.documents import json_value
+from tallyhouse.functions.text import literal_map
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.api import succeeded
 from tallyhouse.sources.warehouse import Warehouse
@@ -33,7 +34,7 @@ class ContractLookups:
 
 def look_up_services(run: Warehouse, api: BillingApi, tenants: Sequence[Tenant]) -> DataFrame:
     """One row per tenant with the ``id_servico`` of its service code; null if it has none."""
-    codes = F.create_map(*(F.lit(text) for each in tenants for text in (each.name, each.service_code)))
+    codes = literal_map({tenant.name: tenant.service_code for tenant in tenants})
     wanted = run.spark.range(1).select(F.explode(codes).alias("empresa", "codigo"))
     stored = run.staging("service_answers").replace(api.list_services(wanted))
     return stored.select("empresa", answers.service_id().alias("id_servico"))
@@ -46,7 +47,8 @@ def look_up_contracts(run: Warehouse, api: BillingApi, facts: DataFrame) -> Cont
     details = run.staging("contract_detail_answers").replace(api.get_contracts(listed))
 
     contract = F.col("contract")
-    complete = answers.contract_items(contract).isNotNull() & json_value(contract, "$.infAdic").isNotNull()
+    has_items = answers.contract_items(contract).isNotNull()
+    complete = has_items & json_value(contract, "$.infAdic").isNotNull()
     fetched = answers.with_contract(details).select(
         *CONTRACT_ID,
         succeeded().alias("fetched"),

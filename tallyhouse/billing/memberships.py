@@ -51,7 +51,8 @@ def validity_by_month(memberships: DataFrame, months: Sequence[date]) -> DataFra
 
     def coverage(month: date) -> Column:
         start, end = F.to_date("datainiciosegmento"), F.to_date("datafimsegmento")
-        covers = (start.isNull() | (start <= F.last_day(F.lit(month)))) & (end.isNull() | (end >= month))
+        has_started = start.isNull() | (start <= F.last_day(F.lit(month)))
+        covers = has_started & (end.isNull() | (end >= month))
         return F.struct(F.lit(month).alias("mes"), F.bool_or(covers).alias("covered"))
 
     covered, billed = F.col("covered"), F.col("open")

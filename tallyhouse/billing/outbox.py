@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.billing.answers import failure_text
 from tallyhouse.billing.api import BillingApi
 from tallyhouse.billing.matching import CONTRACT_ID
-from tallyhouse.sources.api import in_batches, succeeded
+from tallyhouse.operators.batches import in_batches
+from tallyhouse.sources.api import succeeded
 from tallyhouse.sources.warehouse import TableSpec, Warehouse
 
 OUTBOX = TableSpec(
@@ -16,11 +17,14 @@ OUTBOX = TableSpec(
 )
 RECEIPTS = TableSpec(
     "state/contract_receipts",
-    "empresa string, id_contrato bigint, folhas bigint, status_http int, aceito boolean, erro string",
+    """empresa string, id_contrato bigint, folhas bigint, status_http int, aceito boolean,
+    erro string""",
 )
 
 
-def send_outbox(run: Warehouse, api: BillingApi, batches: int, stop_after: int | None = None) -> DataFrame:
+def send_outbox(
+    run: Warehouse, api: BillingApi, batches: int, stop_after: int | None = None
+) -> DataFrame:
     """Send the stored outbox's contracts that have no receipt yet, and return all receipts.
 
     Receipts are stored batch by batch, and a rejection is a receipt too. A batch that is cut short

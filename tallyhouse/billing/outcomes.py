@@ -1,16 +1,17 @@
 """The audit of a billing run: what became of every fact, and the report files that say so."""
 
-from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.billing.matching import CONTRACT_ID, MATCHED, claims, failed_details, with_service
 from tallyhouse.functions.money import sum_or_zero
+from tallyhouse.functions.text import literal_map
 from tallyhouse.operators.aggregates import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import run_together
-from tallyhouse.sources.warehouse import Table, TableSpec, Warehouse
+from tallyhouse.session import run_each
+from tallyhouse.sources.warehouse import FileFormat, Table, TableSpec, Warehouse
 
 UPDATED = "updated"
 FAILED = "failed"
@@ -26,16 +27,17 @@ _EXPLANATIONS = {
     "upsert": "This run has already sent the contract with another quantity",
 }
 
-# Null is written as \N so that it stays different from empty text.
-_CSV_OPTIONS = {
+_CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "lineSep": "\n",
-    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Null is written as nothing and empty text as "". The reader only tells the two apart if its own
+# marker for null is text that occurs in no report.
+_CSV = FileFormat("csv", _CSV_DIALECT, {**_CSV_DIALECT, "nullValue": uuid4().hex})
 _REPORT_COLUMNS = {
     UPDATED: "cnpj_cpf string, contrato string, folhas bigint",
     FAILED: "cnpj_cpf string, contrato string, detalhe string, etapa string",
@@ -78,7 +80,6 @@ def classify_outcomes(
             F.col("detail_failure").alias("said"),
         )
     )
-    explanations = F.create_map(*(F.lit(text) for pair in _EXPLANATIONS.items() for text in pair))
     return union_all([per_fact, per_failed_detail]).select(
         "empresa",
         F.col("cnpj").alias("cnpj_cpf"),
@@ -86,32 +87,36 @@ def classify_outcomes(
         F.col("folhas_apuradas").alias("folhas"),
         F.when(F.col("etapa").isNull(), UPDATED).otherwise(FAILED).alias("status"),
         "etapa",
-        F.coalesce("said", explanations[F.col("etapa")]).alias("detalhe"),
+        F.coalesce("said", literal_map(_EXPLANATIONS)[F.col("etapa")]).alias("detalhe"),
     )
 
 
 def report_files(run: Warehouse, status: str) -> Table:
     """The CSV report of one status. Each tenant is a slice, with a folder of its own."""
-    spec = TableSpec(f"reports/{status}", _REPORT_COLUMNS[status], "empresa", "csv", _CSV_OPTIONS)
+    spec = TableSpec(f"reports/{status}", _REPORT_COLUMNS[status], "empresa", _CSV)
     return run.table(spec)
 
 
 def export_reports(run: Warehouse, outcomes: DataFrame) -> None:
     """Replace the run's reports. A tenant without rows of a status gets no report for it."""
-    exports = [
-        partial(report_files(run, status).replace, outcomes.where(F.col("status") == status))
-        for status in _REPORT_COLUMNS
-    ]
-    run_together(run.spark, *exports)
+
+    def export(status: str) -> None:
+        report_files(run, status).replace(outcomes.where(F.col("status") == status))
+
+    run_each(run.spark, export, _REPORT_COLUMNS)
 
 
 def read_reports(run: Warehouse) -> DataFrame:
     """The rows of all report files, each with the ``empresa`` and ``status`` of its folder."""
+
+    def labelled(rows: DataFrame, tenant: str | None, status: str) -> DataFrame:
+        return rows.withColumns({"empresa": F.lit(tenant).cast("string"), "status": F.lit(status)})
+
     parts = []
     for status in _REPORT_COLUMNS:
         files = report_files(run, status)
-        for tenant in files.slices() or [""]:
-            parts.append(files.read([tenant]).withColumns({"empresa": F.lit(tenant), "status": F.lit(status)}))
+        parts.append(labelled(files.read(slices=()), None, status))
+        parts += [labelled(files.read([tenant]), tenant, status) for tenant in files.slices()]
     return union_all(parts)
 
 

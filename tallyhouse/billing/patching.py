@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.billing.answers import bills_service, contract_items, item_field, with_contract
 from tallyhouse.billing.matching import CONTRACT_ID, claims, with_service
 from tallyhouse.functions.documents import count_scalars, json_value, with_field, without_field
-from tallyhouse.operators.columns import compute_once
+from tallyhouse.operators.tuning import compute_once, spread
 
 _QUANTITY = "decimal(14,2)"
 
@@ -18,10 +18,11 @@ _QUANTITY = "decimal(14,2)"
 def contracts_to_update(matches: DataFrame, details: DataFrame, services: DataFrame) -> DataFrame:
     """The contracts that exactly one fact matched and that have an item for the tenant's service.
 
-    Where facts compete for a contract, none is sent: which quantity is right is for a person to say.
+    Where facts compete for a contract, nothing is sent: a person must say which quantity is right.
     """
     uncontested = claims(matches).where(~F.col("contested"))
-    contracts = with_service(with_contract(uncontested.join(details, CONTRACT_ID)), services)
+    bodies = spread(details.join(uncontested, CONTRACT_ID))
+    contracts = with_service(with_contract(bodies), services)
     changed = F.array_size(F.filter("items", bills_service)).cast("long")
     itemised = compute_once(contracts, items=contract_items(F.col("contract")))
     return itemised.withColumn("itens_alterados", changed).where(F.col("itens_alterados") > 0)
@@ -68,4 +69,5 @@ def item_changes(contracts: DataFrame) -> DataFrame:
 def _patch_item(item: Column) -> Column:
     trimmed = without_field(item, "itemOutrasInf")
     header = with_field(json_value(item, "$.itemCabecalho"), "quant", F.col("folhas"))
-    return F.when(bills_service(item), with_field(trimmed, "itemCabecalho", header)).otherwise(trimmed)
+    patched = with_field(trimmed, "itemCabecalho", header)
+    return F.when(bills_service(item), patched).otherwise(trimmed)

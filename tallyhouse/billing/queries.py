@@ -10,13 +10,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.billing import answers, api, audits, facts, matching, memberships, outcomes, patching
+from tallyhouse.billing import answers, api, audits, facts, matching, outcomes, patching
 from tallyhouse.billing.identity import identity_groups
+from tallyhouse.billing.memberships import open_memberships, validity_by_month
 from tallyhouse.billing.outbox import OUTBOX, send_outbox
 from tallyhouse.billing.tenants import POOLED, SEGMENTED, TENANTS, Tenant, billable_segments
 from tallyhouse.functions.dates import previous_month
+from tallyhouse.operators.dimensions import LOAD_DATE
 from tallyhouse.operators.field_inventory import field_inventory
-from tallyhouse.payroll.queries import PAST_YEAR, RUN_DATE
+from tallyhouse.payroll.archive import PAST_YEAR, RUN_DATE, warehouse_with_history
+from tallyhouse.payroll.dimensions import ACCUMULATED
 from tallyhouse.plans.billing_month import run_billing_month, update_contracts
 from tallyhouse.session import run_together
 from tallyhouse.sources.api import DryRunConnection, RecordedConnection, succeeded
@@ -75,8 +78,11 @@ def _fill_outbox(run: Warehouse, data_dir: str) -> DataFrame:
 
 def billing_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of the whole monthly job: what became of each fact of both tenants."""
-    sources, recorded = _sources(spark, data_dir), _recorded_api(spark, data_dir)
-    return run_billing_month(Warehouse.scratch(spark), sources, recorded, TENANTS, RUN_DATE, batches=1)
+    warehouse, sources = warehouse_with_history(spark, data_dir), _sources(spark, data_dir)
+    for dimension in ACCUMULATED:
+        sources[dimension.source] = sources[dimension.source].where(F.col(LOAD_DATE) >= RUN_DATE)
+    recorded = _recorded_api(spark, data_dir)
+    return run_billing_month(warehouse, sources, recorded, TENANTS, RUN_DATE, batches=1)
 
 
 def audit_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +125,8 @@ def fact_billing_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue id that each tenant's service codes last resolved to."""
     latest = api.latest_answers(_answer_log(spark, data_dir), api.LIST_SERVICES)
-    return latest.select("empresa", F.col("chave").alias("codigo"), answers.service_id().alias("id_servico"))
+    service_id = answers.service_id().alias("id_servico")
+    return latest.select("empresa", F.col("chave").alias("codigo"), service_id)
 
 
 def contract_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,19 +154,20 @@ def contracts_without_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and value type in the contract documents, which an update has to preserve."""
-    details = _answer_log(spark, data_dir).where((F.col("chamada") == api.GET_CONTRACT) & succeeded())
-    return field_inventory(details, "corpo")
+    details = _answer_log(spark, data_dir).where(F.col("chamada") == api.GET_CONTRACT)
+    return field_inventory(details.where(succeeded()), "corpo")
 
 
 def contract_note_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What billing reads from the note of each open membership, and what is wrong with it."""
-    notes = memberships.open_memberships(read_raw(spark, data_dir, "empresasegmento"), billable_segments(TENANTS))
+    memberships = read_raw(spark, data_dir, "empresasegmento")
+    notes = open_memberships(memberships, billable_segments(TENANTS))
     return notes.select("codigoempresa", "seq", "codigosegmento", "contrato", "cnpj", "problema")
 
 
 def segment_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment and month, members by their dates against members as billing sees them."""
-    return memberships.validity_by_month(read_raw(spark, data_dir, "empresasegmento"), PAST_YEAR.months())
+    return validity_by_month(read_raw(spark, data_dir, "empresasegmento"), PAST_YEAR.months())
 
 
 def billing_minimum_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +180,19 @@ def unbilled_payroll_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unbilled_companies(_payroll(spark, data_dir), TENANTS, MONTH)
 
 
+def billing_late_payslips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees who were never charged for, because their payslip came after the billing run."""
+    return audits.late_payslips(_payroll(spark, data_dir))
+
+
+def billing_quantity_swings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts whose quantity has at least doubled or halved since the month before."""
+    months = [previous_month(MONTH), MONTH]
+    units = facts.billing_units(_payroll(spark, data_dir), TENANTS, months)
+    return audits.quantity_swings(units, MONTH)
+
+
 def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payroll companies grouped into clients by chains of shared tax ids."""
-    payroll = _payroll(spark, data_dir)
-    return identity_groups(payroll.companies, payroll.memberships, read_raw(spark, data_dir, "view_empresas"))
+    names = ("empresa", "empresasegmento", "view_empresas")
+    return identity_groups(*(read_raw(spark, data_dir, name) for name in names))

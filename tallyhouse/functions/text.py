@@ -1,5 +1,7 @@
 """Identifiers, dotted paths and coded labels."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,14 +16,19 @@ def blank_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def literal_map(texts: Mapping[str, str]) -> Column:
+    """A small mapping from the program or its settings, as a map column."""
+    return F.map_from_arrays(F.lit(list(texts)), F.lit(list(texts.values())))
+
+
 def significant_digits(text: Column) -> Column:
     """The ASCII digits without leading zeros, to compare tax ids; null if none are left."""
     return blank_to_null(F.regexp_replace(text, r"\A[^1-9]+|[^0-9]+", ""))
 
 
-def dotted_piece(path: Column, position: int) -> Column:
-    """A piece of a path such as '2.1.3', counted from 1; null if it is missing or empty."""
-    return blank_to_null(F.split_part(path, F.lit("."), F.lit(position)))
+def dotted_pieces(path: Column, count: int) -> Column:
+    """The first pieces of a path such as '2.1.3', empty ones included."""
+    return F.slice(F.split(path, r"\.", count + 1), 1, count)
 
 
 def dotted_parent(path: Column) -> Column:

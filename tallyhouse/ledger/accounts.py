@@ -1,13 +1,10 @@
 """The chart of accounts: dotted paths such as '2.1.3', and the expense account dimension."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conversions import to_integer
-from tallyhouse.functions.text import dotted_piece
+from tallyhouse.functions.conversions import matches, to_integer
+from tallyhouse.functions.text import dotted_pieces
 from tallyhouse.operators.dimensions import Dimension
 from tallyhouse.operators.screening import Screened
 
@@ -17,29 +14,38 @@ LEVELS = 6
 
 EXPENSE_ACCOUNT_COLUMNS = "conta string, descricao string, conta_nivel_1 int, conta_nivel_2 int"
 
+# Nearly every path looks like this, and then needs no check piece by piece.
+_PLAIN_PATH = r"[0-9]{0,9}+(?:\.[0-9]{0,9}+)*+"
+_NO_THIRD_LEVEL = r"(?s)[^.]*+(?:\.[^.]*+(?:\.(?:\..*+)?)?)?"
+
+
+def account_levels(depth: int = LEVELS) -> Column:
+    """The first levels of ``conta`` as an array of numbers, in which an empty level is null."""
+    return dotted_pieces(F.col("conta"), depth).try_cast("array<int>")
+
 
-def account_level(level: int) -> Column:
-    """One level of ``conta`` as a number, counted from 1; null if missing, empty or no integer."""
-    return to_integer(dotted_piece(F.col("conta"), level))
+def level_columns(levels: Column, depth: int = LEVELS) -> list[Column]:
+    """An array of levels as ``conta_nivel_1`` and so on; null where the path is shorter."""
+    return [F.get(levels, index).alias(f"conta_nivel_{index + 1}") for index in range(depth)]
 
 
 def has_bad_level(depth: int = LEVELS) -> Column:
-    """Whether one of the first levels of ``conta`` is written but isn't an integer."""
-    bad = (
-        dotted_piece(F.col("conta"), level).isNotNull() & account_level(level).isNull()
-        for level in range(1, depth + 1)
+    """Whether one of the first levels of ``conta`` is written but isn't a 32-bit integer."""
+    path = F.col("conta")
+    bad_piece = F.exists(
+        dotted_pieces(path, depth), lambda piece: (piece != "") & to_integer(piece).isNull()
     )
-    return reduce(or_, bad)
+    return path.isNotNull() & ~matches(path, _PLAIN_PATH) & bad_piece
 
 
 def build_expense_account(lines: DataFrame) -> Screened:
     """The expense class and the accounts directly below it, once for each description in use."""
-    top_of_expenses = (account_level(1) == EXPENSE) & ~has_bad_level(2)
     rows = (
-        lines.where(dotted_piece(F.col("conta"), 3).isNull() & top_of_expenses)
+        lines.where(matches(F.col("conta"), _NO_THIRD_LEVEL) & ~has_bad_level(2))
         .select("conta", F.trim("descricao").alias("descricao"))
         .distinct()
-        .withColumns({"conta_nivel_1": account_level(1), "conta_nivel_2": account_level(2)})
+        .select("*", *level_columns(account_levels(2), 2))
+        .where(F.col("conta_nivel_1") == EXPENSE)
     )
     unconverted = (
         lines.where(has_bad_level(3))

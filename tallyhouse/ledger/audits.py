@@ -34,7 +34,8 @@ def conversion_counts(lines: DataFrame) -> DataFrame:
             (F.count("*") - null - empty - valid).alias("invalidos"),
         )
 
-    per_property = lines.groupBy("id_condominio").agg(F.array(*map(counts, converts)).alias("counts"))
+    per_column = F.array(*map(counts, converts)).alias("counts")
+    per_property = lines.groupBy("id_condominio").agg(per_column)
     return per_property.select("id_condominio", F.inline("counts"))
 
 

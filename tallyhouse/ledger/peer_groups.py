@@ -1,14 +1,12 @@
 """Peer groups: properties that split their spending over the expense groups in a similar way."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ledger.entries import expense_group_entries
-from tallyhouse.session import cached, run_together
+from tallyhouse.session import cached, run_each
 from tallyhouse.sources.folders import materialize
 
 # K-means can settle in a poor optimum, so the best of several starts is kept.
@@ -82,6 +80,6 @@ def _assign_clusters(profiles: DataFrame, count: int) -> DataFrame:
             kmeans = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
             return kmeans.fit(points)
 
-        models = run_together(profiles.sparkSession, *(partial(fit, seed) for seed in _SEEDS))
+        models = run_each(profiles.sparkSession, fit, _SEEDS)
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return best.transform(profiles.select("*", features)).drop("features")

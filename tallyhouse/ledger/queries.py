@@ -18,7 +18,7 @@ from tallyhouse.ledger.fact import load_fact
 from tallyhouse.ledger.properties import PROPERTY, inactive_property_ids, property_ids
 from tallyhouse.operators.loads import delete_matching
 from tallyhouse.payroll.analysis import employees_paid
-from tallyhouse.payroll.queries import latest_extract
+from tallyhouse.payroll.archive import latest_extract
 from tallyhouse.plans.ledger_week import run_ledger_week
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
@@ -50,6 +50,11 @@ def _latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.parse_reports(reports.latest_answers(_answer_log(spark, data_dir)))
 
 
+def _report_score(warehouse: Warehouse, name: str, score: DataFrame) -> None:
+    stored = warehouse.report(name).replace(score)
+    log.info("%s: %s", name, stored.first().asDict())
+
+
 def ledger_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole fact after the weekly job has reloaded its window over a year of history."""
     warehouse = Warehouse.scratch(spark)
@@ -180,8 +185,7 @@ def expense_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = warehouse.report("expense_forecast").replace(
         forecast.forecast_expenses(_lines(spark, data_dir), previous_month(PREVIOUS_RUN))
     )
-    errors = warehouse.report("expense_forecast_errors").replace(forecast.forecast_errors(forecasts))
-    log.info("Mean errors on the held-out month: %s", errors.first().asDict())
+    _report_score(warehouse, "expense_forecast_errors", forecast.forecast_errors(forecasts))
     return forecasts
 
 
@@ -195,8 +199,7 @@ def expense_account_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     suggested = warehouse.report("expense_suggestions").replace(
         held_out.join(suggestions.suggest(model, held_out), "descricao", "left")
     )
-    score = warehouse.report("expense_suggestion_accuracy").replace(suggestions.accuracy(suggested))
-    log.info("Accuracy on the held-out lines: %s", score.first().asDict())
+    _report_score(warehouse, "expense_suggestion_accuracy", suggestions.accuracy(suggested))
     return suggested
 
 

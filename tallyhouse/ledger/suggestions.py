@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conversions import matches, to_date
-from tallyhouse.ledger.accounts import EXPENSE, account_level
+from tallyhouse.ledger.accounts import EXPENSE, account_levels
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.warehouse import TableSpec
 
@@ -26,7 +26,8 @@ def labelled_lines(lines: DataFrame) -> DataFrame:
     detailed = matches(F.col("conta"), rf"{EXPENSE}(?:\.[0-9]{{1,4}}+){{2,}}+")
     return (
         lines.where(detailed)
-        .select(to_date(F.col("data")).alias("dia"), "descricao", account_level(2).alias("grupo"))
+        .withColumns({"dia": to_date(F.col("data")), "grupo": F.get(account_levels(2), 1)})
+        .select("dia", "descricao", "grupo")
         .dropna(subset=["dia", "descricao"])
     )
 

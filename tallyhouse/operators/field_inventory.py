@@ -44,8 +44,14 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 values.update(found)
                 documents.update(set(found))
         if values:
-            table = [(*field, count, documents[field]) for field, count in values.items()]
-            yield pa.record_batch(list(map(list, zip(*table))), ["caminho", "tipo", "valores", "respostas"])
+            yield pa.record_batch(
+                {
+                    "caminho": [path for path, _ in values],
+                    "tipo": [kind for _, kind in values],
+                    "valores": list(values.values()),
+                    "respostas": [documents[field] for field in values],
+                }
+            )
 
 
 def _scalars(document: dict) -> list[tuple[str, str]]:

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import union_all
+from tallyhouse.operators.tuning import shuffle_partitions
 
 _MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
+_FEW_KEYS = 300_000
+_HASHED_KEYS_PER_TASK = 2_000_000
 _GRID_BANDS = 8
 
 
@@ -23,8 +26,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``others``. A key with a null matches nothing, so it stays."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+    """The rows whose key is not in ``others``. A key with a null matches nothing, so it stays.
+
+    Hashing the other keys spares sorting the wide rows, which takes twice as long. A hash table
+    cannot spill, so it is only asked for after a count shows that each task's share is small.
+    """
+    known, count = others.select(*keys).distinct(), others.count()
+    if _FEW_KEYS < count <= _HASHED_KEYS_PER_TASK * shuffle_partitions(rows):
+        known = known.hint("shuffle_hash")
+    return lookup(rows, known, keys, "left_anti").select(*rows.columns)
 
 
 def as_of_join(

@@ -54,15 +54,15 @@ def delete_matching(table: Table, doomed: DataFrame, keys: Sequence[str]) -> Non
     table.replace(without_keys(table.read(), doomed, keys))
 
 
-def merge(table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+def merge(
+    table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
     """Rewrite the slices that the changes fall in as ``combine(stored rows, changes)``.
 
     Other slices are neither read nor written. ``changes`` is read twice, first for the names of
     its slices, and should be cached if it is costly.
     """
-    slice_name = F.expr(table.spec.slice_by).cast("string")
-    touched = [name for (name,) in changes.select(slice_name).distinct().collect()]
-    if touched:
+    if touched := table.slices_of(changes):
         stored = table.read(touched)
         table.replace_slices(touched, combine(stored, changes.select(*stored.columns)))
 

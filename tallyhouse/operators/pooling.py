@@ -11,44 +11,50 @@ from tallyhouse.sources.folders import materialize
 
 
 def pooled_totals(
-    members: DataFrame, items: DataFrame, member: str, by: Sequence[str], measures: Sequence[str]
+    members: DataFrame,
+    items: DataFrame,
+    group: Sequence[str],
+    member: Sequence[str],
+    measures: Sequence[str],
 ) -> DataFrame:
     """Sum measures over the distinct items that the members of each group hold between them.
 
-    ``members`` has the ``member`` column and the columns that name a group, in which nulls are
-    equal. ``items`` has the ``member`` column and the columns that describe an item, among them
-    ``by`` and ``measures``; an item with a null is ignored. Repeats change nothing. The result has
-    a row per group and ``by`` value, and one with nulls for a group without items.
+    ``members`` pairs the ``group`` columns, in which nulls are equal, with the ``member`` columns.
+    ``items`` has the ``member`` columns, and the rest of it describes an item, ``measures``
+    included. Items with a null are ignored, repeats change nothing, and an empty group totals 0.
 
     Joining members to items would copy a large member's items into every group that it belongs
     to. Instead each group starts from the ready totals of its largest member, and only the items
     of its other members are looked at, to add those that the largest one lacks.
     """
-    group_columns = [name for name in members.columns if name != member]
-    item_columns = [name for name in items.columns if name != member]
+    item = [name for name in items.columns if name not in member]
     sums = [F.sum(name).alias(name) for name in measures]
-    grouped = members.select(F.struct(*group_columns).alias("pool"), member)
-    members, items = run_together(
+    pools, items = run_together(
         members.sparkSession,
-        lambda: materialize(grouped.distinct()),
+        lambda: materialize(members.select(F.struct(*group).alias("pool"), *member).distinct()),
         lambda: materialize(items.dropna().distinct()),
     )
 
-    largest = (
-        lookup(members, items.groupBy(member).count(), [member])
+    member_totals = items.groupBy(*member).agg(F.count("*").alias("size"), *sums)
+    # Ties go by member, so that a recomputed task picks the same one.
+    largest = F.max(F.struct("size", *member, *measures))
+    leaders = (
+        lookup(pools, member_totals, member)
         .groupBy("pool")
-        .agg(F.max(F.struct("count", member))[member].alias("largest"))
+        .agg(largest.alias("leader"), F.count("size").alias("holders"))
+    )
+    leader, holders = [F.col(f"leader.{name}") for name in member], F.col("holders")
+    from_leaders = leaders.select(
+        "pool", *(F.when(holders > 0, F.col(f"leader.{name}")).otherwise(0) for name in measures)
     )
-    items_of_largest = items.withColumnRenamed(member, "largest")
-    from_largest = largest.join(items_of_largest.groupBy("largest", *by).agg(*sums), "largest", "left")
     from_others = (
-        lookup(members, largest, ["pool"], "inner")
-        .where(F.col(member) != F.col("largest"))
-        .join(items, member)
-        .join(items_of_largest, ["largest", *item_columns], "left_anti")
-        .select("pool", *item_columns)
+        lookup(pools, leaders.where(holders > 1), ["pool"], "inner")
+        .where(F.struct(*member) != F.struct(*leader))
+        .join(items, list(member))
+        .select("pool", *leader, *item)
+        .join(items, [*member, *item], "left_anti")
+        .select("pool", *item)
         .distinct()
+        .select("pool", *measures)
     )
-    shares = ["pool", *by, *measures]
-    totals = from_largest.select(shares).union(from_others.select(shares)).groupBy("pool", *by)
-    return totals.agg(*sums).select("pool.*", *by, *measures)
+    return from_others.union(from_leaders).groupBy("pool").agg(*sums).select("pool.*", *measures)

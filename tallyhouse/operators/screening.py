@@ -57,7 +57,9 @@ def conform(
     return Screened(rows, unconverted=_lost_values(source, fallible, keys) if fallible else None)
 
 
-def conform_by_position(source: DataFrame, values: str, columns: str, keys: Sequence[str]) -> Screened:
+def conform_by_position(
+    source: DataFrame, values: str, columns: str, keys: Sequence[str]
+) -> Screened:
     """Name and convert headerless rows, whose ``values`` column is an array of text.
 
     Rows with too few values are rejected, and values past the last declared column are dropped.
@@ -72,7 +74,9 @@ def conform_by_position(source: DataFrame, values: str, columns: str, keys: Sequ
     return Screened(screened.rows, rejected, screened.unconverted)
 
 
-def _lost_values(source: DataFrame, converted: Mapping[str, Column], keys: Sequence[str]) -> DataFrame:
+def _lost_values(
+    source: DataFrame, converted: Mapping[str, Column], keys: Sequence[str]
+) -> DataFrame:
     losses = [
         F.when(
             F.col(name).isNotNull() & value.isNull(),

@@ -1,4 +1,4 @@
-"""Control over where Spark evaluates costly expressions."""
+"""Nudges for work whose cost Spark cannot tell from the size of its input."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +13,16 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     computed = F.struct(*(value.alias(name) for name, value in columns.items()))
     others = [name for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(computed)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly over all shuffle partitions, ahead of much work on each row.
+
+    Adaptive execution sizes tasks by their input, and would leave small rows to very few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

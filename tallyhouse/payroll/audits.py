@@ -37,7 +37,9 @@ def version_drift(extracts: DataFrame) -> DataFrame:
     )
 
 
-def orphan_counts(name: str, children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+def orphan_counts(
+    name: str, children: DataFrame, parents: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """One row that counts a table's rows, those with a null key and those without a parent."""
     null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
     orphan = ~null_key & F.col("known").isNull()

@@ -16,7 +16,8 @@ def payment_id(separator: str = "") -> Column:
     Invoices have always been counted without a separator, so that contractor 1 with sequence 11
     and contractor 11 with sequence 1 are one payment. It is null if either part is.
     """
-    return F.concat(F.col("codigoterc").cast("string"), F.lit(separator), F.col("seq").cast("string"))
+    contractor, sequence = F.col("codigoterc").cast("string"), F.col("seq").cast("string")
+    return F.concat(contractor, F.lit(separator), sequence)
 
 
 def payment_collisions(payments: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def _reloaded(name: str, source: str, columns: str, keys: tuple[str, ...]) -> Di
     return Dimension(name, source, columns, partial(_build, columns=columns, keys=keys))
 
 
-def _accumulated(name: str, source: str, columns: str, keys: tuple[str, ...]) -> AccumulatingDimension:
+def _accumulated(
+    name: str, source: str, columns: str, keys: tuple[str, ...]
+) -> AccumulatingDimension:
     build = partial(_build, columns=columns, keys=keys)
     return AccumulatingDimension(name, source, columns, build, keys)
 
@@ -48,16 +50,9 @@ USER = _reloaded("dim_user", "usuario", layouts.USER, ("codigousuario",))
 PAY_PERIOD = _accumulated("dim_pay_period", "periodocalculo", layouts.PAY_PERIOD, PERIOD_KEY)
 PAYSLIP = _accumulated("dim_payslip", "funcpercalculo", layouts.PAYSLIP, PAYSLIP_KEY)
 
-ALL = (
-    COMPANY,
-    COMPANY_SEGMENT,
-    CONTRACTOR_PAYMENT,
-    ESTABLISHMENT,
-    EMPLOYEE_LOCATION,
-    USER,
-    PAY_PERIOD,
-    PAYSLIP,
-)
+RELOADED = (COMPANY, COMPANY_SEGMENT, CONTRACTOR_PAYMENT, ESTABLISHMENT, EMPLOYEE_LOCATION, USER)
+ACCUMULATED = (PAY_PERIOD, PAYSLIP)
+ALL = RELOADED + ACCUMULATED
 
 
 def user_without_secrets() -> Dimension:

@@ -1,5 +1,7 @@
 """Pay periods: the month that each belongs to, and the period that it amends."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ def period_months(periods: DataFrame) -> DataFrame:
     return starts.where(original).select(*PERIOD_KEY, "mes")
 
 
-def employee_months(payslips: DataFrame, months: DataFrame) -> DataFrame:
-    """The company, employee and ``mes`` of each payslip whose period is in ``months``."""
-    keyed = payslips.select(*PAYSLIP_KEY).where(F.col("codigofunccontr").isNotNull())
+def employee_months(payslips: DataFrame, months: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The company, employee, ``mes`` and ``keep`` columns of payslips of the given periods."""
+    keyed = payslips.select(*PAYSLIP_KEY, *keep).where(F.col("codigofunccontr").isNotNull())
     return keyed.join(months, list(PERIOD_KEY)).drop("codigopercalculo")
 
 
@@ -52,7 +54,8 @@ def amendment_origins(periods: DataFrame) -> DataFrame:
     known = keyed.select(*PERIOD_KEY).distinct().toDF("company", "code")
     chains = follow_links(links).select("node", "steps", "end.*")
     resolved = F.col("resolved")
-    state = F.when(resolved, "resolved").when(F.col("steps").isNull(), "cycle").otherwise("dangling")
+    loops = F.col("steps").isNull()
+    state = F.when(resolved, "resolved").when(loops, "cycle").otherwise("dangling")
     return lookup(chains, known.withColumn("resolved", F.lit(True)), known.columns).select(
         F.col("node.company").alias("codigoempresa"),
         F.col("node.code").alias("codigopercalculo"),

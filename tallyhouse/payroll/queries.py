@@ -1,42 +1,30 @@
 """The payroll jobs and reports, ready to run on a folder of raw tables.
 
-Whatever a query stores goes to a scratch warehouse of its own. Pay periods and payslips come as
-stacked monthly extracts, of which the one of ``RUN_DATE`` is the current one.
+Whatever a query stores goes to a scratch warehouse of its own.
 """
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DateSpan, add_months, previous_month
+from tallyhouse.functions.dates import DateSpan, add_months
 from tallyhouse.operators.aggregates import union_all
 from tallyhouse.operators.dimensions import LOAD_DATE, Dimension
 from tallyhouse.operators.ordering import Paging
 from tallyhouse.payroll import analysis, audits, contractors, dimensions, periods, sketches
+from tallyhouse.payroll.archive import (
+    PAST_YEAR,
+    RUN_DATE,
+    latest_extract,
+    read_source,
+    warehouse_with_history,
+)
 from tallyhouse.payroll.extracts import company_page_plan
 from tallyhouse.plans.payroll_warehouse import run_payroll_warehouse, stage_snapshot
-from tallyhouse.session import run_together
+from tallyhouse.session import run_each
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
 
-RUN_DATE = date(2023, 3, 18)
-PAST_YEAR = DateSpan.trailing(previous_month(RUN_DATE), months=11)
-REGISTERS = ("estab", "funclocal", "usuario")
-
-
-def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A payroll source by name. The three headerless registers are stacked in one raw table."""
-    if name in REGISTERS:
-        return read_raw(spark, data_dir, "folha_cadastros").where(F.col("tabela") == name)
-    return read_raw(spark, data_dir, name)
-
-
-def latest_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The pay periods or payslips as they were extracted on the run date."""
-    return read_raw(spark, data_dir, name).where(F.col(LOAD_DATE) == RUN_DATE)
-
 
 def _typed(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     return dimension.build(read_source(spark, data_dir, dimension.source)).rows
@@ -50,15 +38,12 @@ def _load(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame
 
 def payroll_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of the run date's load into a warehouse that holds the earlier extracts."""
-    warehouse = Warehouse.scratch(spark)
-    sources = {each.source: read_source(spark, data_dir, each.source) for each in dimensions.ALL}
-    earlier_loads = []
-    for dimension in (dimensions.PAY_PERIOD, dimensions.PAYSLIP):
-        earlier = sources[dimension.source].where(F.col(LOAD_DATE) < RUN_DATE)
-        earlier_loads.append(partial(dimension.load, warehouse, earlier))
+    sources = {}
+    for dimension in dimensions.RELOADED:
+        sources[dimension.source] = read_source(spark, data_dir, dimension.source)
+    for dimension in dimensions.ACCUMULATED:
         sources[dimension.source] = latest_extract(spark, data_dir, dimension.source)
-    run_together(spark, *earlier_loads)
-    return run_payroll_warehouse(warehouse, sources, RUN_DATE)
+    return run_payroll_warehouse(warehouse_with_history(spark, data_dir), sources, RUN_DATE)
 
 
 def payroll_stamped_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +95,20 @@ def dim_payslip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, dimensions.PAYSLIP)
 
 
+def contractor_unconverted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts and rates that loading the contractor payments reports, for correction."""
+    payments = read_raw(spark, data_dir, "terceiropgto")
+    return dimensions.CONTRACTOR_PAYMENT.build(payments).unconverted
+
+
 def copy_page_plan(spark: SparkSession, data_dir: str, paging: Paging = Paging()) -> DataFrame:
     """The pages in which each of the large payroll tables would be copied."""
+
+    def plan(name: str) -> DataFrame:
+        return company_page_plan(name, read_raw(spark, data_dir, name), paging)
+
     names = ("empresasegmento", "periodocalculo", "funcpercalculo", "terceiropgto")
-    plans = [partial(company_page_plan, name, read_raw(spark, data_dir, name), paging) for name in names]
-    return union_all(run_together(spark, *plans))
+    return union_all(run_each(spark, plan, names))
 
 
 def payslip_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +125,8 @@ def payroll_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, the rows whose company or pay period is null or unknown."""
     read = partial(read_raw, spark, data_dir)
     children = {name: read(name) for name in ("empresasegmento", "periodocalculo", "terceiropgto")}
-    children["view_empresas"] = read("view_empresas").withColumnRenamed("codigofolha", "codigoempresa")
+    clients = read("view_empresas")
+    children["view_empresas"] = clients.withColumnRenamed("codigofolha", "codigoempresa")
     of_companies = [
         audits.orphan_counts(name, rows, read("empresa"), ["codigoempresa"])
         for name, rows in children.items()

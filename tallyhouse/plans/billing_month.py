@@ -59,7 +59,8 @@ def update_contracts(
         lambda: look_up_contracts(run, api, facts),
     )
     matches = run.staging("contract_matches").replace(match_contracts(facts, lookups.candidates))
-    run.table(OUTBOX).replace(patch_contracts(contracts_to_update(matches, lookups.details, services)))
+    contracts = contracts_to_update(matches, lookups.details, services)
+    run.table(OUTBOX).replace(patch_contracts(contracts))
     receipts = send_outbox(run, api, batches)
     outcomes = classify_outcomes(matches, lookups.candidates, services, receipts)
     audit = run.report("audit").replace(outcomes)

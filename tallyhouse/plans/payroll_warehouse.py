@@ -3,15 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.aggregates import count_rows
-from tallyhouse.operators.dimensions import LOAD_DATE, Dimension, stamp
+from tallyhouse.operators.dimensions import LOAD_DATE, stamp
 from tallyhouse.operators.screening import Screened
 from tallyhouse.payroll import dimensions
-from tallyhouse.session import run_together
+from tallyhouse.session import run_each
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -19,12 +18,15 @@ from tallyhouse.sources.warehouse import Warehouse
 class DimensionLoad:
     """What was ``staged`` for a dimension, what the load ``added``, and all that is ``stored``."""
 
+    name: str
     staged: DataFrame
     added: Screened
     stored: DataFrame
 
 
-def stage_snapshot(warehouse: Warehouse, name: str, source: DataFrame, load_date: date) -> DataFrame:
+def stage_snapshot(
+    warehouse: Warehouse, name: str, source: DataFrame, load_date: date
+) -> DataFrame:
     """Replace a staging table with a full copy that has its load date last.
 
     Archived extracts already carry the date they were taken, and keep it.
@@ -38,8 +40,8 @@ def load_payroll(
     sources: Mapping[str, DataFrame],
     load_date: date,
     keep_user_secrets: bool = True,
-) -> dict[str, DimensionLoad]:
-    """Stage each source and load the dimension built on it; the result is by dimension name.
+) -> list[DimensionLoad]:
+    """Stage each source and load the dimension built on it.
 
     A source that no dimension uses is only staged. Tables don't wait for each other.
     """
@@ -47,16 +49,14 @@ def load_payroll(
     if not keep_user_secrets:
         by_source[dimensions.USER.source] = dimensions.user_without_secrets()
 
-    def load(name: str, dimension: Dimension | None) -> dict[str, DimensionLoad]:
-        staged = stage_snapshot(warehouse, name, sources[name], load_date)
-        if dimension is None:
-            return {}
+    def load(source: str) -> DimensionLoad | None:
+        staged = stage_snapshot(warehouse, source, sources[source], load_date)
+        if (dimension := by_source.get(source)) is None:
+            return None
         added = dimension.load(warehouse, staged)
-        return {dimension.name: DimensionLoad(staged, added, dimension.table(warehouse).read())}
+        return DimensionLoad(dimension.name, staged, added, dimension.table(warehouse).read())
 
-    steps = [partial(load, name, by_source.get(name)) for name in sources]
-    loads = run_together(warehouse.spark, *steps)
-    return {name: result for loaded in loads for name, result in loaded.items()}
+    return [loaded for loaded in run_each(warehouse.spark, load, sources) if loaded]
 
 
 def run_payroll_warehouse(
@@ -65,15 +65,15 @@ def run_payroll_warehouse(
     load_date: date,
     keep_user_secrets: bool = True,
 ) -> DataFrame:
-    """Load the payroll tables, and count per dimension the rows read, rejected, added and stored."""
+    """Load the payroll tables; count per dimension the rows read, rejected, added and stored."""
     loads = load_payroll(warehouse, sources, load_date, keep_user_secrets)
     counted = {
-        name: {
+        load.name: {
             "lidas": load.staged,
             "rejeitadas": load.added.rejected,
             "inseridas": load.added.rows,
             "linhas": load.stored,
         }
-        for name, load in loads.items()
+        for load in loads
     }
     return count_rows(counted, "tabela")

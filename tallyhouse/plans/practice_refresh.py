@@ -1,7 +1,6 @@
 """The refresh of the client register."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import count_rows
 from tallyhouse.plans.replication import TableReader, replicate
 from tallyhouse.practice import dimensions
-from tallyhouse.session import run_together
+from tallyhouse.session import run_each
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -23,10 +22,7 @@ def run_practice_refresh(
     """
     staged = replicate(warehouse, read, tables)
     due = [dimension for dimension in dimensions.ALL if dimension.source in staged]
-    loads = run_together(
-        warehouse.spark,
-        *(partial(dimension.load, warehouse, staged[dimension.source]) for dimension in due),
-    )
+    loads = run_each(warehouse.spark, lambda each: each.load(warehouse, staged[each.source]), due)
     stored = staged | {dimension.name: load.rows for dimension, load in zip(due, loads)}
     layer = F.when(F.col("tabela").isin(*staged), "staging").otherwise("warehouse")
     counts = count_rows({name: {"linhas": rows} for name, rows in stored.items()}, "tabela")

@@ -30,11 +30,12 @@ def conflicting_descriptions(views: Mapping[str, DataFrame]) -> DataFrame:
     )
     conflicts = (
         counted.groupBy("dimensao", "id")
-        .agg(F.count("*").alias("descriptions"), most_frequent("descricao", "linhas").alias("usual"))
-        .where(F.col("descriptions") > 1)
+        .agg(F.count("*").alias("variants"), most_frequent("descricao", "linhas").alias("usual"))
+        .where(F.col("variants") > 1)
     )
     preferred = F.col("descricao").eqNullSafe(F.col("usual")).alias("preferida")
-    return lookup(counted, conflicts, ["dimensao", "id"], "inner").select(*counted.columns, preferred)
+    in_conflict = lookup(counted, conflicts, ["dimensao", "id"], "inner")
+    return in_conflict.select(*counted.columns, preferred)
 
 
 def overview(views: Mapping[str, DataFrame], headcounts: DataFrame) -> DataFrame:
@@ -86,8 +87,9 @@ def service_uptake(views: Mapping[str, DataFrame]) -> DataFrame:
         .distinct()
     )
     services = views[SERVICES].where(F.col("idservico").isNotNull())
+    taken = services.where("ativo").select("idempresa", "idservico").distinct()
     takers = (
-        members.join(services.where("ativo").select("idempresa", "idservico").distinct(), "idempresa")
+        members.join(taken, "idempresa")
         .groupBy("regime", "idservico")
         .agg(F.count("*").alias("contratantes"))
     )

@@ -9,20 +9,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import previous_month
 from tallyhouse.operators.dimensions import Dimension
 from tallyhouse.payroll.analysis import employees_paid
-from tallyhouse.payroll.queries import RUN_DATE, latest_extract
+from tallyhouse.payroll.archive import RUN_DATE, latest_extract
 from tallyhouse.plans.practice_refresh import run_practice_refresh
 from tallyhouse.practice import analysis, dimensions
-from tallyhouse.practice.views import unstack_views
-from tallyhouse.sources.raw import read_raw
+from tallyhouse.practice.views import read_views
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def read_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four source views, by name."""
-    clients = read_raw(spark, data_dir, "view_empresas")
-    return unstack_views(clients, read_raw(spark, data_dir, "view_empresas_vinculos"))
-
-
 def _reload(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     source = read_views(spark, data_dir)[dimension.source]
     return dimension.load(Warehouse.scratch(spark), source).rows

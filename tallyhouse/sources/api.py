@@ -68,14 +68,6 @@ def succeeded() -> Column:
     return F.col("status").eqNullSafe(OK)
 
 
-def in_batches(rows: DataFrame, keys: Sequence[str], count: int) -> list[DataFrame]:
-    """Split work by key into batches that together hold every row, to store one after another."""
-    if count < 1:
-        raise ValueError("There must be at least one batch")
-    batch_number = F.pmod(F.xxhash64(*keys), F.lit(count))
-    return [rows.where(batch_number == number) for number in range(count)] if count > 1 else [rows]
-
-
 def http_transport(
     url: str, headers: Mapping[str, str], body: str | None, timeout: float
 ) -> tuple[int, str]:

@@ -25,6 +25,18 @@ from tallyhouse.sources.folders import Folder
 
 UNSLICED = "all"
 
+# The folders of each slice, relative to the table.
+_Slices = dict[str, list[str]]
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """A Spark file format, with the options for writing and for reading it."""
+
+    name: str = "parquet"
+    write_options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -38,15 +50,14 @@ class TableSpec:
     name: str
     columns: str | None = None
     slice_by: str | None = None
-    file_format: str = "parquet"
-    file_options: Mapping[str, str] = field(default_factory=dict)
+    files: FileFormat = FileFormat()
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int
     schema: StructType | None
-    slices: dict[str, list[str]]
+    slices: _Slices
 
 
 class Table:
@@ -62,6 +73,10 @@ class Table:
         """The names of the stored slices; none before the first load."""
         return sorted(self._current().slices)
 
+    def slices_of(self, rows: DataFrame) -> list[str]:
+        """The names of the slices that the rows would be stored in."""
+        return [name for (name,) in rows.selectExpr(self._slice_column()).distinct().collect()]
+
     def folders(self, slices: Collection[str] | None = None) -> list[str]:
         """Where the current files lie, for readers outside this library."""
         return self._paths(self._current().slices, slices)
@@ -111,29 +126,36 @@ class Table:
         if unwanted := _without(base.slices, names):
             self._publish(_Version(base.number + 1, base.schema, _without(base.slices, unwanted)))
 
-    def _write(self, rows: DataFrame, slice_name: str | None = None) -> dict[str, list[str]]:
+    def _slice_column(self) -> str:
+        return f"coalesce(nullif(CAST({self.spec.slice_by} AS string), ''), 'none') AS slice"
+
+    def _stored_columns(self) -> list[str]:
+        if self._declared is None:
+            return ["*"]
+        return [
+            f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
+            for column in self._declared
+        ]
+
+    def _write(self, rows: DataFrame, slice_name: str | None = None) -> _Slices:
+        """Write rows to a new folder that no version names yet, and tell where each slice lies."""
         load = f"load-{uuid4().hex}"
-        columns = ["*"]
-        if self._declared:
-            columns = [
-                f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
-                for column in self._declared
-            ]
-        split = self.spec.slice_by and not slice_name
-        if split:
-            sliced = rows.selectExpr(*columns, f"{self.spec.slice_by} AS slice")
-            writer = sliced.write.partitionBy("slice")
-        else:
-            writer = rows.selectExpr(*columns).write
-        writer.save(f"{self._folder.path}/{load}", self.spec.file_format, **self.spec.file_options)
-        if not split:
+        path, files = f"{self._folder.path}/{load}", self.spec.files
+        if slice_name or not self.spec.slice_by:
+            whole = rows.selectExpr(*self._stored_columns())
+            whole.write.save(path, files.name, **files.write_options)
             return {slice_name or UNSLICED: [load]}
+
+        sliced = rows.selectExpr(*self._stored_columns(), self._slice_column())
+        sliced.write.partitionBy("slice").save(path, files.name, **files.write_options)
         return {
             unquote(name.removeprefix("slice=")): [f"{load}/{name}"]
             for name in self._folder.names(load)
         }
 
-    def _commit(self, base: _Version, rows: DataFrame, kept: dict, written: dict) -> DataFrame:
+    def _commit(
+        self, base: _Version, rows: DataFrame, kept: _Slices, written: _Slices
+    ) -> DataFrame:
         schema = self._declared or rows.schema
         slices = {name: kept.get(name, []) + written.get(name, []) for name in kept | written}
         self._publish(_Version(base.number + 1, schema, slices))
@@ -151,14 +173,15 @@ class Table:
         number = int(names[-1].removesuffix(".json"))
         return _Version(number, StructType.fromJson(content["schema"]), content["slices"])
 
-    def _paths(self, slices: dict, wanted: Collection[str] | None = None) -> list[str]:
+    def _paths(self, slices: _Slices, wanted: Collection[str] | None = None) -> list[str]:
         names = (name for name in slices if wanted is None or name in wanted)
         return [f"{self._folder.path}/{path}" for name in names for path in slices[name]]
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        return self.spark.read.load(paths, self.spec.file_format, schema, **self.spec.file_options)
+        files = self.spec.files
+        return self.spark.read.load(paths, files.name, schema, **files.read_options)
 
 
 @dataclass(frozen=True)
@@ -194,6 +217,6 @@ class Warehouse:
         return self.table(TableSpec(f"reports/{name}"))
 
 
-def _without(slices: dict[str, list[str]], names: Iterable[str]) -> dict[str, list[str]]:
+def _without(slices: _Slices, names: Iterable[str]) -> _Slices:
     unwanted = set(names)
     return {name: paths for name, paths in slices.items() if name not in unwanted}

@@ -23,15 +23,19 @@ FAILURE_RATES = TableSpec(
 )
 
 _CONTRACT_KEY = ["empresa", "chave"]
+_ANSWER_KEY = [*_CONTRACT_KEY, "id_resposta"]
 _CONTRACT_STATE_COLUMNS = """
     empresa string, chave string, id_resposta bigint, contrato string, itens int, versoes bigint,
     documento string, lote bigint"""
 
 
-def watch_failures(warehouse: Warehouse, logs: Mapping[str, DataFrame], window: str = "5 minutes") -> StreamJob:
+def watch_failures(
+    warehouse: Warehouse, logs: Mapping[str, DataFrame], window: str = "5 minutes"
+) -> StreamJob:
     """Keep the answers and failures per time window of each named log."""
     answers = union_all(
-        log.select(F.lit(name).alias("origem"), "recebido_em", "status") for name, log in logs.items()
+        log.select(F.lit(name).alias("origem"), "recebido_em", "status")
+        for name, log in logs.items()
     )
     rates = (
         answers.groupBy("origem", F.window("recebido_em", window))
@@ -40,7 +44,8 @@ def watch_failures(warehouse: Warehouse, logs: Mapping[str, DataFrame], window:
             F.count_if(~succeeded()).alias("falhas"),
             F.count_if(F.col("status").isNull()).alias("sem_status"),
         )
-        .withColumns({"inicio": F.col("window.start"), "taxa_falhas": F.col("falhas") / F.col("respostas")})
+        .withColumn("inicio", F.col("window.start"))
+        .withColumn("taxa_falhas", F.col("falhas") / F.col("respostas"))
     )
     return StreamJob.upserting(warehouse, FAILURE_RATES, rates, ["origem", "inicio"], "respostas")
 
@@ -59,16 +64,17 @@ def keep_contract_state(warehouse: Warehouse, log: DataFrame, buckets: int = 64)
     def apply_batch(batch: DataFrame, number: int) -> None:
         contract = F.col("contract")
         parsed = with_contract(batch).select(
-            *_CONTRACT_KEY,
-            "id_resposta",
+            *_ANSWER_KEY,
             contract_number(contract).alias("contrato"),
             F.array_size(contract_items(contract)).alias("itens"),
             F.col("corpo").alias("documento"),
+            F.lit(1).alias("versoes"),
+            F.lit(number).alias("lote"),
             json_fields(contract).isNotNull().alias("readable"),
         )
         with cached(parsed):
-            versions = parsed.where("readable").withColumns({"versoes": F.lit(1), "lote": F.lit(number)})
-            malformed = parsed.where(~F.col("readable")).select(*_CONTRACT_KEY, "id_resposta", "documento")
+            versions = parsed.where("readable")
+            malformed = parsed.where("NOT readable").select(*_ANSWER_KEY, "documento")
             run_together(
                 warehouse.spark,
                 lambda: merge(warehouse.table(target), versions, _add_versions),
@@ -84,14 +90,11 @@ def _add_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("stored"), F.col(name)))
 
     already_counted = in_table("lote") == F.max(F.when(F.col("stored").isNull(), F.col("lote")))
+    count = F.when(already_counted, in_table("versoes")).otherwise(F.sum("versoes"))
     newest = F.max_by(F.struct("id_resposta", "contrato", "itens", "documento"), "id_resposta")
     return (
         union_all([stored.withColumn("stored", F.lit(True)), versions])
         .groupBy(*_CONTRACT_KEY)
-        .agg(
-            newest.alias("newest"),
-            F.when(already_counted, in_table("versoes")).otherwise(F.sum("versoes")).alias("versoes"),
-            F.max("lote").alias("lote"),
-        )
+        .agg(newest.alias("newest"), count.alias("versoes"), F.max("lote").alias("lote"))
         .select("*", "newest.*")
     )

@@ -18,7 +18,8 @@ CURRENT_DAYS = TableSpec(
 )
 MONTHLY_TOTALS = TableSpec(
     "warehouse/ledger_monthly_totals",
-    "id_condominio bigint, mes date, grupo int, linhas bigint, total decimal(38,10), ultimo_dia date",
+    """id_condominio bigint, mes date, grupo int, linhas bigint, total decimal(38,10),
+    ultimo_dia date""",
     slice_by="mes",
 )
 
@@ -29,9 +30,9 @@ def refresh_days(warehouse: Warehouse, answers: DataFrame) -> StreamJob:
     A day is one row that holds its lines. It stays when a report empties it, so that an older
     report arriving late cannot bring the lines back. Other answers go to a table of rejects.
     """
+    lines = F.transform(F.flatten("itens"), lambda line: line.dropFields("data", "idplanocontas"))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        lines = F.transform(F.flatten("itens"), lambda line: line.dropFields("data", "idplanocontas"))
         with cached(parse_reports(batch)) as reports:
             days = reports.where(is_usable()).withColumn("linhas", lines)
             failures = reports.where(~is_usable()).drop("itens")
@@ -55,6 +56,10 @@ def keep_monthly_totals(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     totals = (
         expense_group_entries(lines)
         .groupBy(*keys)
-        .agg(F.count("*").alias("linhas"), F.sum("valor").alias("total"), F.max("dia").alias("ultimo_dia"))
+        .agg(
+            F.count("*").alias("linhas"),
+            F.sum("valor").alias("total"),
+            F.max("dia").alias("ultimo_dia"),
+        )
     )
     return StreamJob.upserting(warehouse, MONTHLY_TOTALS, totals, keys, "linhas")

@@ -18,7 +18,9 @@ EXTRACT_LOG = TableSpec(
     "data_execucao date, codigoempresa bigint, recebidas bigint, inseridas bigint",
 )
 BILLABLE_HEADCOUNT = TableSpec(
-    "warehouse/billable_headcount", "codigoempresa bigint, mes date, empregados bigint", slice_by="mes"
+    "warehouse/billable_headcount",
+    "codigoempresa bigint, mes date, empregados bigint",
+    slice_by="mes",
 )
 
 
@@ -46,7 +48,9 @@ def accumulate_payslips(warehouse: Warehouse, extracts: DataFrame) -> StreamJob:
     return StreamJob(warehouse, EXTRACT_LOG, extracts, apply_batch)
 
 
-def keep_billable_headcount(warehouse: Warehouse, payslips: DataFrame, periods: DataFrame) -> StreamJob:
+def keep_billable_headcount(
+    warehouse: Warehouse, payslips: DataFrame, periods: DataFrame
+) -> StreamJob:
     """Keep the exact number of employees that each company would be billed for per month.
 
     The state is one small entry per employee and month, spread by employee, and not one set per
@@ -62,5 +66,6 @@ def _extract_counts(received: DataFrame, inserted: DataFrame) -> DataFrame:
     keys = [LOAD_DATE, "codigoempresa"]
     both = union_all([inserted.select(*keys, F.lit(True).alias("stored")), received.select(*keys)])
     return both.groupBy(*keys).agg(
-        F.count_if(F.col("stored").isNull()).alias("recebidas"), F.count("stored").alias("inseridas")
+        F.count_if(F.col("stored").isNull()).alias("recebidas"),
+        F.count("stored").alias("inseridas"),
     )

@@ -7,53 +7,59 @@ one, and returns the table that the job has built in a scratch warehouse.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dimensions import LOAD_DATE
+from tallyhouse.operators.dimensions import LOAD_DATE, load_dates
+from tallyhouse.payroll.dimensions import PAYSLIP_KEY
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import api_logs, ledger, payroll
 from tallyhouse.streaming.replay import Feed, replay
 
 
+def _feed(spark: SparkSession, data_dir: str, name: str, columns: tuple[str, ...] = ("*",)) -> Feed:
+    return Feed.scattered(name, read_raw(spark, data_dir, name).select(*columns))
+
+
 def stream_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the newest usable report of each property and day."""
-    answers = Feed(spark, data_dir, "relatorio_respostas")
+    answers = _feed(spark, data_dir, "relatorio_respostas")
     job = ledger.refresh_days(Warehouse.scratch(spark), answers.stream)
-    return ledger.current_lines(replay(job, answers).stored())
+    return ledger.current_lines(replay(job, answers))
 
 
 def stream_ledger_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly expense totals per property and account group, however late their lines came."""
-    lines = Feed(spark, data_dir, "st_relatorio_receita_despesa")
-    job = ledger.keep_monthly_totals(Warehouse.scratch(spark), lines.stream)
-    return replay(job, lines).stored()
+    lines = _feed(spark, data_dir, "st_relatorio_receita_despesa")
+    return replay(ledger.keep_monthly_totals(Warehouse.scratch(spark), lines.stream), lines)
 
 
 def stream_payslip_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract and company, the payslips that arrived and those that entered the dimension."""
-    extracts = Feed(spark, data_dir, "funcpercalculo", delivery=F.col(LOAD_DATE))
-    job = payroll.accumulate_payslips(Warehouse.scratch(spark), extracts.stream)
-    return replay(job, extracts).stored()
+    stacked = read_raw(spark, data_dir, "funcpercalculo")
+    in_order = [stacked.where(F.col(LOAD_DATE) == load_date) for load_date in load_dates(stacked)]
+    extracts = Feed(spark, "funcpercalculo", in_order)
+    return replay(payroll.accumulate_payslips(Warehouse.scratch(spark), extracts.stream), extracts)
 
 
 def stream_billable_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's billable employees per month."""
-    payslips = Feed(spark, data_dir, "funcpercalculo")
+    payslips = _feed(spark, data_dir, "funcpercalculo", PAYSLIP_KEY)
     periods = read_raw(spark, data_dir, "periodocalculo")
     job = payroll.keep_billable_headcount(Warehouse.scratch(spark), payslips.stream, periods)
-    return replay(job, payslips).stored()
+    return replay(job, payslips)
 
 
 def stream_request_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers and failures of both APIs per five minutes."""
-    reports = Feed(spark, data_dir, "relatorio_respostas")
-    contracts = Feed(spark, data_dir, "contratos_respostas")
+    without_bodies = ("id_resposta", "recebido_em", "status")
+    reports = _feed(spark, data_dir, "relatorio_respostas", without_bodies)
+    contracts = _feed(spark, data_dir, "contratos_respostas", without_bodies)
     logs = {"ledger": reports.stream, "billing": contracts.stream}
-    return replay(api_logs.watch_failures(Warehouse.scratch(spark), logs), reports, contracts).stored()
+    return replay(api_logs.watch_failures(Warehouse.scratch(spark), logs), reports, contracts)
 
 
 def stream_contract_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known state of every contract in the billing API."""
-    answers = Feed(spark, data_dir, "contratos_respostas")
+    answers = _feed(spark, data_dir, "contratos_respostas")
     buckets = spark.sparkContext.defaultParallelism
     job = api_logs.keep_contract_state(Warehouse.scratch(spark), answers.stream, buckets)
-    return replay(job, answers).stored().drop("documento", "lote")
+    return replay(job, answers).drop("documento", "lote")

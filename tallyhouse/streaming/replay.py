@@ -1,44 +1,52 @@
-"""Feeding a stored table to a streaming job, to backfill it or to rehearse it."""
+"""Feeding stored rows to a streaming job, to backfill it or to rehearse it."""
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from collections import deque
+from collections.abc import Sequence
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.operators.batches import in_batches
+from tallyhouse.session import run_together
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.raw import read_raw
 from tallyhouse.streaming.jobs import StreamJob, read_arrivals
 
-DELIVERIES = 3
-
 # Spark's file source doesn't look into folders whose name starts with an underscore.
 _WAITING = "_waiting"
 
 
 class Feed:
-    """A raw table, split into deliveries that appear in ``stream`` one at a time, each whole.
-
-    Deliveries come in the order of ``delivery``. By default rows are scattered, whatever their
-    dates and ids, which is the hardest case for a job.
-    """
+    """Deliveries of the raw table ``name``, which reach ``stream`` one at a time, each whole."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, delivery: Column | None = None) -> None:
-        rows = read_raw(spark, data_dir, name)
-        if delivery is None:
-            delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES))
+    def __init__(self, spark: SparkSession, name: str, deliveries: Sequence[DataFrame]) -> None:
         self._inbox = Folder.scratch(spark, "inbox")
-        waiting = f"{self._inbox.path}/{_WAITING}"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        self._waiting = deque(f"delivery-{number}" for number in range(len(deliveries)))
+        writes = [
+            partial(rows.write.parquet, f"{self._inbox.path}/{_WAITING}/{folder}")
+            for folder, rows in zip(self._waiting, deliveries)
+        ]
+        run_together(spark, *writes)
         self.stream = read_arrivals(spark, self._inbox.path, name)
 
+    @classmethod
+    def scattered(cls, name: str, rows: DataFrame, deliveries: int = 3) -> "Feed":
+        """All rows, dealt out whatever their dates and ids, which is the hardest case for a job."""
+        return cls(rows.sparkSession, name, in_batches(rows, rows.columns, deliveries))
+
     def deliver(self) -> bool:
         """Let the next delivery arrive; false if none is left."""
-        waiting = self._inbox.names(_WAITING)
-        if waiting:
-            self._inbox.move(f"{_WAITING}/{waiting[0]}", waiting[0])
-        return bool(waiting)
+        if not self._waiting:
+            return False
+        folder = self._waiting.popleft()
+        self._inbox.move(f"{_WAITING}/{folder}", folder)
+        return True
+
 
+def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
+    """Run a job through all deliveries, and return its target table.
 
-def replay(job: StreamJob, *feeds: Feed) -> StreamJob:
-    """Run a job through all deliveries. It stops after each and resumes from its saved progress."""
+    The job stops after each delivery and resumes from its saved progress for the next.
+    """
     while sum(feed.deliver() for feed in feeds):
         job.catch_up()
-    return job
+    return job.stored()

@@ -1,15 +1,42 @@
-"""Helpers for comparing results and for building raw tables."""
+"""Helpers for building small inputs, comparing results and making things fail."""
 
 from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tallyhouse.sources.api import Connection, Credentials
 from tallyhouse.sources.raw import SCHEMAS
 
-_SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz", "blob": "binary"}
+# The columns that are never null, and the tables whose first column is unique.
+_NEVER_NULL = {
+    "st_condominio": {"id_condominio_cond"},
+    "relatorio_respostas": {"id_resposta", "id_condominio", "dia", "recebido_em"},
+    "view_empresas": {"idempresa"},
+    "view_empresas_vinculos": {"visao"},
+    "empresa": {"codigoempresa"},
+    "periodocalculo": {"data_execucao"},
+    "funcpercalculo": {"data_execucao"},
+    "folha_cadastros": {"tabela", "campos"},
+    "contratos_respostas": {"id_resposta", "empresa", "chamada", "chave", "recebido_em"},
+}
+_UNIQUE = {"relatorio_respostas", "empresa", "contratos_respostas"}
+
+_SPARK_TYPES = {
+    "integer": "int",
+    "varchar": "string",
+    "timestamp": "timestamp_ntz",
+    "blob": "binary",
+}
 
 
 def raw_database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -20,13 +47,87 @@ def raw_database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def bag(rows) -> Counter:
+def write_battered_copy(data_dir: str, target: Path) -> None:
+    """Copy the raw tables with made-up damage: nulls, repeated rows and hot values everywhere."""
+    database = raw_database(data_dir)
+    for name in SCHEMAS:
+        columns = []
+        for index, column in enumerate(database.table(name).columns):
+            dice = f"hash(place, '{name}.{column}') % 100"
+            blanked = "" if column in _NEVER_NULL.get(name, ()) else f"WHEN {dice} < 3 THEN NULL"
+            hot_share = 0 if index == 0 and name in _UNIQUE else 10
+            hot = f"WHEN {dice} >= {100 - hot_share} THEN arg_min({column}, place) OVER ()"
+            columns.append(f"CASE {blanked} {hot} ELSE {column} END AS {column}")
+        copies = 1 if name in _UNIQUE else "CASE WHEN hash(place) % 20 = 0 THEN 2 ELSE 1 END"
+        database.execute(f"""
+            COPY (
+                SELECT {", ".join(columns)}
+                FROM (SELECT *, row_number() OVER () AS place FROM {name}), range({copies})
+            ) TO '{target}/{name}.parquet'
+        """)
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """A DataFrame of tuples, or of mappings in which the columns left out are null."""
+    schema = StructType.fromDDL(columns)
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def raw(spark: SparkSession, name: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """Some rows of a raw table."""
+    return frame(spark, SCHEMAS[name], rows)
+
+
+def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> dict:
+    """The value of an expression over the column ``text``, for each of the texts."""
+    inputs = frame(spark, "text string", [(text,) for text in texts])
+    return dict(inputs.select("text", expression).collect())
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, in a DataFrame whose tasks fail."""
+    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "broken").isNull())
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@dataclass
+class WatchedConnection:
+    """Keeps every batch of requests that passes, and goes down after ``lifetime`` batches."""
+
+    inner: Connection
+    lifetime: int | None = None
+    batches: list[list] = field(default_factory=list)
+
+    def send(self, requests: DataFrame, credentials: Credentials) -> DataFrame:
+        if len(self.batches) == self.lifetime:
+            raise ConnectionError("The API is down")
+        self.batches.append(requests.collect())
+        return self.inner.send(requests, credentials)
+
+    def requests(self) -> list:
+        return [request for batch in self.batches for request in batch]
+
+
+def bag(rows: DataFrame | Iterable) -> Counter:
     """The rows of a DataFrame or a list as tuples, with repeats and without order."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """Check names, types and rows against a DuckDB statement; doubles may differ by rounding."""
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> int:
+    """Check names, types and rows against a DuckDB statement, and return the number of rows."""
     relation = raw_database(data_dir).sql(statement)
     types = [str(each).lower() for each in relation.types]
     assert actual.dtypes == [
@@ -45,3 +146,4 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
     surplus, missing = list(got - expected), list(expected - got)
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
     assert got_doubles == pytest.approx(expected_doubles, rel=1e-9)
+    return got.total()
