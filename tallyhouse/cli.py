@@ -61,6 +61,7 @@ def billing(settings: Settings, args: Namespace) -> DataFrame:
         settings.tenants(),
         args.run_date,
         settings.get("billing", "batches"),
+        processing_date=date.today(),
     )
     for status in (UPDATED, FAILED):
         for folder in report_files(run_folder(warehouse, args.run_date), status).folders():

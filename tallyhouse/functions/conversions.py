@@ -26,6 +26,16 @@ def to_integer(text: Column, data_type: T.DataType | str = "int") -> Column:
     return F.when(matches(text, _INTEGER), text.try_cast(data_type))
 
 
+def all_integers(texts: Column) -> Column:
+    """Whether ``to_integer`` accepts every text of an array.
+
+    ``forall`` would say this more simply, but takes the whole stage out of generated code.
+    """
+    written_well = matches(F.array_join(texts, ","), f"{_INTEGER}(?:,{_INTEGER})*+")
+    nulls_first = F.sort_array(texts.try_cast("array<int>"))
+    return (F.size(texts) == 0) | (written_well & F.get(nulls_first, 0).isNotNull())
+
+
 def to_decimal(text: Column, data_type: T.DataType | str) -> Column:
     """As ``to_integer`` with an optional decimal point, rounded half away from zero."""
     return F.when(matches(text, _DECIMAL), text.try_cast(data_type))

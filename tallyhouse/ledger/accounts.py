@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conversions import matches, to_integer
+from tallyhouse.functions.conversions import all_integers, matches
 from tallyhouse.functions.text import dotted_pieces
 from tallyhouse.operators.dimensions import Dimension
 from tallyhouse.operators.screening import Screened
@@ -32,10 +32,8 @@ def level_columns(levels: Column, depth: int = LEVELS) -> list[Column]:
 def has_bad_level(depth: int = LEVELS) -> Column:
     """Whether one of the first levels of ``conta`` is written but isn't a 32-bit integer."""
     path = F.col("conta")
-    bad_piece = F.exists(
-        dotted_pieces(path, depth), lambda piece: (piece != "") & to_integer(piece).isNull()
-    )
-    return path.isNotNull() & ~matches(path, _PLAIN_PATH) & bad_piece
+    written = F.array_remove(dotted_pieces(path, depth), "")
+    return path.isNotNull() & ~matches(path, _PLAIN_PATH) & ~all_integers(written)
 
 
 def build_expense_account(lines: DataFrame) -> Screened:

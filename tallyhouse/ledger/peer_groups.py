@@ -12,6 +12,8 @@ from tallyhouse.sources.folders import materialize
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
 _MAX_ITERATIONS = 20
+# Equal ratios can differ in the last bit of a double, and must not be told apart by it.
+_SHARE_PLACES = 13
 
 
 def spending_profiles(lines: DataFrame) -> DataFrame:
@@ -30,12 +32,12 @@ def spending_profiles(lines: DataFrame) -> DataFrame:
     # A group number has at most four digits, which bounds this list and the maps above.
     in_use = spending.select(F.explode(F.map_keys("totals"))).distinct().collect()
     groups = F.lit(sorted(group for (group,) in in_use)).cast("array<int>")
-    shares = F.transform(
-        groups,
-        lambda group: F.coalesce(F.col("totals")[group].cast("double"), F.lit(0.0))
-        / F.col("despesa").cast("double"),
-    )
-    return spending.select("id_condominio", "despesa", shares.alias("shares"))
+
+    def share(group: Column) -> Column:
+        total = F.coalesce(F.col("totals")[group].cast("double"), F.lit(0.0))
+        return F.round(total / F.col("despesa").cast("double"), _SHARE_PLACES)
+
+    return spending.select("id_condominio", "despesa", F.transform(groups, share).alias("shares"))
 
 
 def peer_groups(profiles: DataFrame, count: int = 4) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import DateSpan, previous_month
 from tallyhouse.ledger import analysis, audits, forecast, peer_groups, reports, suggestions
 from tallyhouse.ledger.accounts import EXPENSE_ACCOUNT
-from tallyhouse.ledger.extract import stage_reports
+from tallyhouse.ledger.extract import fetch_outcomes, stage_reports
 from tallyhouse.ledger.fact import load_fact
 from tallyhouse.ledger.properties import PROPERTY, inactive_property_ids, property_ids
 from tallyhouse.operators.loads import delete_matching
@@ -97,14 +97,9 @@ def ledger_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_report_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every request of the weekly run; failures are stored, never raised."""
-    warehouse = Warehouse.scratch(spark)
     api = reports.ReportApi.recorded(_answer_log(spark, data_dir))
-    fetched = api.fetch(property_ids(_listed(spark, data_dir)), FETCHED)
-    answers = warehouse.table(reports.ANSWERS).replace(fetched)
-    parsed = reports.request_outcomes(answers).drop("itens")
-    outcomes = warehouse.staging("report_outcomes").replace(parsed)
-    warehouse.table(reports.FAILED_REQUESTS).replace(outcomes.where(~reports.is_usable()))
-    return outcomes.drop("corpo")
+    properties = property_ids(_listed(spark, data_dir))
+    return fetch_outcomes(Warehouse.scratch(spark), api, properties, FETCHED)
 
 
 def ledger_report_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ _GRID_BANDS = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows with possibly hot keys to a table that has been reduced to one row per key.
+    """Join rows with possibly hot keys to a table that has been aggregated by those keys.
 
     Adaptive execution broadcasts the table if its measured size is small, and otherwise splits
     the hot partitions of ``rows``. It only splits a join whose sides both come straight from a

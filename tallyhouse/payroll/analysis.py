@@ -23,14 +23,16 @@ def headcount_movement(periods: DataFrame, payslips: DataFrame, span: DateSpan)
     """Each company's paid employees per month, with those who joined and left since the last."""
     with_month_before = DateSpan(add_months(span.first, -1), span.last)
     months = period_months(periods).where(with_month_before.covers(F.col("mes")))
-    this_and_next = F.posexplode(F.array("mes", F.add_months("mes", 1))).alias("age", "mes")
-    paid_now, paid_before = F.col("newest") == 0, F.col("oldest") == 1
+    paid_now = F.array_contains("paid", F.col("mes"))
+    paid_before = F.array_contains("following", F.col("mes"))
     return (
         employee_months(payslips, months)
-        .select(*EMPLOYEE_KEY, this_and_next)
+        .groupBy(*EMPLOYEE_KEY)
+        # The span's months bound the size of this set.
+        .agg(F.collect_set("mes").alias("paid"))
+        .withColumn("following", F.transform("paid", lambda month: F.add_months(month, 1)))
+        .withColumn("mes", F.explode(F.array_union("paid", "following")))
         .where(span.covers(F.col("mes")))
-        .groupBy(*EMPLOYEE_KEY, "mes")
-        .agg(F.min("age").alias("newest"), F.max("age").alias("oldest"))
         .groupBy("codigoempresa", "mes")
         .agg(
             F.count_if(paid_now).alias("empregados"),

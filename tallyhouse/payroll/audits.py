@@ -12,27 +12,23 @@ from tallyhouse.payroll.dimensions import PAYSLIP_KEY
 
 def version_drift(extracts: DataFrame) -> DataFrame:
     """Payslips that were recalculated or removed after the insert-only dimension took them in."""
-    latest_extract = extracts.select(F.max(LOAD_DATE)).scalar()
+    # The greatest struct has the extreme date and, within that extract, the greatest version.
+    load_date, version = F.col(LOAD_DATE).alias("date"), F.col("seqcalculo").alias("version")
+    earliest = F.max(F.struct(-F.unix_date(LOAD_DATE), load_date, version))
+    latest = F.max(F.struct(load_date, version))
     histories = (
         extracts.dropna(subset=list(PAYSLIP_KEY))
-        .groupBy(*PAYSLIP_KEY, LOAD_DATE)
-        .agg(F.max("seqcalculo").alias("version"))
         .groupBy(*PAYSLIP_KEY)
-        .agg(
-            F.min(LOAD_DATE).alias("primeira_carga"),
-            F.min_by("version", LOAD_DATE).alias("versao_guardada"),
-            F.max(LOAD_DATE).alias("last_seen"),
-            F.max_by("version", LOAD_DATE).alias("last_version"),
-        )
-        .withColumn("removed", F.col("last_seen") < latest_extract)
+        .agg(earliest.alias("earliest"), latest.alias("latest"))
+        .withColumn("removed", F.col("latest.date") < extracts.select(F.max(LOAD_DATE)).scalar())
     )
     removed = F.col("removed")
-    unchanged = F.col("versao_guardada").eqNullSafe(F.col("last_version"))
+    unchanged = F.col("earliest.version").eqNullSafe(F.col("latest.version"))
     return histories.where(removed | ~unchanged).select(
         *PAYSLIP_KEY,
-        "primeira_carga",
-        "versao_guardada",
-        F.when(~removed, F.col("last_version")).alias("versao_atual"),
+        F.col("earliest.date").alias("primeira_carga"),
+        F.col("earliest.version").alias("versao_guardada"),
+        F.when(~removed, F.col("latest.version")).alias("versao_atual"),
         F.when(removed, "removed").otherwise("recalculated").alias("situacao"),
     )
 

@@ -31,7 +31,7 @@ def period_months(periods: DataFrame) -> DataFrame:
 def employee_months(payslips: DataFrame, months: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The company, employee, ``mes`` and ``keep`` columns of payslips of the given periods."""
     keyed = payslips.select(*PAYSLIP_KEY, *keep).where(F.col("codigofunccontr").isNotNull())
-    return keyed.join(months, list(PERIOD_KEY)).drop("codigopercalculo")
+    return lookup(keyed, months, PERIOD_KEY, "inner").drop("codigopercalculo")
 
 
 def amendment_origins(periods: DataFrame) -> DataFrame:

@@ -34,16 +34,18 @@ def run_billing_month(
     tenants: Sequence[Tenant],
     run_date: date,
     batches: int = 16,
+    processing_date: date | None = None,
 ) -> DataFrame:
     """Bill the month before the run date, from the payroll ``sources`` to the audit reports.
 
     The result is the audit: a row for every fact, updated or failed. Calling this again with the
     same run date sends only the contracts that have no receipt yet; a later date sends them all.
+    ``processing_date`` stamps the extracts and the facts of a run that is made after its date.
     """
-    month = previous_month(run_date)
-    load_payroll(warehouse, sources, run_date)
+    month, processing_date = previous_month(run_date), processing_date or run_date
+    load_payroll(warehouse, sources, processing_date)
     payroll = Payroll(*(dimension.table(warehouse).read() for dimension in DIMENSIONS))
-    facts = load_facts(warehouse, payroll, tenants, [month], run_date)
+    facts = load_facts(warehouse, payroll, tenants, [month], processing_date)
     if facts.isEmpty():
         raise EmptyMonthError(f"No tenant has anything to bill for {month:%Y-%m}")
     return update_contracts(run_folder(warehouse, run_date), facts, api, tenants, batches)

@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The jobs are long chains of short stages, so the cost of planning and compiling counts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A speculative copy of a task would repeat its API calls.
     "spark.speculation": "false",
     # Streaming state is never evicted, so it is kept on disk and not in the heap.

@@ -22,6 +22,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, subfolder: str, pattern: str) -> str | None:
+        """The last name that matches a glob, found without bringing every name into Python."""
+        in_order = self._files.globStatus(self._entry(f"{subfolder}/{pattern}"))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._entry(name))

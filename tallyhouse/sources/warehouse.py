@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.folders import Folder
 
-UNSLICED = "all"
+_UNSLICED = "all"
 
 # The folders of each slice, relative to the table.
 _Slices = dict[str, list[str]]
@@ -81,11 +81,12 @@ class Table:
         """Where the current files lie, for readers outside this library."""
         return self._paths(self._current().slices, slices)
 
-    def superseded_folders(self) -> list[str]:
-        """The loads that no longer hold current rows, for a retention job to remove."""
+    def superseded_paths(self) -> list[str]:
+        """The loads without current rows and the old version files, for a retention job."""
         in_use = {path.split("/")[0] for paths in self._current().slices.values() for path in paths}
-        loads = (name for name in self._folder.names() if name.startswith("load-"))
-        return [f"{self._folder.path}/{name}" for name in loads if name not in in_use]
+        loads = {name for name in self._folder.names() if name.startswith("load-")}
+        versions = [f"versions/{name}" for name in self._folder.names("versions")]
+        return [f"{self._folder.path}/{name}" for name in sorted(loads - in_use) + versions[:-1]]
 
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
         """The current rows of the whole table, or of the named slices."""
@@ -144,7 +145,7 @@ class Table:
         if slice_name or not self.spec.slice_by:
             whole = rows.selectExpr(*self._stored_columns())
             whole.write.save(path, files.name, **files.write_options)
-            return {slice_name or UNSLICED: [load]}
+            return {slice_name or _UNSLICED: [load]}
 
         sliced = rows.selectExpr(*self._stored_columns(), self._slice_column())
         sliced.write.partitionBy("slice").save(path, files.name, **files.write_options)
@@ -166,11 +167,11 @@ class Table:
         self._folder.publish_text(f"versions/{version.number:010d}.json", json.dumps(content))
 
     def _current(self) -> _Version:
-        names = self._folder.names("versions")
-        if not names:
+        name = self._folder.last_name("versions", "*.json")
+        if name is None:
             return _Version(0, self._declared, {})
-        content = json.loads(self._folder.read_text(f"versions/{names[-1]}"))
-        number = int(names[-1].removesuffix(".json"))
+        content = json.loads(self._folder.read_text(f"versions/{name}"))
+        number = int(name.removesuffix(".json"))
         return _Version(number, StructType.fromJson(content["schema"]), content["slices"])
 
     def _paths(self, slices: _Slices, wanted: Collection[str] | None = None) -> list[str]:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import union_all
 from tallyhouse.operators.dimensions import LOAD_DATE, load_dates
-from tallyhouse.payroll.dimensions import PAYSLIP
+from tallyhouse.operators.joins import without_keys
+from tallyhouse.payroll.dimensions import PAYSLIP, PAYSLIP_KEY
 from tallyhouse.payroll.periods import employee_months, period_months
+from tallyhouse.session import cached
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.warehouse import TableSpec, Warehouse
 from tallyhouse.streaming.jobs import StreamJob
@@ -17,6 +19,11 @@ EXTRACT_LOG = TableSpec(
     "warehouse/payslip_extract_log",
     "data_execucao date, codigoempresa bigint, recebidas bigint, inseridas bigint",
 )
+BILLABLE_EMPLOYEES = TableSpec(
+    "state/billable_employees",
+    "codigoempresa bigint, codigofunccontr bigint, mes date",
+    slice_by="mes",
+)
 BILLABLE_HEADCOUNT = TableSpec(
     "warehouse/billable_headcount",
     "codigoempresa bigint, mes date, empregados bigint",
@@ -53,13 +60,21 @@ def keep_billable_headcount(
 ) -> StreamJob:
     """Keep the exact number of employees that each company would be billed for per month.
 
-    The state is one small entry per employee and month, spread by employee, and not one set per
-    company. ``periods`` is a fixed table, resolved to months once.
+    The employees seen so far are a table and not stream state, because a stateful stream neither
+    combines repeats before its shuffle nor splits a hot key in a join. Only the months that a batch
+    touches are read and counted again. ``periods`` is a fixed table, resolved to months once.
     """
-    keys = ["codigoempresa", "mes"]
-    employees = employee_months(payslips, materialize(period_months(periods))).dropDuplicates()
-    counts = employees.groupBy(*keys).agg(F.count("*").alias("empregados"))
-    return StreamJob.upserting(warehouse, BILLABLE_HEADCOUNT, counts, keys, "empregados")
+    months = materialize(period_months(periods))
+    seen, headcount = warehouse.table(BILLABLE_EMPLOYEES), warehouse.table(BILLABLE_HEADCOUNT)
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with cached(employee_months(batch, months).distinct()) as arrived:
+            touched = seen.slices_of(arrived)
+            seen.append(without_keys(arrived, seen.read(touched), arrived.columns))
+        per_company = seen.read(touched).groupBy("codigoempresa", "mes")
+        headcount.replace_slices(touched, per_company.agg(F.count("*").alias("empregados")))
+
+    return StreamJob(warehouse, BILLABLE_HEADCOUNT, payslips.select(*PAYSLIP_KEY), apply_batch)
 
 
 def _extract_counts(received: DataFrame, inserted: DataFrame) -> DataFrame:

@@ -23,8 +23,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         # A zone that isn't UTC shows up any result that depends on it.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -19,6 +19,13 @@ def test_integers_are_ascii_digits_within_the_type(spark):
     check(spark, conversions.to_integer, accepted, refused)
 
 
+def test_an_array_holds_integers_only_if_each_of_its_texts_is_one(spark):
+    arrays = [[], [" 1", "-2"], ["1", ""], ["1,2"], ["1", "\t2"], ["1", "2147483648"], ["1", None]]
+    texts = frame(spark, "texts array<string>", zip(arrays))
+    verdicts = texts.select(conversions.all_integers(F.col("texts"))).collect()
+    assert [verdict for (verdict,) in verdicts] == [True] * 2 + [False] * 5
+
+
 def test_decimals_round_half_away_from_zero_and_must_fit(spark):
     accepted = {"7.125": "7.13", "-1.005": "-1.01", " 5. ": "5", ".5": "0.5", "999.994": "999.99"}
     check(

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -69,9 +71,20 @@ def test_any_text_can_name_a_slice(spark, table):
 def test_a_load_is_superseded_once_none_of_its_slices_is_current(table):
     first_load = table.folders()[0].rsplit("/", 1)[0]
     table.keep_slices(["b"])
-    assert table.superseded_folders() == []
+    assert first_load not in table.superseded_paths()
     table.keep_slices([])
-    assert table.superseded_folders() == [first_load]
+    load, *versions = table.superseded_paths()
+    assert load == first_load
+    assert [Path(version).stem for version in versions] == ["0000000001", "0000000002"]
+
+
+def test_the_newest_of_many_versions_is_the_current_one(spark, table):
+    names = [f"tenant {number}" for number in range(15)]
+    table.replace(frame(spark, SLICED.columns, [(name, 1) for name in names]))
+    while names:
+        names.pop()
+        table.keep_slices(names)
+        assert table.slices() == sorted(names)
 
 
 def test_a_staging_table_that_was_never_loaded_cannot_be_read(warehouse):
