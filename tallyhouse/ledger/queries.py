@@ -46,6 +46,10 @@ def _answer_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "relatorio_respostas")
 
 
+def _recorded_api(spark: SparkSession, data_dir: str) -> reports.ReportApi:
+    return reports.ReportApi.recorded(_answer_log(spark, data_dir))
+
+
 def _latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.parse_reports(reports.latest_answers(_answer_log(spark, data_dir)))
 
@@ -62,7 +66,7 @@ def ledger_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ledger_week(
         warehouse,
         _listed(spark, data_dir),
-        reports.ReportApi.recorded(_answer_log(spark, data_dir)),
+        _recorded_api(spark, data_dir),
         RUN_DATE,
         LOOKBACK_MONTHS,
         tolerate_failures=True,
@@ -92,14 +96,13 @@ def ledger_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the weekly run makes: every property for every day, with its address."""
-    return reports.plan_requests(property_ids(_listed(spark, data_dir)), FETCHED)
+    return _recorded_api(spark, data_dir).plan(property_ids(_listed(spark, data_dir)), FETCHED)
 
 
 def ledger_report_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every request of the weekly run; failures are stored, never raised."""
-    api = reports.ReportApi.recorded(_answer_log(spark, data_dir))
-    properties = property_ids(_listed(spark, data_dir))
-    return fetch_outcomes(Warehouse.scratch(spark), api, properties, FETCHED)
+    requests = ledger_request_plan(spark, data_dir)
+    return fetch_outcomes(Warehouse.scratch(spark), _recorded_api(spark, data_dir), requests)
 
 
 def ledger_report_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import materialize
@@ -27,34 +28,50 @@ def pooled_totals(
     to. Instead each group starts from the ready totals of its largest member, and only the items
     of its other members are looked at, to add those that the largest one lacks.
     """
-    item = [name for name in items.columns if name not in member]
-    sums = [F.sum(name).alias(name) for name in measures]
     pools, items = run_together(
         members.sparkSession,
         lambda: materialize(members.select(F.struct(*group).alias("pool"), *member).distinct()),
         lambda: materialize(items.dropna().distinct()),
     )
+    leaders = materialize(_largest_members(pools, items, member, measures))
+    from_leaders = leaders.select("pool", *(f"leader.{name}" for name in measures))
+    from_others = _items_the_leader_lacks(pools, leaders, items, member).select("pool", *measures)
+    totals = [sum_or_zero(F.col(name)).alias(name) for name in measures]
+    return from_leaders.union(from_others).groupBy("pool").agg(*totals).select("pool.*", *measures)
+
 
-    member_totals = items.groupBy(*member).agg(F.count("*").alias("size"), *sums)
-    # Ties go by member, so that a recomputed task picks the same one.
+def _largest_members(
+    pools: DataFrame, items: DataFrame, member: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Each pool's ``leader`` with its totals, and how many members are ``holders`` of items."""
+    member_totals = items.groupBy(*member).agg(
+        F.count("*").alias("size"), *(F.sum(name).alias(name) for name in measures)
+    )
     largest = F.max(F.struct("size", *member, *measures))
-    leaders = (
+    return (
         lookup(pools, member_totals, member)
         .groupBy("pool")
         .agg(largest.alias("leader"), F.count("size").alias("holders"))
     )
-    leader, holders = [F.col(f"leader.{name}") for name in member], F.col("holders")
-    from_leaders = leaders.select(
-        "pool", *(F.when(holders > 0, F.col(f"leader.{name}")).otherwise(0) for name in measures)
-    )
-    from_others = (
-        lookup(pools, leaders.where(holders > 1), ["pool"], "inner")
-        .where(F.struct(*member) != F.struct(*leader))
-        .join(items, list(member))
+
+
+def _items_the_leader_lacks(
+    pools: DataFrame, leaders: DataFrame, items: DataFrame, member: Sequence[str]
+) -> DataFrame:
+    """The distinct items that only the other members of a pool hold.
+
+    Such members are usually few. Storing them shows Spark how few, so that it can find their items
+    without shuffling all the others.
+    """
+    item = [name for name in items.columns if name not in member]
+    leader = [f"leader.{name}" for name in member]
+    shared = pools.join(leaders.where(F.col("holders") > 1), "pool")
+    followers = materialize(shared.where(F.struct(*member) != F.struct(*leader)))
+    items_of_leaders = lookup(items, followers.select(*leader).distinct(), member, "left_semi")
+    return (
+        items.join(followers, list(member))
         .select("pool", *leader, *item)
-        .join(items, [*member, *item], "left_anti")
+        .join(items_of_leaders, [*member, *item], "left_anti")
         .select("pool", *item)
         .distinct()
-        .select("pool", *measures)
     )
-    return from_others.union(from_leaders).groupBy("pool").agg(*sums).select("pool.*", *measures)
