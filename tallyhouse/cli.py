@@ -33,8 +33,7 @@ def ledger(settings: Settings, args: Namespace) -> None:
         args.run_date,
         settings.get("ledger", "lookback_months"),
         args.tolerate_failures,
-        settings.get("ledger", "batches"),
-        settings.get("ledger", "stamp_all"),
+        **settings.optional("ledger", "batches", "stamp_all"),
     )
 
 
@@ -60,8 +59,8 @@ def billing(settings: Settings, args: Namespace) -> DataFrame:
         settings.billing_api(),
         settings.tenants(),
         args.run_date,
-        settings.get("billing", "batches"),
         processing_date=date.today(),
+        **settings.optional("billing", "batches"),
     )
     for status in (UPDATED, FAILED):
         for folder in report_files(run_folder(warehouse, args.run_date), status).folders():

@@ -41,10 +41,18 @@ def insert_absent(
 
 
 def delete_where(table: Table, condition: Column) -> None:
-    """Delete the rows for which the condition is true; where it is null, the row stays."""
+    """Delete the rows for which the condition is true; where it is null, the row stays.
+
+    Of a table with ``slice_by``, only the slices that hold such rows are rewritten.
+    """
     if not isinstance(condition, Column):
         raise ValueError(f"Refusing to delete from {table.spec.name} without a condition")
-    table.replace(table.read().where(~condition.eqNullSafe(True)))
+    survives = ~condition.eqNullSafe(True)
+    if table.spec.slice_by:
+        touched = table.slices_of(table.read().where(condition))
+        table.replace_slices(touched, table.read(touched).where(survives))
+    else:
+        table.replace(table.read().where(survives))
 
 
 def delete_matching(table: Table, doomed: DataFrame, keys: Sequence[str]) -> None:

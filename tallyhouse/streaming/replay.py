@@ -1,7 +1,8 @@
 """Feeding stored rows to a streaming job, to backfill it or to rehearse it."""
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,18 @@ def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
 
     The job stops after each delivery and resumes from its saved progress for the next.
     """
-    while sum(feed.deliver() for feed in feeds):
-        job.catch_up()
+    with _a_partition_per_core(job.warehouse.spark):
+        while sum(feed.deliver() for feed in feeds):
+            job.catch_up()
     return job.stored()
+
+
+@contextmanager
+def _a_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Unless the session has chosen a number, don't open 200 state stores at every restart."""
+    setting = "spark.sql.shuffle.partitions"
+    with ExitStack() as restore:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+            restore.callback(spark.conf.unset, setting)
+        yield

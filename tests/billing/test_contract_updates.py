@@ -2,13 +2,14 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tallyhouse.billing import api as calls
 from tallyhouse.billing import outcomes
 from tallyhouse.billing.outbox import OUTBOX, send_outbox
 from tallyhouse.billing.tenants import TENANTS
 from tallyhouse.plans.billing_month import update_contracts
-from tallyhouse.sources.api import RecordedConnection
+from tallyhouse.sources.api import HttpConnection, RecordedConnection
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import WatchedConnection, bag, frame, raw
 
@@ -169,6 +170,22 @@ def test_a_restart_sends_only_what_has_no_receipt(spark, warehouse):
     assert bag(receipts.select("id_contrato", "aceito")) == bag((n, n in accepted) for n in ids)
 
 
+def test_a_task_lost_while_sending_leaves_one_receipt_per_contract(spark, warehouse):
+    sent = []
+
+    def dies_midway(url, headers, body, timeout):
+        sent.append(body)
+        if TaskContext.get().attemptNumber() == 0 and len(sent) > 150:
+            raise SystemError("executor lost")
+        return 200, "{}"
+
+    rows = [{"empresa": "tenant_a", "id_contrato": n, "documento": "{}"} for n in range(400)]
+    warehouse.table(OUTBOX).replace(frame(spark, OUTBOX.columns, rows))
+    api = calls.BillingApi.offline(HttpConnection(2, transport=dies_midway), TENANTS)
+    receipts = send_outbox(warehouse, api, batches=1)
+    assert bag(receipts.select("id_contrato", "aceito")) == bag((n, True) for n in range(400))
+
+
 def test_any_text_survives_the_report_files(spark, warehouse):
     texts = [None, "", " ", ' a,"b" ', "one\ntwo", "cr\r", "a\r\nb", "São", "\\N", "\\", '""', "#"]
     rows = [("a", text, text, None, "failed", "parse", text) for text in [*texts, "", "cnpj_cpf"]]

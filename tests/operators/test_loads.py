@@ -66,9 +66,14 @@ def test_only_absent_keys_are_inserted_and_null_keys_always(spark, keyed):
     assert bag(keyed.read()) == stored + bag(new + new[2:])
 
 
-def test_a_delete_keeps_rows_whose_condition_is_null(keyed):
-    loads.delete_where(keyed, F.col("period") == 10)
-    assert bag(keyed.read()) == bag([(3, None, 2)])
+def test_a_delete_keeps_rows_whose_condition_is_null(warehouse, keyed):
+    unsliced = warehouse.staging("unsliced")
+    unsliced.replace(keyed.read())
+    untouched = keyed.folders(["3"])
+    for table in (keyed, unsliced):
+        loads.delete_where(table, F.col("period") == 10)
+        assert bag(table.read()) == bag([(3, None, 2)])
+    assert keyed.folders() == untouched
 
 
 def test_a_delete_by_keys_ignores_repeated_and_null_keys(spark, keyed):

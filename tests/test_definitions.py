@@ -3,14 +3,23 @@
 The tables are the given ones with nulls, repeated rows and hot values added.
 """
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.definitions import definition, has_definition
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, configured
 
 QUERIES = all_queries()
 
+# Joins without a key, Python row by row, and a window over all rows in one task.
+UNSCALABLE_STEPS = (
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|windowspecdefinition\((?:[^,]* (?:ASC|DESC) |specifiedwindowframe)"
+)
+
 # These are tested by their properties, in the folders of their packages.
 WITHOUT_EXACT_RESULT = {
     "approx_expense_quantiles",
@@ -23,11 +32,40 @@ WITHOUT_EXACT_RESULT = {
 }
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that is written while a test runs."""
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        create_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 def test_every_other_query_has_a_definition():
     assert {name for name in QUERIES if not has_definition(name)} == WITHOUT_EXACT_RESULT
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_matches_its_definition(spark, battered_dir, name):
+def test_query_matches_its_definition(spark, battered_dir, written_plans, name):
     result = QUERIES[name](spark, battered_dir)
     assert assert_matches_sql(result, definition(name), battered_dir) > 0
+    for plan in [*written_plans, plan_of(result)]:
+        assert not re.search(UNSCALABLE_STEPS, plan), plan
+
+
+def test_a_report_reads_only_its_columns_and_its_extract(spark, data_dir):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = plan_of(QUERIES["payroll_headcount_movement"](spark, data_dir))
+    scans = re.findall(r"PushedFilters: \[(.*)\], ReadSchema: struct<(.*)>", plan)
+    assert len(scans) == 2
+    for filters, columns in scans:
+        assert "EqualTo(data_execucao,2023-03-18)" in filters
+        assert len(columns.split(",")) == 4
