@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.billing import answers
 from tallyhouse.billing.facts import CONTRACT_KEY, Payroll, billable_work
-from tallyhouse.billing.matching import claims, with_service
+from tallyhouse.billing.matching import claims
 from tallyhouse.billing.memberships import is_open
 from tallyhouse.billing.tenants import EXEMPT_SEGMENT, Tenant, billable_segments
 from tallyhouse.functions.dates import month_of, previous_month
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.operators.dimensions import LOAD_DATE
+from tallyhouse.operators.joins import lookup
 from tallyhouse.payroll.periods import employee_months, period_months
 
 _EXACT_QUANTITY = "decimal(37,15)"
@@ -78,7 +79,7 @@ def late_payslips(payroll: Payroll) -> DataFrame:
 
 
 def quantity_swings(units: DataFrame, month: date, factor: int = 2) -> DataFrame:
-    """Contracts whose quantity is at least ``factor`` times last month's, or the other way round.
+    """Contracts whose quantity has grown or shrunk by at least a ``factor`` since last month.
 
     These are worth a look before the invoices go out. ``units`` must hold both months.
     """
@@ -115,7 +116,7 @@ def unclaimed_contracts(details: DataFrame, matches: DataFrame, services: DataFr
         lambda total, each: (total + each).cast(_EXACT_QUANTITY),
     )
     return (
-        with_service(answers.with_contract(unclaimed), services)
+        answers.with_contract(lookup(unclaimed, services, ["empresa"], "inner"))
         .withColumn("items", F.filter(answers.contract_items(contract), answers.bills_service))
         .where(F.array_size("items") > 0)
         .select(

@@ -14,7 +14,14 @@ from tallyhouse.billing import answers, api, audits, facts, matching, outcomes,
 from tallyhouse.billing.identity import identity_groups
 from tallyhouse.billing.memberships import open_memberships, validity_by_month
 from tallyhouse.billing.outbox import OUTBOX, send_outbox
-from tallyhouse.billing.tenants import POOLED, SEGMENTED, TENANTS, Tenant, billable_segments
+from tallyhouse.billing.tenants import (
+    PAYSLIP_SERVICE,
+    POOLED,
+    SEGMENTED,
+    TENANTS,
+    Tenant,
+    billable_segments,
+)
 from tallyhouse.functions.dates import previous_month
 from tallyhouse.operators.dimensions import LOAD_DATE
 from tallyhouse.operators.field_inventory import field_inventory
@@ -147,9 +154,9 @@ def contract_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contracts_without_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts that still bill payslips although no fact of the month reached them."""
-    matched = _match(Warehouse.scratch(spark), data_dir)
+    services = service_code_lookup(spark, data_dir).where(F.col("codigo") == PAYSLIP_SERVICE)
     known = api.latest_answers(_answer_log(spark, data_dir), api.GET_CONTRACT)
-    return audits.unclaimed_contracts(known, matched.matches, matched.services)
+    return audits.unclaimed_contracts(known, contract_match(spark, data_dir), services)
 
 
 def contract_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

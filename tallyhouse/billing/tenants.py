@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PAYSLIP_SERVICE = "FOLHA"
+
 
 @dataclass(frozen=True)
 class Minimum:
@@ -26,7 +28,7 @@ class Tenant:
 
     name: str
     segments: Mapping[int, Minimum]
-    service_code: str = "FOLHA"
+    service_code: str = PAYSLIP_SERVICE
 
 
 POOLED = Tenant("tenant_a", {19: Minimum(total=2)})

@@ -37,7 +37,8 @@ def insert_absent(
 
     Repeats of a new key all go in, and so does every row with a null in its key.
     """
-    return table.append(without_keys(rows, table.read(), keys), slice_name)
+    absent = without_keys(rows, table.read(), keys) if table.slices() else rows
+    return table.append(absent, slice_name)
 
 
 def delete_where(table: Table, condition: Column) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_or_zero
+from tallyhouse.operators.aggregates import union_all
 from tallyhouse.operators.dimensions import LOAD_DATE
 from tallyhouse.payroll.dimensions import PAYSLIP_KEY
 
@@ -38,13 +39,13 @@ def orphan_counts(
 ) -> DataFrame:
     """One row that counts a table's rows, those with a null key and those without a parent."""
     null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    orphan = ~null_key & F.col("known").isNull()
-    known = parents.select(*keys).distinct().withColumn("known", F.lit(True))
-    rows = F.col("count")
+    orphan = ~null_key & F.col("has_parent").isNull()
+    rows = F.col("children")
+    both = union_all([children.select(*keys), parents.select(*keys, F.lit(True).alias("parent"))])
     return (
-        children.groupBy(*keys)
-        .count()
-        .join(known, list(keys), "left")
+        both.groupBy(*keys)
+        .agg(F.count_if(F.isnull("parent")).alias("children"), F.max("parent").alias("has_parent"))
+        .where(rows > 0)
         .agg(
             F.lit(name).alias("tabela"),
             sum_or_zero(rows).alias("linhas"),

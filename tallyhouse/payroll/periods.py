@@ -51,8 +51,10 @@ def amendment_origins(periods: DataFrame) -> DataFrame:
         .groupBy(period(*PERIOD_KEY).alias("node"))
         .agg(F.min(period(*amended)).alias("target"))
     )
-    known = keyed.select(*PERIOD_KEY).distinct().toDF("company", "code")
     chains = follow_links(links).select("node", "steps", "end.*")
+    ends = chains.select("company", "code").distinct()
+    existing = keyed.select(*PERIOD_KEY).toDF(*ends.columns)
+    known = lookup(existing, ends, ends.columns, "left_semi").distinct()
     resolved = F.col("resolved")
     loops = F.col("steps").isNull()
     state = F.when(resolved, "resolved").when(loops, "cycle").otherwise("dangling")
