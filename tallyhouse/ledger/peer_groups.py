@@ -83,5 +83,6 @@ def _assign_clusters(profiles: DataFrame, count: int) -> DataFrame:
             return kmeans.fit(points)
 
         models = run_each(profiles.sparkSession, fit, _SEEDS)
+    # The last digits of a cost depend on the order in which tasks finish, and must not decide.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return best.transform(profiles.select("*", features)).drop("features")

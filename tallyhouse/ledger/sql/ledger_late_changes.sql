@@ -5,7 +5,10 @@ WITH earlier AS (
 ), typed AS (
     SELECT
         id_condominio, asked_day AS dia, conta,
-        TRY_CAST(trim(regexp_extract(valor, '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$')) AS DECIMAL(38, 10)) AS amount
+        TRY_CAST(
+            trim(regexp_extract(valor, '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$'))
+            AS DECIMAL(38, 10)
+        ) AS amount
     FROM report_lines
 ), later AS (
     SELECT id_condominio, dia, conta, sum(amount) AS valor_depois FROM typed GROUP BY ALL

@@ -5,7 +5,10 @@ WITH lines AS (
 ), typed AS (
     SELECT
         *,
-        TRY_CAST(trim(regexp_extract(valor, '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$')) AS DECIMAL(38, 10)) AS amount
+        TRY_CAST(
+            trim(regexp_extract(valor, '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$'))
+            AS DECIMAL(38, 10)
+        ) AS amount
     FROM lines
 )
 SELECT

@@ -11,9 +11,13 @@ SELECT
     *,
     TRY_CAST(regexp_extract(data, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE) AS day,
     TRY_CAST(trim(regexp_extract(idplanocontas, '^ *[+-]?[0-9]+ *$')) AS INTEGER) AS chart,
-    TRY_CAST(trim(regexp_extract(valor, '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$')) AS DECIMAL(38, 10)) AS amount,
+    TRY_CAST(
+        trim(regexp_extract(valor, '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$'))
+        AS DECIMAL(38, 10)
+    ) AS amount,
     string_split(conta, '.')[1:6] AS pieces,
-    [TRY_CAST(trim(regexp_extract(piece, '^ *[+-]?[0-9]+ *$')) AS INTEGER) FOR piece IN pieces] AS levels,
+    [TRY_CAST(trim(regexp_extract(piece, '^ *[+-]?[0-9]+ *$')) AS INTEGER) FOR piece IN pieces]
+        AS levels,
     CASE
         WHEN data IS NULL THEN 'no_date'
         WHEN day IS NULL THEN 'bad_date'

@@ -37,7 +37,8 @@ SELECT
     TRY_CAST(trim(regexp_extract(campos[35], '^ *[+-]?[0-9]+ *$')) AS BIGINT) AS codigonaturjurid,
     TRY_CAST(trim(regexp_extract(campos[36], '^ *[+-]?[0-9]+ *$')) AS BIGINT) AS codigoativfederal,
     campos[37] AS descrativfedestab,
-    TRY_CAST(regexp_extract(campos[38], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE) AS dataalterativfed,
+    TRY_CAST(regexp_extract(campos[38], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE)
+        AS dataalterativfed,
     campos[39] AS tiporegist,
     campos[40] AS numeroregist,
     TRY_CAST(regexp_extract(campos[41], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE) AS dataregist,
@@ -55,15 +56,22 @@ SELECT
     campos[53] AS porteempresa,
     campos[54] AS inscrcvm,
     TRY_CAST(trim(regexp_extract(campos[55], '^ *[+-]?[0-9]+ *$')) AS BIGINT) AS codigotabferiado,
-    TRY_CAST(trim(regexp_extract(campos[56], '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$')) AS DECIMAL(14, 2)) AS valornominalcotas,
+    TRY_CAST(
+        trim(regexp_extract(campos[56], '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$'))
+        AS DECIMAL(14, 2)
+    ) AS valornominalcotas,
     campos[57] AS caepf,
     campos[58] AS nomeauditor,
     campos[59] AS cvmauditor,
     campos[60] AS inscrfederalauditor,
-    TRY_CAST(trim(regexp_extract(campos[61], '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$')) AS DECIMAL(14, 2)) AS capitalsocial,
+    TRY_CAST(
+        trim(regexp_extract(campos[61], '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$'))
+        AS DECIMAL(14, 2)
+    ) AS capitalsocial,
     campos[62] AS inscrcaepf,
     campos[63] AS inscrfederalprodrural,
-    TRY_CAST(trim(regexp_extract(campos[64], '^ *[+-]?[0-9]+ *$')) AS INTEGER) AS codigocategempresacliente,
+    TRY_CAST(trim(regexp_extract(campos[64], '^ *[+-]?[0-9]+ *$')) AS INTEGER)
+        AS codigocategempresacliente,
     campos[65] AS certificado,
     campos[66] AS statussinczen,
     campos[67] AS tipoalteracaoesocial

@@ -6,17 +6,22 @@ SELECT
     campos[4] AS senhausuario,
     campos[5] AS tempotolerancia,
     campos[6] AS horadiaria,
-    TRY_CAST(trim(regexp_extract(campos[7], '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$')) AS DECIMAL(14, 2)) AS custohora,
+    TRY_CAST(
+        trim(regexp_extract(campos[7], '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$'))
+        AS DECIMAL(14, 2)
+    ) AS custohora,
     campos[8] AS nivelusuario,
     campos[9] AS formaavisoagenda,
-    TRY_CAST(regexp_extract(campos[10], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE) AS databaixausuario,
+    TRY_CAST(regexp_extract(campos[10], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE)
+        AS databaixausuario,
     campos[11] AS emailusuario,
     campos[12] AS filtroempresa,
     campos[13] AS perfiltarefas,
     campos[14] AS edocconsultardocsrecebidos,
     campos[15] AS edocintervconsultas,
     campos[16] AS edocauth,
-    TRY_CAST(regexp_extract(campos[17], '^[0-9-]{10} [0-9:]{8}$') AS TIMESTAMP) AS edocdatahoraultimaconsulta,
+    TRY_CAST(regexp_extract(campos[17], '^[0-9-]{10} [0-9:]{8}$') AS TIMESTAMP)
+        AS edocdatahoraultimaconsulta,
     TRY_CAST(regexp_extract(campos[18], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE) AS dataalteracao,
     campos[19] AS habilitarchatonline,
     CASE

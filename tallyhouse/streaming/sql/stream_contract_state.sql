@@ -1,7 +1,8 @@
 -- The newest readable detail of each contract, and how many there were.
 WITH details AS (
     SELECT
-        *, json_extract(CASE WHEN json_valid(corpo) THEN corpo END, '$.contratoCadastro') AS contract
+        *, json_extract(CASE WHEN json_valid(corpo) THEN corpo END, '$.contratoCadastro')
+            AS contract
     FROM contratos_respostas
     WHERE chamada = 'ConsultarContrato' AND status = 200
 )

@@ -11,7 +11,7 @@ def parsed():
 
 
 def test_only_one_whole_json_value_parses(spark):
-    good = ["[]", ' {"a": null}\n', "null", '"text"']
+    good = ["[]", ' {"a": null}\n', "null", '"text"', '{"a": 1, "a": 2}']
     # Deliberately broken bodies, made up for the test.
     bad = [None, "", '{"a": 1', "<html>", '{"a": 1} x', "[] ]", "[], []", "{'a': 1}", "[1,]", "NaN"]
     expected = dict.fromkeys(good, True) | dict.fromkeys(bad, False)

@@ -29,14 +29,14 @@ def settings_file(tmp_path, warehouse, database, monkeypatch):
     for variable in re.findall(r"\$\{(\w+)\}", EXAMPLE):
         monkeypatch.setenv(variable, f"made-up-{variable}")
     payroll_tables = ", ".join(f'{each.source} = "{each.source}"' for each in DIMENSIONS)
-    path = tmp_path / "settings.toml"
-    path.write_text(
-        EXAMPLE.split("[databases.")[0].replace("hdfs:///data/tallyhouse", warehouse.root)
-        .replace("batches = 16", "batches = 1")
-        + f"""[databases]
+    apis = EXAMPLE.split("[databases.")[0].replace("batches = 16", "batches = 1")
+    databases = f"""
+        [databases]
         practice = {{ url = "{database.url}", tables = {{ "crm.owners" = "{OWNERS}" }} }}
-        payroll = {{ url = "{database.url}", tables = {{ {payroll_tables} }} }}"""
-    )
+        payroll = {{ url = "{database.url}", tables = {{ {payroll_tables} }} }}
+    """
+    path = tmp_path / "settings.toml"
+    path.write_text(apis.replace("hdfs:///data/tallyhouse", warehouse.root) + databases)
     return str(path)
 
 
