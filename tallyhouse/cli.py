@@ -15,6 +15,7 @@ from tallyhouse.plans.ledger_week import run_ledger_week
 from tallyhouse.plans.payroll_warehouse import run_payroll_warehouse
 from tallyhouse.plans.practice_refresh import run_practice_refresh
 from tallyhouse.plans.replication import run_replication
+from tallyhouse.plans.streams import STREAMS, open_stream
 from tallyhouse.session import build_session
 from tallyhouse.settings import Settings
 from tallyhouse.sources.warehouse import TableSpec
@@ -80,6 +81,15 @@ def publish(settings: Settings, args: Namespace) -> None:
     settings.database(args.database).reload_table(args.target, rows)
 
 
+def stream(settings: Settings, args: Namespace) -> None:
+    """Apply the files that have arrived for a streaming job, once or continuously."""
+    job = open_stream(settings.warehouse(), args.name, settings.get("inboxes"))
+    if args.every:
+        job.start(args.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="tallyhouse")
@@ -105,6 +115,9 @@ def build_parser() -> ArgumentParser:
     publishing = job(publish)
     for name in ("table", "database", "target"):
         publishing.add_argument(name)
+    streaming = job(stream)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
 
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of raw tables.")

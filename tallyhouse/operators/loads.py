@@ -82,3 +82,10 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], version: str)
     Since the version decides, changes may come in any order and more than once.
     """
     merge(table, changes, lambda stored, new: latest_per_key(stored.union(new), keys, version))
+
+
+def compact(table: Table, slices: Sequence[str], max_appends: int = 24) -> None:
+    """Rewrite as a few evenly sized files each of the slices that many appends have fragmented."""
+    for name in slices:
+        if len(table.folders([name])) > max_appends:
+            table.replace_slice(name, table.read([name]).hint("rebalance"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import union_all
 from tallyhouse.operators.dimensions import LOAD_DATE, load_dates
 from tallyhouse.operators.joins import without_keys
+from tallyhouse.operators.loads import compact
 from tallyhouse.payroll.dimensions import PAYSLIP, PAYSLIP_KEY
 from tallyhouse.payroll.periods import employee_months, period_months
 from tallyhouse.session import cached
@@ -71,6 +72,7 @@ def keep_billable_headcount(
         with cached(employee_months(batch, months).distinct()) as arrived:
             touched = seen.slices_of(arrived)
             seen.append(without_keys(arrived, seen.read(touched), arrived.columns))
+        compact(seen, touched)
         per_company = seen.read(touched).groupBy("codigoempresa", "mes")
         headcount.replace_slices(touched, per_company.agg(F.count("*").alias("empregados")))
 

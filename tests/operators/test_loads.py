@@ -104,3 +104,13 @@ def test_an_upsert_goes_by_version_and_rewrites_only_its_slices(spark, keyed):
     expected = [(1, 10, 2), (2, 10, 2), (3, None, 3), (4, 10, 1), (None, 10, 1)]
     assert bag(keyed.read()) == bag(expected)
     assert keyed.folders(["2"]) == untouched
+
+
+def test_compacting_rewrites_only_fragmented_slices_and_keeps_every_row(keyed):
+    for _ in range(2):
+        keyed.append(keyed.read(["1"]))
+    rows, untouched = bag(keyed.read()), keyed.folders(["2"])
+    loads.compact(keyed, ["1", "2"], max_appends=2)
+    assert bag(keyed.read()) == rows
+    assert len(keyed.read(["1"]).inputFiles()) == 1
+    assert keyed.folders(["2"]) == untouched

@@ -13,10 +13,13 @@ from tallyhouse.billing.facts import DIMENSIONS
 from tallyhouse.billing.tenants import TENANTS
 from tallyhouse.ledger.fact import FACT
 from tallyhouse.payroll.archive import RUN_DATE
+from tallyhouse.plans.billing_month import run_folder
+from tallyhouse.plans.streams import STREAMS, open_stream
 from tallyhouse.practice.views import OWNERS
 from tallyhouse.settings import Settings
-from tallyhouse.sources.raw import read_raw
-from tests.ledger.answers import line, report
+from tallyhouse.sources.raw import SCHEMAS, read_raw
+from tallyhouse.streaming.ledger import CURRENT_DAYS, current_lines
+from tests.ledger.answers import answer_log, line, report
 from tests.support import bag, frame
 
 EXAMPLE = (Path(__file__).parents[1] / "settings.example.toml").read_text()
@@ -30,13 +33,15 @@ def settings_file(tmp_path, warehouse, database, monkeypatch):
         monkeypatch.setenv(variable, f"made-up-{variable}")
     payroll_tables = ", ".join(f'{each.source} = "{each.source}"' for each in DIMENSIONS)
     apis = EXAMPLE.split("[databases.")[0].replace("batches = 16", "batches = 1")
-    databases = f"""
+    sources = f"""
+        [inboxes]
+        relatorio_respostas = "{tmp_path}/inbox"
         [databases]
         practice = {{ url = "{database.url}", tables = {{ "crm.owners" = "{OWNERS}" }} }}
         payroll = {{ url = "{database.url}", tables = {{ {payroll_tables} }} }}
     """
     path = tmp_path / "settings.toml"
-    path.write_text(apis.replace("hdfs:///data/tallyhouse", warehouse.root) + databases)
+    path.write_text(apis.replace("hdfs:///data/tallyhouse", warehouse.root) + sources)
     return str(path)
 
 
@@ -72,6 +77,20 @@ def test_a_view_goes_from_one_database_table_to_another(spark, database, setting
     assert bag(database.read_table("departments")) == bag([("Audit", 1), ("Tax", 2), (None, 3)])
 
 
+def test_a_stream_catches_up_with_its_inbox(spark, warehouse, tmp_path, settings_file):
+    answers = answer_log(spark, [(4, RUN_DATE, 200, report([line("2.1")]))])
+    answers.write.parquet(str(tmp_path / "inbox" / "first"))
+    cli.main(["stream", "ledger-days", "--settings", settings_file])
+    lines = current_lines(warehouse.table(CURRENT_DAYS).read())
+    assert bag(lines.select("id_condominio", "conta")) == bag([(4, "2.1")])
+
+
+def test_every_stream_opens_with_a_target_of_its_own(warehouse, tmp_path):
+    inboxes = dict.fromkeys(SCHEMAS, str(tmp_path))
+    targets = {open_stream(warehouse, name, inboxes).target.name for name in STREAMS}
+    assert len(targets) == len(STREAMS)
+
+
 def test_the_ledger_command_fetches_the_list_and_then_the_reports(spark, warehouse, settings_file):
     daily_report = report([line("2.1")])
 
@@ -101,7 +120,7 @@ def test_the_billing_command_signs_its_calls_and_stores_no_secret(
 
     summary = run_against(billing_api, spark, settings_file, "billing", "--run-date", str(RUN_DATE))
     assert {row.empresa for row in summary.collect()} == {"tenant_a", "tenant_b"}
-    audit = cli.run_folder(warehouse, RUN_DATE).report("audit").read()
+    audit = run_folder(warehouse, RUN_DATE).report("audit").read()
     stages = audit.where("cnpj_cpf IS NOT NULL").select("empresa", "etapa").distinct()
     assert bag(stages) == bag([("tenant_a", "match_contract"), ("tenant_b", "lookup_service")])
     stored = (pq.read_table(file).to_pydict() for file in Path(warehouse.root).rglob("*.parquet"))
