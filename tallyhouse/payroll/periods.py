@@ -53,8 +53,8 @@ def amendment_origins(periods: DataFrame) -> DataFrame:
     )
     chains = follow_links(links).select("node", "steps", "end.*")
     ends = chains.select("company", "code").distinct()
-    existing = keyed.select(*PERIOD_KEY).toDF(*ends.columns)
-    known = lookup(existing, ends, ends.columns, "left_semi").distinct()
+    existing = keyed.select(*PERIOD_KEY).distinct().toDF(*ends.columns)
+    known = existing.join(ends, ends.columns, "left_semi")
     resolved = F.col("resolved")
     loops = F.col("steps").isNull()
     state = F.when(resolved, "resolved").when(loops, "cycle").otherwise("dangling")
