@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.aggregates import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.folders import LoopState, materialize
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -12,28 +13,34 @@ def follow_links(links: DataFrame) -> DataFrame:
 
     The result has each ``node`` with that ``end`` and the number of ``steps``; both are null if
     the chain runs into a loop. Every pass lets a node adopt its target's target, which doubles
-    the distance covered. If a pass finishes no chain, the ones that are left never end.
+    the distance covered. Finished chains are set aside and only looked up from then on. If a pass
+    finishes no chain, the ones that are left never end.
     """
+    state = LoopState()
     chains = links.select("node", "target", F.lit(1).cast("long").alias("steps"))
-    chains = materialize(chains.withColumn("finished", F.lit(False)))
-    unfinished = None
-    while unfinished != 0:
-        chains = materialize(_jump(chains))
-        before, unfinished = unfinished, chains.where(~F.col("finished")).count()
-        if unfinished == before:
+    going = state.advance(chains.withColumn("finished", F.lit(False)))
+    set_aside: list[DataFrame] = []
+    while True:
+        jumped = state.advance(_jump(going, union_all([going, *set_aside])))
+        tally = dict(jumped.groupBy("finished").count().collect())
+        if len(tally) < 2:
             break
-    return chains.select(
+        going = jumped.where(~F.col("finished"))
+        set_aside.append(materialize(jumped.where("finished")))
+    return union_all([jumped, *set_aside]).select(
         "node",
         F.when(F.col("finished"), F.col("target")).alias("end"),
         F.when(F.col("finished"), F.col("steps")).alias("steps"),
     )
 
 
-def _jump(chains: DataFrame) -> DataFrame:
+def _jump(going: DataFrame, chains: DataFrame) -> DataFrame:
+    """Extend the unfinished chains by the chains that start at their targets."""
     onward = chains.select(
         F.col("node").alias("target"), F.struct("target", "steps", "finished").alias("onward")
     )
-    return chains.join(onward, "target", "left").select(
+    wanted = onward.join(going.select("target").distinct(), "target", "left_semi")
+    return lookup(going, wanted, ["target"]).select(
         "node",
         F.coalesce("onward.target", "target").alias("target"),
         (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
@@ -51,9 +58,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     downhill = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(downhill.where(F.col("high") != F.col("low")).distinct())
+    state = LoopState()
+    edges = state.advance(downhill.where(F.col("high") != F.col("low")).distinct())
     while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = state.advance(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

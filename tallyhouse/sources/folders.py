@@ -14,6 +14,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, for readers that don't know Hadoop's default."""
+        return self._files.makeQualified(self._entry()).toUri().toString()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder, less hidden files; none if it doesn't exist."""
         folder = self._entry(subfolder)
@@ -36,11 +41,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Create a small text file that readers see whole or not at all."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._files.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
@@ -72,10 +81,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, it
     also gives the optimizer the true size, and lets later reads skip columns.
     """
-    spark = rows.sparkSession
-    path = f"{Folder.scratch(spark, 'step').path}/rows"
+    return _write_and_read(rows, Folder.scratch(rows.sparkSession, "step"))
+
+
+class LoopState:
+    """``materialize`` for the passes of a loop, keeping only the rows of the latest pass."""
+
+    def __init__(self) -> None:
+        self._latest: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The state before it can no longer be read afterwards."""
+        previous, self._latest = self._latest, Folder.scratch(rows.sparkSession, "pass")
+        stored = _write_and_read(rows, self._latest)
+        if previous:
+            previous._files.delete(previous._entry(), True)
+        return stored
+
+
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -83,7 +110,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
-from tests.support import bag, configured, frame
+from tallyhouse.session import configured
+from tests.support import bag, frame
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

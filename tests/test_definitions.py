@@ -10,7 +10,8 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.definitions import definition, has_definition
-from tests.support import assert_matches_sql, configured
+from tallyhouse.session import configured
+from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 
