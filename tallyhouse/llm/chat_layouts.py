@@ -77,6 +77,7 @@ class Layout:
 
 
 _SYSTEM = Turn("system", ("system",))
+_SPEAKERS = {"human": "user", "gpt": "assistant"}
 
 # The usual layouts of instruction and chat data sets. The first that fits is used.
 LAYOUTS = (
@@ -88,10 +89,7 @@ LAYOUTS = (
     Layout(
         "speakers",
         ("conversations[].from", "conversations[].value"),
-        (
-            _SYSTEM,
-            Each("conversations[]", (Message("from", "value", {"human": "user", "gpt": "assistant"}),)),
-        ),
+        (_SYSTEM, Each("conversations[]", (Message("from", "value", _SPEAKERS),))),
     ),
     Layout(
         "parts",
@@ -142,12 +140,14 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
             chosen[fingerprint] = next(fitting, None)
         if (layout := chosen[fingerprint]) is None:
             return fingerprint, None, None
-        return fingerprint, layout.name, [turn for rule in layout.rules for turn in rule.read(record)]
+        turns = [turn for rule in layout.rules for turn in rule.read(record)]
+        return fingerprint, layout.name, turns
 
     def describe(encoded: pa.Array) -> Iterator:
         return zip(*map(convert, encoded.to_pylist()))
 
-    return annotate(records, describe, f"fingerprint string, layout string, turns {TURNS}", "record")
+    fields = f"fingerprint string, layout string, turns {TURNS}"
+    return annotate(records, describe, fields, "record")
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:

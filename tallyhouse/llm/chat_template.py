@@ -64,7 +64,7 @@ def format_turns(
     heads = F.transform(roles, lambda role: F.concat(start, role, role_end))
     rendered = F.zip_with(heads, texts, lambda head, text: F.concat(head, text, end))
 
-    def mask(formatted: pa.Array, head_sizes: pa.Array, sizes: pa.Array, trained: pa.Array) -> tuple:
+    def mask(formatted: pa.Array, head_sizes: pa.Array, sizes: pa.Array, trained: pa.Array):
         counts = pc.list_value_length(sizes).to_numpy()
         firsts, sizes = offsets_of(counts), sizes.flatten().to_numpy()
         places = offsets_of(head_sizes.flatten().to_numpy() + sizes + len(template.turn_end))

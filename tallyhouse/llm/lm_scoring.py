@@ -46,7 +46,9 @@ class Lexicon:
     counts: np.ndarray
 
     def commonest(self, size: int) -> "Lexicon":
-        return Lexicon(self.tokens[:size].take(np.arange(len(self.counts[:size]))), self.counts[:size])
+        """The first tokens, copied, since a slice would take all the others along to each task."""
+        counts = self.counts[:size]
+        return Lexicon(self.tokens.take(np.arange(len(counts))), counts)
 
     def ranks(self, tokens: pa.Array) -> np.ndarray:
         """The place of each token here, or -1."""

@@ -37,7 +37,7 @@ class Tokens:
 
 @dataclass
 class MaxEnt:
-    """Fixed ``biases``, a row for the classes and one for each class, and the hashed ``weights``."""
+    """Fixed ``biases``, a row for the classes and one for each class, and hashed ``weights``."""
 
     biases: np.ndarray
     weights: np.ndarray
@@ -96,8 +96,10 @@ class MaxEnt:
         for first in range(0, len(tokens.slots), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
             classes, members = np.divmod(tokens.slots[batch].astype(np.uint32), WIDTH)
-            for region, given, outcomes in zip(regions, (0 * classes, classes + 1), (classes, members)):
-                yield batch, given, region + (_mix(histories[:, batch] + given) & size - 1), outcomes
+            levels = zip(regions, (np.zeros_like(classes), classes + 1), (classes, members))
+            for region, given, outcomes in levels:
+                rows = region + (_mix(histories[:, batch] + given) & (size - 1))
+                yield batch, given, rows, outcomes
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

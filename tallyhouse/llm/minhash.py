@@ -53,7 +53,8 @@ class Similarity:
         """
         hurdles, t = [], self.threshold
         for n in [*range(self.step, self.values, self.step), self.values]:
-            posteriors = accumulate(comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n))
+            masses = (comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n))
+            posteriors = accumulate(masses)
             hurdles.append((n, sum(posterior < self.tolerance for posterior in posteriors)))
         return hurdles
 

@@ -81,7 +81,8 @@ def search(
     if k < 1:
         raise ValueError("At least one neighbour must be asked for")
     queries = settle(_usable(queries))
-    query_blocks, blocks = (max(1, -(-side.count() // block_rows)) for side in (queries, index.rows))
+    sizes = queries.count(), index.rows.count()
+    query_blocks, blocks = (max(1, math.ceil(size / block_rows)) for size in sizes)
     tile, rotation = ["query_block", "block", "length"], (index.min_bits, index.seed)
 
     def tiled(rows: DataFrame, query_block: Column, block: Column):
@@ -116,7 +117,7 @@ class _Block:
         self._margins = deviations * rows["spread"].to_numpy()
 
     def nearest(self, queries: pa.RecordBatch, k: int, min_bits: int, seed: int) -> pa.Table:
-        """Measure the ``k`` best estimates, then all whose upper bound reaches the worst of them."""
+        """Measure the ``k`` best estimates, then all whose upper bound reaches the worst one."""
         ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
         estimates = _rotated(vectors, min_bits, seed) @ self._decoded.T
         estimates[ids[:, None] == self._ids] = -np.inf

@@ -59,7 +59,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_suffixes: int = 20
         .groupBy("bucket")
         .applyInArrow(lambda rows: _find_repeats(rows, window), "doc_id long, start int, end int")
     )
-    spans = settle(repeats.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("at")))
+    places = F.collect_list(F.array("start", "end")).alias("at")
+    spans = settle(repeats.groupBy("doc_id").agg(places))
     fields = "n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
     marked = texts.join(spans, "doc_id", "left")
     return annotate(marked, _cut_out, fields, F.col("text").cast("binary"), "at").drop("text", "at")

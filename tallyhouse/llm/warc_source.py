@@ -138,7 +138,7 @@ class _Written(source.WriterCommitMessage):
 
 @dataclass
 class WarcWriter(source.DataSourceArrowWriter):
-    """Tasks write drafts, which readers ignore. The commit publishes those of each winning attempt."""
+    """Tasks write drafts, which readers ignore. The commit publishes one attempt of each task."""
 
     path: str
     file_bytes: int
@@ -185,7 +185,8 @@ class WarcWriter(source.DataSourceArrowWriter):
 
 def _open_file_system(path: str) -> tuple[FileSystem, str]:
     has_scheme = ":/" in path
-    return FileSystem.from_uri(path.replace("s3a:", "s3:", 1) if has_scheme else os.path.abspath(path))
+    uri = path.replace("s3a://", "s3://", 1) if has_scheme else os.path.abspath(path)
+    return FileSystem.from_uri(uri)
 
 
 def _header_values(headers: dict[str, str]) -> dict:

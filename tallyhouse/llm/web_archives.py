@@ -12,7 +12,9 @@ from tallyhouse.operators.joins import lookup
 
 _PAGE_ID = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def register_warc(spark: SparkSession) -> None:
@@ -44,7 +46,7 @@ def archive_pages(
     min_shared_bytes: int = 1000,
     **options,
 ) -> None:
-    """Append a record for each row of ``page_id``, ``url`` and ``html`` to the archives in a folder.
+    """Append a record for each row of ``page_id``, ``url`` and ``html`` to a folder of archives.
 
     Of pages with equal payloads of at least ``min_shared_bytes``, the one with the largest id is a
     response and the others are revisits of it. All smaller pages are responses.
@@ -55,7 +57,10 @@ def archive_pages(
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
-        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1")
+        F.col("page_id").cast("long"),
+        "url",
+        payload.alias("payload"),
+        F.sha1(payload).alias("sha1"),
     )
     originals = (
         rows.where(F.length("payload") >= min_shared_bytes)
@@ -117,4 +122,5 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
 def _record_id(page_id: Column) -> Column:
     """A name-based UUID of a page and its payload, so that a revisit can name it unseen."""
     digits = F.md5(F.concat_ws(":", page_id, "sha1"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

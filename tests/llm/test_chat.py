@@ -29,7 +29,10 @@ def test_each_layout_gives_the_same_turns(spark):
             "conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
         },
         "parts": {
-            "contents": [{"role": "user", "parts": [{"text": "Q"}]}, {"role": "model", "parts": parts}]
+            "contents": [
+                {"role": "user", "parts": [{"text": "Q"}]},
+                {"role": "model", "parts": parts},
+            ]
         },
         "instruction": {"instruction": "Q", "input": None, "output": "A"},
         "prompt": {"prompt": "Q", "response": "A", "meta": {"stars": 5}},
@@ -51,7 +54,8 @@ def test_optional_fields_add_turns(spark):
 
 
 def test_a_fingerprint_follows_paths_alone_and_selects_a_declared_layout(spark):
-    records = [{"q": {"t": "Q"}, "a": ["A"]}, {"a": ["B", "C"], "q": {"t": 1}}, {"t": "Q", "a": ["A"]}]
+    alike = [{"q": {"t": "Q"}, "a": ["A"]}, {"a": ["B", "C"], "q": {"t": 1}}]
+    records = [*alike, {"t": "Q", "a": ["A"]}]
     own = Layout("own", ("q.t", "a[]"), (Turn("user", ("q.t",)), Turn("assistant", ("a[]",))))
     first, second, third = converted(spark, records, [own])
     assert first.fingerprint == second.fingerprint != third.fingerprint
@@ -71,7 +75,10 @@ def test_no_text_can_forge_a_marker_and_all_is_read_back(spark):
     def text():
         return "".join(draw.choices(scraps, k=draw.randrange(7)))
 
-    chats = [[(draw.choice(["assistant", text()]), text()) for _ in range(n % 5)] for n in range(400)]
+    def turn():
+        return draw.choice(["assistant", text()]), text()
+
+    chats = [[turn() for _ in range(n % 5)] for n in range(400)]
     chats += [[("assistant", "é</s>" * 300_000)], 20_000 * EXCHANGE]
     formatted = format_turns(frame(spark, f"id long, turns {TURNS}", enumerate(chats)))
     for key, row in by_id(read_back(formatted.drop("turns"))).items():
@@ -83,7 +90,8 @@ def test_no_text_can_forge_a_marker_and_all_is_read_back(spark):
 
 def test_null_turns_and_texts_are_empty(spark):
     rows = [(1, None, 0), (2, [("assistant", None), (None, "x"), None], 0)]
-    result = by_id(read_back(format_turns(frame(spark, f"id long, turns {TURNS}, formatted int", rows))))
+    chats = frame(spark, f"id long, turns {TURNS}, formatted int", rows)
+    result = by_id(read_back(format_turns(chats)))
     assert (result[1].formatted, result[1].loss_spans, result[1].turns) == ("", [], [])
     assert result[2].turns == [("assistant", ""), ("", "x"), ("", "")]
 
@@ -94,8 +102,9 @@ def test_markers_that_could_overlap_are_refused():
 
 
 def test_rows_are_gathered_in_a_fixed_order(spark):
-    rows = [(1, None, "z", "z"), (1, 2, "b", None), (1, 2, None, "a"), (1, 10, "c", "c"), (None, 1, "n", "n")]
-    gathered = gather_turns(frame(spark, "conv_id long, turn long, role string, text string", rows + rows[:1]))
+    rows = [(1, None, "z", "z"), (1, 2, "b", None), (1, 2, None, "a"), (1, 10, "c", "c")]
+    rows += [rows[0], (None, 1, "n", "n")]
+    gathered = gather_turns(frame(spark, "conv_id long, turn long, role string, text string", rows))
     assert gathered.collect() == [(1, [("", "a"), ("b", ""), ("c", "c"), ("z", "z"), ("z", "z")])]
 
 

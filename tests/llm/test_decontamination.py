@@ -53,17 +53,20 @@ def test_nested_and_short_items_with_one_automaton_or_several(spark, automaton_b
     draw = random.Random(3)
 
     def text(count):
-        return "".join(draw.choice("aAbcé1") + draw.choice([" ", ", ", "\n_"]) for _ in range(count))
+        gaps = draw.choices([" ", ", ", "\n_"], k=count)
+        return "".join(draw.choice("aAbcé1") + gap for gap in gaps)
 
     items = [(n, text(draw.randint(2, 10))) for n in range(25)]
     texts = [text(draw.randrange(40)) for _ in range(200)]
     benchmark = frame(spark, ITEMS, items)
-    result = by_id(find_contamination(numbered(spark, texts), benchmark, ["text"], 4, automaton_bytes))
+    docs = numbered(spark, texts)
+    result = by_id(find_contamination(docs, benchmark, window=4, automaton_bytes=automaton_bytes))
     assert [result[n][2:5] for n in range(200)] == list(map(brute_force(items, 4), texts))
 
 
 def test_spans_of_questions_and_answers_point_into_the_original(spark):
-    items = frame(spark, "item_id string, question string, answer string", [("q", "who is né", "él")])
+    columns = "item_id string, question string, answer string"
+    items = frame(spark, columns, [("q", "who is né", "él")])
     text = prose(1, 500_000, "bcé😀") + " «x» WHO...is  né? It is él."
     found = find_contamination(numbered(spark, [text]), items, ["question", "answer"]).first()
     assert [text[span.start : span.end] for span in found.spans] == ["WHO...is  né", "él"]

@@ -22,7 +22,7 @@ def model(spark):
 def test_held_out_documents_get_their_language(spark, data_dir):
     result, docs = by_id(document_languages(spark, data_dir)), table(data_dir, "documents")
     held_out = [doc for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2]
-    assert {row.doc_id for row in result.values() if row.held_out} == {d["doc_id"] for d in held_out}
+    assert {key for key in result if result[key].held_out} == {doc["doc_id"] for doc in held_out}
     assert sum(result[d["doc_id"]].lang_pred == d["lang"] for d in held_out) >= 0.98 * len(held_out)
     assert all(0 <= row.score <= 1 for row in result.values())
     assert sum(row.rejected for row in result.values()) <= 0.01 * len(docs)
@@ -53,7 +53,7 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 
 def test_filtering_keeps_repeats_and_clashing_columns(spark, model):
-    rows = [(1, "abc dea", "s", 1), (1, "abc dea", "s", 1), (None, "mno qp", None, 2), (2, None, "s", 3)]
+    rows = [*2 * [(1, "abc dea", "s", 1)], (None, "mno qp", None, 2), (2, None, "s", 3)]
     docs = frame(spark, f"{DOCS}, score string, row int", rows)
     assert bag(remove_rejected(docs, model)) == bag(rows[:3])
     assert dict(identify_languages(docs, model).dtypes)["score"] == "double"

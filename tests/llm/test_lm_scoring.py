@@ -46,7 +46,8 @@ def test_tokens_outside_the_lexicon_are_counted_exactly(spark):
     model = train_model(numbered(spark, texts[:30]), rounds=1, hash_bits=6, lexicon_size=20)
     assert 0 < len(model.lexicon.tokens) <= 20
     texts.append(prose(50, 500_000, "abcd"))
-    result, (measure, _) = by_id(score_documents(numbered(spark, texts), model)), plain_base(texts[:30])
+    result = by_id(score_documents(numbered(spark, texts), model))
+    measure, _ = plain_base(texts[:30])
     assert [result[n][1:4] for n in range(len(texts))] == list(map(measure, texts))
 
 
@@ -70,7 +71,7 @@ def test_the_probabilities_of_all_slots_add_up_to_one():
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a b", 0, 0), (1, "a b", 0, 0), (2, "a b", 0, 0), (None, "c", 0, 0), (3, None, 0, 0)]
+    rows = [*2 * [(1, "a b", 0, 0)], (2, "a b", 0, 0), (None, "c", 0, 0), (3, None, 0, 0)]
     docs = frame(spark, f"{DOCS}, score int, token int", rows + [(4, "", None, None)])
     model = train_model(docs, rounds=1, hash_bits=4)
     result = by_id(score_documents(docs, model))

@@ -41,7 +41,7 @@ def assert_gapless(pieces, key, place):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_by_word_equal_ids_of_whole_texts(spark, name):
-    parts = [*"aZ9.,' \n\t\x00\x1c\x85\xa0 éΣİ́中😀", "'s", "the", "<|endoftext|>", "  "]
+    parts = [*"aZ9.,' \n\t\x00\x1c\x85\xa0\u2003éΣİ\u0301中😀", "'s", "the", "<|endoftext|>", "  "]
     draw = np.random.default_rng(0)
     texts = ["".join(parts[n] for n in draw.integers(len(parts), size=25)) for _ in range(2000)]
     texts += ["", prose(1, 100_000)]
@@ -93,7 +93,7 @@ def test_short_documents_can_stay_whole_whatever_the_partitioning(spark):
     assert sum(sizes.values()) >= 0.95 * 32 * len(sizes)
 
 
-@pytest.mark.parametrize("lengths, ids", [([1, 2], [0, 1, 1, 9, 9, 9, 9, 9]), ([1, 3], [0, 1, 1, 1])])
+@pytest.mark.parametrize("lengths, ids", [([1, 2], [0, 1, 1] + 5 * [9]), ([1, 3], [0, 1, 1, 1])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, lengths, ids):
     (sequence,) = assemble(pack(of_lengths(spark, lengths), 8), 9, 8).collect()
     assert (sequence.boundaries, np.frombuffer(sequence.ids, ID_TYPE).tolist()) == ([0, 1], ids)

@@ -52,10 +52,11 @@ def discovered(found):
 
 
 def test_seeds_are_those_of_the_plain_expressions(spark):
-    parts = [*"a1.@+- (\né😀", "4111 1111 1111 1111", "10.0.0.255", "256.", "x@y.example", "+1 555 010 0199"]
+    entities = ["4111 1111 1111 1111", "10.0.0.255", "256.", "x@y.example", "+1 555 010 0199"]
+    parts = [*"a1.@+- (\né😀", *entities]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=14)) for _ in range(1500)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000000000000000000000001.2.3.4", "+30569309025904"]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0" * 24 + "1.2.3.4", "+30569309025904"]
     found = by_id(find_personal_data(numbered(spark, texts), bootstrap=SEEDS_ONLY))
     for key, text in enumerate(texts):
         assert [span for span in found[key].spans if span.kind in PLAIN_RULES] == plain_seeds(text)
@@ -98,29 +99,33 @@ def test_known_values_are_seeds_and_copies_add_no_evidence(spark):
 
 def test_redaction_keeps_every_row_and_other_column(spark):
     rows = [
-        (1, "😀 a@b.example﻿ and 10.0.0.1", "k", 1),
-        (1, "😀 a@b.example﻿ and 10.0.0.1", "k", 1),
+        (1, "😀 a@b.example\ufeff and 10.0.0.1", "k", 1),
+        (1, "😀 a@b.example\ufeff and 10.0.0.1", "k", 1),
         (None, "x1.2.3.4@b.example!", None, 2),
         (3, None, "k", 3),
         (4, "", "k", None),
     ]
     docs = frame(spark, f"{DOCS}, key string, spans int", rows)
-    texts = [*2 * ["😀 [EMAIL]﻿ and [IP]"], "[EMAIL][IP]!", None, ""]
+    texts = [*2 * ["😀 [EMAIL]\ufeff and [IP]"], "[EMAIL][IP]!", None, ""]
     expected = [(row[0], text, *row[2:]) for row, text in zip(rows, texts)]
     assert bag(redact_personal_data(docs, bootstrap=SEEDS_ONLY)) == bag(expected)
 
 
 def test_very_long_runs_and_very_many_spans(spark):
-    texts = ["1 " * 200_000 + "x", "a" * 400_000 + "@", "+1" + " " * 300_000, "é 10.0.0.1 " * 20_000]
+    runs = ["1 " * 200_000 + "x", "a" * 400_000 + "@", "+1" + " " * 300_000]
+    texts = [*runs, "é 10.0.0.1 " * 20_000]
     redacted = by_id(redact_personal_data(numbered(spark, texts), bootstrap=SEEDS_ONLY))
-    assert [redacted[n].text for n in range(4)] == [*texts[:3], "é [IP] " * 20_000]
+    assert [redacted[n].text for n in range(4)] == [*runs, "é [IP] " * 20_000]
 
 
 def test_no_rows_and_no_python_on_the_executors(spark, monkeypatch):
     written, create_writer = [], DataFrameWriter.__init__
-    monkeypatch.setattr(
-        DataFrameWriter, "__init__", lambda self, rows: create_writer(self, rows) or written.append(rows)
-    )
+
+    def record(writer, rows):
+        written.append(rows)
+        create_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
     redacted = redact_personal_data(numbered(spark, []))
     assert redacted.isEmpty()
     for rows in [*written, redacted]:

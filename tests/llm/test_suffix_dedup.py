@@ -83,7 +83,7 @@ def test_very_long_texts(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(5, "abcd", 1), (5, "abcd", 1), (-2, "xabc", 1), (-2, "a", 1), (None, "bcd", 1), (7, None, 1)]
+    rows = [*2 * [(5, "abcd", 1)], (-2, "xabc", 1), (-2, "a", 1), (None, "bcd", 1), (7, None, 1)]
     result = remove_repeats(frame(spark, f"{DOCS}, kept int", rows), window=3)
     assert outcome(result) == {-2: (4, [], b"xabc"), 5: (4, [(0, 3)], b"d"), 7: (0, [], b"")}
     assert remove_repeats(numbered(spark, [])).isEmpty()

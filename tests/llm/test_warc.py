@@ -18,7 +18,8 @@ NOISE = random.Random(0).randbytes(200_000)
 
 
 def record(kind, block, uri=None, level=0):
-    return encode_record({"WARC-Type": kind} | ({"WARC-Target-URI": uri} if uri else {}), block, level)
+    headers = {"WARC-Type": kind} | ({"WARC-Target-URI": uri} if uri else {})
+    return encode_record(headers, block, level)
 
 
 def measured(html):
@@ -55,7 +56,8 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
 def test_pushed_predicates_mean_what_they_mean_in_sql(spark, tmp_path):
     for n in range(6):
         uri = [None, f"http://site{n}.example/"][n % 2]
-        (tmp_path / f"{n}.warc").write_bytes(record("response" if n < 4 else "request", b"x" * n, uri))
+        kind = "response" if n < 4 else "request"
+        (tmp_path / f"{n}.warc").write_bytes(record(kind, b"x" * n, uri))
     columns = ["record_type", "target_uri", "content_length"]
     everything = read_warc(spark, str(tmp_path), columns, partition_bytes=200)
     assert 1 < everything.rdd.getNumPartitions() < 6
@@ -66,12 +68,13 @@ def test_pushed_predicates_mean_what_they_mean_in_sql(spark, tmp_path):
         "target_uri LIKE 'http://%' AND (content_length = 1 OR record_type = 'request')",
     ):
         pushed = read_warc(spark, str(tmp_path), columns).where(condition)
-        assert bag(pushed) == bag(loaded.where(condition)) and bag(loaded.where(condition)).total() == 2
+        expected = bag(loaded.where(condition))
+        assert bag(pushed) == expected and expected.total() == 2
 
 
 def test_large_equal_payloads_are_stored_once(spark, tmp_path):
     large, small, huge = "é" * 500, "x" * 999, "<p>\r\n\r\n" * 2_000_000
-    responses = [(9, "u", large), (9, "u", large), (3, "u", small), (4, None, small), (5, "u", None)]
+    responses = [*2 * [(9, "u", large)], (3, "u", small), (4, None, small), (5, "u", None)]
     responses += [(6, "a\r\nWARC-Type: request", ""), (7, "u", huge)]
     revisits = [(1, "u", large), (None, "u", large)]
     pages = frame(spark, f"{PAGES}, sha1 int", responses + revisits).repartition(2)
