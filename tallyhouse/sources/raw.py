@@ -1,4 +1,4 @@
-"""The twelve raw tables, read from a folder that holds each as ``<name>.parquet``."""
+"""The sixteen raw tables, read from a folder that holds each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +62,16 @@ SCHEMAS = {
     "contratos_respostas": """
         id_resposta bigint, empresa string, chamada string, chave string,
         recebido_em timestamp_ntz, status int, corpo string""",
+    "qualidade_ocorrencias": """
+        id_ocorrencia bigint, cnpj string, protocolo decimal(20,0), gravidade int, nota double,
+        encerrada boolean, aberta_em timestamp, relato string""",
+    "qualidade_anexos": "id_ocorrencia bigint, arquivo string, verificador bigint, conteudo binary",
+    "gestao_parceiros": """
+        id_parceiro bigint, cnpj string, nome string, limite decimal(38,10),
+        alterado_em timestamp_ntz""",
+    "gestao_lancamentos": """
+        cnpj string, lote decimal(38,10), documento decimal(38,0), vencimento date,
+        valor decimal(38,10), liquidado_em timestamp, historico string""",
 }
 
 
