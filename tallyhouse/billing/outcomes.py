@@ -1,6 +1,4 @@
-"""The audit of a billing run: what became of every fact, and the report files that say so."""
-
-from uuid import uuid4
+"""The audit of a billing run: what became of every fact."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +8,6 @@ from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.text import literal_map
 from tallyhouse.operators.aggregates import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import run_each
-from tallyhouse.sources.warehouse import FileFormat, Table, TableSpec, Warehouse
 
 UPDATED = "updated"
 FAILED = "failed"
@@ -27,22 +23,6 @@ _EXPLANATIONS = {
     "upsert": "This run has already sent the contract with another quantity",
 }
 
-_CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-# Null is written as nothing and empty text as "". The reader only tells the two apart if its own
-# marker for null is text that occurs in no report.
-_CSV = FileFormat("csv", _CSV_DIALECT, {**_CSV_DIALECT, "nullValue": uuid4().hex})
-_REPORT_COLUMNS = {
-    UPDATED: "cnpj_cpf string, contrato string, folhas bigint",
-    FAILED: "cnpj_cpf string, contrato string, detalhe string, etapa string",
-}
-
 
 def classify_outcomes(
     matches: DataFrame, candidates: DataFrame, services: DataFrame, receipts: DataFrame
@@ -91,35 +71,6 @@ def classify_outcomes(
     )
 
 
-def report_files(run: Warehouse, status: str) -> Table:
-    """The CSV report of one status. Each tenant is a slice, with a folder of its own."""
-    spec = TableSpec(f"reports/{status}", _REPORT_COLUMNS[status], "empresa", _CSV)
-    return run.table(spec)
-
-
-def export_reports(run: Warehouse, outcomes: DataFrame) -> None:
-    """Replace the run's reports. A tenant without rows of a status gets no report for it."""
-
-    def export(status: str) -> None:
-        report_files(run, status).replace(outcomes.where(F.col("status") == status))
-
-    run_each(run.spark, export, _REPORT_COLUMNS)
-
-
-def read_reports(run: Warehouse) -> DataFrame:
-    """The rows of all report files, each with the ``empresa`` and ``status`` of its folder."""
-
-    def labelled(rows: DataFrame, tenant: str | None, status: str) -> DataFrame:
-        return rows.withColumns({"empresa": F.lit(tenant).cast("string"), "status": F.lit(status)})
-
-    parts = []
-    for status in _REPORT_COLUMNS:
-        files = report_files(run, status)
-        parts.append(labelled(files.read(slices=()), None, status))
-        parts += [labelled(files.read([tenant]), tenant, status) for tenant in files.slices()]
-    return union_all(parts)
-
-
 def summarise(outcomes: DataFrame) -> DataFrame:
     """The figures for each tenant's covering message."""
     updated = F.col("status") == UPDATED
