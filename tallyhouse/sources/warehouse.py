@@ -12,8 +12,8 @@ writer at a time.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -29,15 +29,6 @@ _UNSLICED = "all"
 _Slices = dict[str, list[str]]
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark file format, with the options for writing and for reading it."""
-
-    name: str = "parquet"
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """What a table is called and how it is laid out.
@@ -50,7 +41,6 @@ class TableSpec:
     name: str
     columns: str | None = None
     slice_by: str | None = None
-    files: FileFormat = FileFormat()
 
 
 @dataclass(frozen=True)
@@ -101,11 +91,14 @@ class Table:
         written = self._write(rows)
         return self._commit(base, rows, kept={}, written=written)
 
-    def replace_slice(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the content of one slice, and return them as stored."""
+    def replace_slice(self, name: str, rows: DataFrame, absorbing: Iterable[str] = ()) -> DataFrame:
+        """Make the rows the content of one slice, and return them as stored.
+
+        The slices that it is ``absorbing`` leave the table in the same step.
+        """
         base = self._current()
         written = self._write(rows, name)
-        return self._commit(base, rows, _without(base.slices, [name]), written)
+        return self._commit(base, rows, _without(base.slices, [name, *absorbing]), written)
 
     def replace_slices(self, names: Collection[str], rows: DataFrame) -> DataFrame:
         """Replace several slices at once. A named slice that gets no rows is cleared."""
@@ -141,14 +134,13 @@ class Table:
     def _write(self, rows: DataFrame, slice_name: str | None = None) -> _Slices:
         """Write rows to a new folder that no version names yet, and tell where each slice lies."""
         load = f"load-{uuid4().hex}"
-        path, files = f"{self._folder.path}/{load}", self.spec.files
+        path = f"{self._folder.path}/{load}"
         if slice_name or not self.spec.slice_by:
-            whole = rows.selectExpr(*self._stored_columns())
-            whole.write.save(path, files.name, **files.write_options)
+            rows.selectExpr(*self._stored_columns()).write.parquet(path)
             return {slice_name or _UNSLICED: [load]}
 
         sliced = rows.selectExpr(*self._stored_columns(), self._slice_column())
-        sliced.write.partitionBy("slice").save(path, files.name, **files.write_options)
+        sliced.write.partitionBy("slice").parquet(path)
         return {
             unquote(name.removeprefix("slice=")): [f"{load}/{name}"]
             for name in self._folder.names(load)
@@ -181,8 +173,7 @@ class Table:
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        files = self.spec.files
-        return self.spark.read.load(paths, files.name, schema, **files.read_options)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 @dataclass(frozen=True)

@@ -1,33 +1,47 @@
 """Following the APIs' answer logs: outages as they happen, and the state of every contract."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.billing.answers import contract_items, contract_number, with_contract
 from tallyhouse.billing.api import GET_CONTRACT
 from tallyhouse.functions.documents import json_fields
-from tallyhouse.operators.aggregates import union_all
-from tallyhouse.operators.loads import merge
+from tallyhouse.operators.aggregates import latest_per_key, union_all
+from tallyhouse.operators.changelog import ChangeLog
 from tallyhouse.session import cached, run_together
 from tallyhouse.sources.api import succeeded
-from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.jobs import StreamJob
 
-FAILURE_RATES = TableSpec(
+_CONTRACT_KEY = ["empresa", "chave"]
+_ANSWER_KEY = [*_CONTRACT_KEY, "id_resposta"]
+
+
+def _fold_versions(versions: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("id_resposta", "contrato", "itens", "documento"), "id_resposta")
+    return (
+        versions.groupBy(*_CONTRACT_KEY)
+        .agg(newest.alias("newest"), F.sum("versoes").alias("versoes"))
+        .select("*", "newest.*")
+    )
+
+
+CONTRACT_STATE = ChangeLog(
+    "warehouse/contract_state",
+    """empresa string, chave string, id_resposta bigint, contrato string, itens int,
+    versoes bigint, documento string""",
+    _fold_versions,
+)
+FAILURE_RATES = ChangeLog(
     "warehouse/api_failure_rates",
     """origem string, inicio timestamp_ntz, respostas bigint, falhas bigint, sem_status bigint,
     taxa_falhas double""",
-    slice_by="CAST(inicio AS date)",
+    partial(latest_per_key, keys=["origem", "inicio"], version="respostas"),
 )
 
-_CONTRACT_KEY = ["empresa", "chave"]
-_ANSWER_KEY = [*_CONTRACT_KEY, "id_resposta"]
-_CONTRACT_STATE_COLUMNS = """
-    empresa string, chave string, id_resposta bigint, contrato string, itens int, versoes bigint,
-    documento string, lote bigint"""
-
 
 def watch_failures(
     warehouse: Warehouse, logs: Mapping[str, DataFrame], window: str = "5 minutes"
@@ -47,19 +61,15 @@ def watch_failures(
         .withColumn("inicio", F.col("window.start"))
         .withColumn("taxa_falhas", F.col("falhas") / F.col("respostas"))
     )
-    return StreamJob.upserting(warehouse, FAILURE_RATES, rates, ["origem", "inicio"], "respostas")
+    return StreamJob.upserting(warehouse, FAILURE_RATES, rates)
 
 
-def keep_contract_state(warehouse: Warehouse, log: DataFrame, buckets: int = 64) -> StreamJob:
+def keep_contract_state(warehouse: Warehouse, log: DataFrame) -> StreamJob:
     """Keep each contract's newest document and the number of ``versoes`` seen.
 
-    The table is the only state, so documents aren't stored twice. A batch rewrites the ``buckets``
-    that its contracts hash to; their number must stay the same for the life of the table. Each row
-    notes the last batch (``lote``) that counted towards it, so a repeated batch adds nothing.
+    The table is the only state, so documents aren't stored twice, and a batch reads none of it.
     Bodies that hold no contract go to a table of rejects.
     """
-    bucket = f"pmod(xxhash64(empresa, chave), {buckets:d})"
-    target = TableSpec("warehouse/contract_state", _CONTRACT_STATE_COLUMNS, slice_by=bucket)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         contract = F.col("contract")
@@ -69,7 +79,6 @@ def keep_contract_state(warehouse: Warehouse, log: DataFrame, buckets: int = 64)
             F.array_size(contract_items(contract)).alias("itens"),
             F.col("corpo").alias("documento"),
             F.lit(1).alias("versoes"),
-            F.lit(number).alias("lote"),
             json_fields(contract).isNotNull().alias("readable"),
         )
         with cached(parsed):
@@ -77,24 +86,9 @@ def keep_contract_state(warehouse: Warehouse, log: DataFrame, buckets: int = 64)
             malformed = parsed.where("NOT readable").select(*_ANSWER_KEY, "documento")
             run_together(
                 warehouse.spark,
-                lambda: merge(warehouse.table(target), versions, _add_versions),
+                lambda: CONTRACT_STATE.add(warehouse, number, _fold_versions(versions)),
                 lambda: warehouse.rejects("contract_answers").replace_slice(str(number), malformed),
             )
 
     details = log.where((F.col("chamada") == GET_CONTRACT) & succeeded())
-    return StreamJob(warehouse, target, details, apply_batch)
-
-
-def _add_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    def in_table(name: str) -> Column:
-        return F.max(F.when(F.col("stored"), F.col(name)))
-
-    already_counted = in_table("lote") == F.max(F.when(F.col("stored").isNull(), F.col("lote")))
-    count = F.when(already_counted, in_table("versoes")).otherwise(F.sum("versoes"))
-    newest = F.max_by(F.struct("id_resposta", "contrato", "itens", "documento"), "id_resposta")
-    return (
-        union_all([stored.withColumn("stored", F.lit(True)), versions])
-        .groupBy(*_CONTRACT_KEY)
-        .agg(newest.alias("newest"), count.alias("versoes"), F.max("lote").alias("lote"))
-        .select("*", "newest.*")
-    )
+    return StreamJob(warehouse, CONTRACT_STATE, details, apply_batch)

@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.operators.loads import upsert
-from tallyhouse.session import cached
+from tallyhouse.operators.changelog import ChangeLog
 from tallyhouse.sources.raw import SCHEMAS
-from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def read_arrivals(spark: SparkSession, inbox: str, name: str) -> DataFrame:
@@ -27,19 +26,16 @@ class StreamJob:
     """
 
     warehouse: Warehouse
-    target: TableSpec
+    target: ChangeLog
     changes: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
 
     @classmethod
-    def upserting(
-        cls, warehouse: Warehouse, target: TableSpec, totals: DataFrame, keys: list[str], count: str
-    ) -> "StreamJob":
-        """A job that upserts running totals. Their ``count`` only grows, so it is their version."""
+    def upserting(cls, warehouse: Warehouse, target: ChangeLog, totals: DataFrame) -> "StreamJob":
+        """A job that stores those of the running totals that each batch has changed."""
 
-        def apply_batch(changed: DataFrame, _: int) -> None:
-            with cached(changed):
-                upsert(warehouse.table(target), changed, keys, count)
+        def apply_batch(changed: DataFrame, number: int) -> None:
+            target.add(warehouse, number, changed)
 
         return cls(warehouse, target, totals, apply_batch)
 
@@ -53,7 +49,7 @@ class StreamJob:
 
     def stored(self) -> DataFrame:
         """The target as it is now."""
-        return self.warehouse.table(self.target).read()
+        return self.target.read(self.warehouse)
 
     def _writer(self) -> DataStreamWriter:
         progress = f"{self.warehouse.root}/state/streams/{self.target.name}"

@@ -1,26 +1,32 @@
 """Keeping ledger tables current as report answers and lines arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ledger.entries import expense_group_entries
 from tallyhouse.ledger.reports import REQUEST_KEY, is_usable, parse_reports
-from tallyhouse.operators.loads import by_month, upsert
+from tallyhouse.operators.aggregates import latest_per_key
+from tallyhouse.operators.changelog import ChangeLog
 from tallyhouse.session import cached, run_together
-from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.jobs import StreamJob
 
-CURRENT_DAYS = TableSpec(
+_TOTALS_KEY = ["id_condominio", "mes", "grupo"]
+
+CURRENT_DAYS = ChangeLog(
     "warehouse/ledger_current_days",
     """id_condominio bigint, dia date, id_resposta bigint,
     linhas array<struct<conta string, descricao string, valor string>>""",
-    slice_by=by_month("dia"),
+    partial(latest_per_key, keys=REQUEST_KEY, version="id_resposta"),
 )
-MONTHLY_TOTALS = TableSpec(
+# The number of lines only grows, so it serves as the version of a total.
+MONTHLY_TOTALS = ChangeLog(
     "warehouse/ledger_monthly_totals",
     """id_condominio bigint, mes date, grupo int, linhas bigint, total decimal(38,10),
     ultimo_dia date""",
-    slice_by="mes",
+    partial(latest_per_key, keys=_TOTALS_KEY, version="linhas"),
 )
 
 
@@ -38,7 +44,7 @@ def refresh_days(warehouse: Warehouse, answers: DataFrame) -> StreamJob:
             failures = reports.where(~is_usable()).drop("itens")
             run_together(
                 warehouse.spark,
-                lambda: upsert(warehouse.table(CURRENT_DAYS), days, REQUEST_KEY, "id_resposta"),
+                lambda: CURRENT_DAYS.add(warehouse, number, days),
                 lambda: warehouse.rejects("report_answers").replace_slice(str(number), failures),
             )
 
@@ -52,14 +58,13 @@ def current_lines(days: DataFrame) -> DataFrame:
 
 def keep_monthly_totals(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     """Keep the line count, total and last day of each property, month and expense group."""
-    keys = ["id_condominio", "mes", "grupo"]
     totals = (
         expense_group_entries(lines)
-        .groupBy(*keys)
+        .groupBy(*_TOTALS_KEY)
         .agg(
             F.count("*").alias("linhas"),
             F.sum("valor").alias("total"),
             F.max("dia").alias("ultimo_dia"),
         )
     )
-    return StreamJob.upserting(warehouse, MONTHLY_TOTALS, totals, keys, "linhas")
+    return StreamJob.upserting(warehouse, MONTHLY_TOTALS, totals)

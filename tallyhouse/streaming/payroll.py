@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import union_all
+from tallyhouse.operators.changelog import ChangeLog
 from tallyhouse.operators.dimensions import LOAD_DATE, load_dates
 from tallyhouse.operators.joins import without_keys
 from tallyhouse.operators.loads import compact
@@ -16,19 +17,21 @@ from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.warehouse import TableSpec, Warehouse
 from tallyhouse.streaming.jobs import StreamJob
 
-EXTRACT_LOG = TableSpec(
+# An extract is logged once, in a slice named after its date, so there is nothing to fold.
+EXTRACT_LOG = ChangeLog(
     "warehouse/payslip_extract_log",
     "data_execucao date, codigoempresa bigint, recebidas bigint, inseridas bigint",
+    lambda logged: logged,
 )
 BILLABLE_EMPLOYEES = TableSpec(
     "state/billable_employees",
-    "codigoempresa bigint, codigofunccontr bigint, mes date",
+    "codigoempresa bigint, codigofunccontr bigint, mes date, lote bigint",
     slice_by="mes",
 )
-BILLABLE_HEADCOUNT = TableSpec(
+BILLABLE_HEADCOUNT = ChangeLog(
     "warehouse/billable_headcount",
     "codigoempresa bigint, mes date, empregados bigint",
-    slice_by="mes",
+    lambda rows: rows.groupBy("codigoempresa", "mes").agg(F.sum("empregados").alias("empregados")),
 )
 
 
@@ -38,7 +41,7 @@ def accumulate_payslips(warehouse: Warehouse, extracts: DataFrame) -> StreamJob:
     Extracts must arrive whole and in date order. The dimension itself is the record of known keys,
     so the stream has no state. An extract that comes again is recognised by its date and skipped.
     """
-    dimension, log = PAYSLIP.table(warehouse), warehouse.table(EXTRACT_LOG)
+    dimension, log = PAYSLIP.table(warehouse), EXTRACT_LOG.table(warehouse)
 
     def load(batch: DataFrame, load_date: date) -> None:
         name = load_date.isoformat()
@@ -62,19 +65,22 @@ def keep_billable_headcount(
     """Keep the exact number of employees that each company would be billed for per month.
 
     The employees seen so far are a table and not stream state, because a stateful stream neither
-    combines repeats before its shuffle nor splits a hot key in a join. Only the months that a batch
-    touches are read and counted again. ``periods`` is a fixed table, resolved to months once.
+    combines repeats before its shuffle nor splits a hot key in a join. Each notes the batch
+    (``lote``) that brought it, and a batch writes and counts only those. ``periods`` is a fixed
+    table, resolved to months once.
     """
     months = materialize(period_months(periods))
-    seen, headcount = warehouse.table(BILLABLE_EMPLOYEES), warehouse.table(BILLABLE_HEADCOUNT)
+    seen = warehouse.table(BILLABLE_EMPLOYEES)
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame, number: int) -> None:
         with cached(employee_months(batch, months).distinct()) as arrived:
             touched = seen.slices_of(arrived)
-            seen.append(without_keys(arrived, seen.read(touched), arrived.columns))
+            known = seen.read(touched).join(arrived, arrived.columns, "left_semi")
+            new = without_keys(arrived, known, arrived.columns)
+            seen.append(new.withColumn("lote", F.lit(number)).hint("rebalance", "mes"))
         compact(seen, touched)
-        per_company = seen.read(touched).groupBy("codigoempresa", "mes")
-        headcount.replace_slices(touched, per_company.agg(F.count("*").alias("empregados")))
+        gains = seen.read(touched).where(F.col("lote") == number).withColumn("empregados", F.lit(1))
+        BILLABLE_HEADCOUNT.add(warehouse, number, BILLABLE_HEADCOUNT.fold(gains))
 
     return StreamJob(warehouse, BILLABLE_HEADCOUNT, payslips.select(*PAYSLIP_KEY), apply_batch)
 

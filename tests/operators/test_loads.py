@@ -96,16 +96,6 @@ def test_a_failed_delete_leaves_all_rows(keyed):
     assert keyed.read().count() == 3
 
 
-def test_an_upsert_goes_by_version_and_rewrites_only_its_slices(spark, keyed):
-    untouched = keyed.folders(["2"])
-    changes = frame(spark, KEYED.columns, [(1, 10, 1), (3, None, 3), (4, 10, 1), (None, 10, 1)])
-    for _ in range(2):
-        loads.upsert(keyed, changes, ["company", "period"], "version")
-    expected = [(1, 10, 2), (2, 10, 2), (3, None, 3), (4, 10, 1), (None, 10, 1)]
-    assert bag(keyed.read()) == bag(expected)
-    assert keyed.folders(["2"]) == untouched
-
-
 def test_compacting_rewrites_only_fragmented_slices_and_keeps_every_row(keyed):
     for _ in range(2):
         keyed.append(keyed.read(["1"]))

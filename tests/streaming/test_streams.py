@@ -1,7 +1,9 @@
 import json
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -130,5 +132,44 @@ def test_a_contract_keeps_its_newest_document_and_counts_every_version(spark, wa
         [detail(1, older), detail(2, older), detail(9, '{"contratoCadastro": []}')],
     )
     state = replay_with_crashes(api_logs.keep_contract_state(warehouse, feed.stream), feed)
-    assert bag(state.drop("lote")) == bag([("a", "7", 5, None, None, 3, newest)])
+    assert bag(state) == bag([("a", "7", 5, None, None, 3, newest)])
     assert bag(warehouse.rejects("contract_answers").read().select("id_resposta")) == bag([(9,)])
+
+
+def count_heads(warehouse, arrivals):
+    period = {"codigopercalculo": 1, "datainicialfolha": DAY, "data_execucao": JANUARY}
+    periods = [period | {"codigoempresa": n} for n in range(1000)]
+    return payroll.keep_billable_headcount(
+        warehouse, arrivals, raw(warehouse.spark, "periodocalculo", periods)
+    )
+
+
+@pytest.mark.parametrize(
+    "open_job, source",
+    [
+        (ledger.refresh_days, "relatorio_respostas"),
+        (ledger.keep_monthly_totals, "st_relatorio_receita_despesa"),
+        (api_logs.keep_contract_state, "contratos_respostas"),
+        (count_heads, "funcpercalculo"),
+    ],
+)
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, warehouse, open_job, source):
+    def arrival(key, version):
+        """A row for any of the sources; each takes the columns that it has."""
+        body = "[]" if source == "relatorio_respostas" else '{"contratoCadastro": {}}'
+        return (
+            {"id_resposta": version, "status": 200, "corpo": body, "dia": DAY}
+            | {"id_condominio": key, "data": str(DAY), "conta": "2.1", "valor": "1"}
+            | {"empresa": "a", "chamada": "ConsultarContrato", "chave": str(key)}
+            | dict(zip(PAYSLIP_KEY, (key, 1, version)))
+        )
+
+    deliveries = [arrival(key, 1) for key in range(1000)], [arrival(key, 2) for key in range(10)]
+    feed = feed_of(spark, source, *deliveries)
+    job, written = open_job(warehouse, feed.stream), []
+    while feed.deliver():
+        job.catch_up()
+        files = Path(warehouse.root).rglob("*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert written[1] - written[0] == written[0] / 100
+    assert job.stored().count() == 1000
