@@ -15,14 +15,14 @@ from tallyhouse.operators.tuning import compute_once
 from tallyhouse.sources.api import succeeded
 
 
-def service_id() -> Column:
+def service_id(answers: DataFrame) -> Column:
     """The id of the first catalogue entry in an answer; null if there is no such integer."""
-    return json_number(_document(), "$.cadastros[0].intListar.nCodServ", "long")
+    return json_number(_document(answers), "$.cadastros[0].intListar.nCodServ", "long")
 
 
 def with_contract(answers: DataFrame) -> DataFrame:
     """Add the ``contract`` of each detail answer as a variant; null without a readable one."""
-    return compute_once(answers, contract=json_value(_document(), "$.contratoCadastro"))
+    return compute_once(answers, contract=json_value(_document(answers), "$.contratoCadastro"))
 
 
 def with_listed_contracts(answers: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def with_listed_contracts(answers: DataFrame) -> DataFrame:
 
     An answer without entries keeps one row with nulls. ``readable`` tells whether it held a list.
     """
-    lists = compute_once(answers, entries=json_array(_document(), "$.contratoCadastro"))
+    lists = compute_once(answers, entries=json_array(_document(answers), "$.contratoCadastro"))
     entries = lists.withColumn("readable", F.col("entries").isNotNull()).select(
         *answers.columns, "readable", F.posexplode_outer("entries").alias("posicao", "entry")
     )
@@ -66,5 +66,5 @@ def failure_text() -> Column:
     return F.when(F.col("status").isNull(), "No answer").when(~succeeded(), said)
 
 
-def _document() -> Column:
-    return F.when(succeeded(), parse_document(F.col("corpo")))
+def _document(answers: DataFrame) -> Column:
+    return F.when(succeeded(), parse_document(answers.sparkSession, F.col("corpo")))

@@ -1,6 +1,6 @@
 """Reading and editing JSON as variants, which keep the fields and nulls that no schema names."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -8,18 +8,45 @@ _END_MARK = "end of document"
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _SCALAR_END = r"[^\[\]{},:][,\]}]"
 
+# What Spark's parser takes: levels of nesting, less one for the frame; digits in a number; bytes.
+_MAX_DEPTH = 999
+_MAX_DIGITS = 1000
+_SAFE_BYTES = 16 << 20
 
-def parse_document(text: Column) -> Column:
+
+def parse_document(spark: SparkSession, text: Column) -> Column:
     """The text as a variant; null unless it is exactly one well-formed JSON value.
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
     parsed as the first element of an array whose second element must still be in its place.
+
+    Of a repeated key the last value counts. That takes a setting, which this makes in the session.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     whole = F.filter(F.array(framed), lambda frame: json_text(frame, "$[1]") == _END_MARK)
     return json_value(F.get(whole, 0), "$[0]")
 
 
+def exceeds_parser_limits(text: Column) -> Column:
+    """Whether text that didn't parse may be sound JSON that is too deep or too large for Spark."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, state[1]))
+
+    skeleton = F.regexp_replace(text, _STRING_TOKEN, "s")
+    brackets = F.regexp_extract_all(skeleton, F.lit(r"[\[\]{}]"), 0)
+    long_number = f"(?<![0-9.])[0-9.]{{{_MAX_DIGITS + 1}}}"
+    oversized = (F.octet_length(text) > _SAFE_BYTES) | skeleton.rlike(long_number)
+    return F.aggregate(
+        brackets,
+        F.lit([0, 0]),
+        step,
+        lambda state: (state[0] == 0) & ((state[1] > _MAX_DEPTH) | oversized),
+    )
+
+
 def json_value(document: Column, path: str) -> Column:
     """The variant at a path. A missing field is SQL null; a JSON null is a value."""
     return F.try_variant_get(document, path, "variant")

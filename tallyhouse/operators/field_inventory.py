@@ -1,9 +1,10 @@
 """Discovering which fields and value types occur in a column of JSON documents."""
 
 import json
+import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,6 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TYPE_NAMES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
 _COLUMNS = "caminho string, tipo string, valores bigint, respostas bigint"
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"|[\[\]{}])')
 
 
 def field_inventory(rows: DataFrame, column: str) -> DataFrame:
@@ -36,8 +38,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         values, documents = Counter(), Counter()
         for text in batch.column(0).to_pylist():
             try:
-                document = decode(text)
-            except (ValueError, RecursionError):
+                document = _decode_any_depth(decode, text)
+            except ValueError:
                 continue
             if isinstance(document, dict):
                 found = _scalars(document)
@@ -54,6 +56,30 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
+def _decode_any_depth(decode: Callable[[str], object], text: str) -> object:
+    """Decode JSON; what is too deep for the decoder's recursion, one level at a time.
+
+    Each closed array or object is decoded alone, and stands in its parent as ``[its number]``.
+    """
+    try:
+        return decode(text)
+    except RecursionError:
+        levels, closed = [[]], []
+    for piece in _STRING_OR_BRACKET.split(text):
+        if piece in ("[", "{"):
+            levels.append([])
+        levels[-1].append(piece)
+        if piece in ("]", "}") and len(levels) > 1:
+            flat = decode("".join(levels.pop()))
+            for key in flat if isinstance(flat, dict) else range(len(flat)):
+                if isinstance(flat[key], list):
+                    flat[key] = closed[int(flat[key][0])]
+            levels[-1].append(f"[{len(closed)}]")
+            closed.append(flat)
+    decode("".join(piece for level in levels[:2] for piece in level))
+    return closed[-1]
+
+
 def _scalars(document: dict) -> list[tuple[str, str]]:
     found, pending = [], list(document.items())
     while pending:

@@ -6,8 +6,8 @@ from tallyhouse.functions import documents
 from tests.support import evaluate
 
 
-def parsed():
-    return documents.parse_document(F.col("text"))
+def parsed(spark):
+    return documents.parse_document(spark, F.col("text"))
 
 
 def test_only_one_whole_json_value_parses(spark):
@@ -15,19 +15,20 @@ def test_only_one_whole_json_value_parses(spark):
     # Deliberately broken bodies, made up for the test.
     bad = [None, "", '{"a": 1', "<html>", '{"a": 1} x', "[] ]", "[], []", "{'a': 1}", "[1,]", "NaN"]
     expected = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
-    assert evaluate(spark, parsed().isNotNull(), expected) == expected
+    assert evaluate(spark, parsed(spark).isNotNull(), expected) == expected
 
 
 def test_only_json_numbers_are_numbers(spark):
     others = ['{"n": "7"}', '{"n": 1.5}', '{"n": true}', '{"n": null}', '{"n": [7]}', '{"N": 7}']
     expected = {'{"n": 7100000900}': 7100000900} | dict.fromkeys(others)
-    assert evaluate(spark, documents.json_number(parsed(), "$.n", "long"), expected) == expected
+    number = documents.json_number(parsed(spark), "$.n", "long")
+    assert evaluate(spark, number, expected) == expected
 
 
 def test_an_edit_changes_nothing_but_its_field(spark):
     rest = {"null": None, "empty": [], "nested": {"drop": 1}, "big": 2**70, "text": 'a"\né'}
     texts = [json.dumps(rest | {"drop": 0, "set": 1}), json.dumps(rest), "[1]", "null"]
-    edited = documents.with_field(documents.without_field(parsed(), "drop"), "set", F.lit(5))
+    edited = documents.with_field(documents.without_field(parsed(spark), "drop"), "set", F.lit(5))
     results = evaluate(spark, F.to_json(edited), texts)
     assert [json.loads(results[text]) for text in texts] == [*[rest | {"set": 5}] * 2, [1], None]
 

@@ -17,3 +17,13 @@ def test_scalars_are_found_at_any_depth_and_other_bodies_skipped(spark):
             (".".join("d" * 150), "number", 1, 1),
         ]
     )
+
+
+def test_a_document_too_deep_for_recursion_is_counted_unless_it_is_broken(spark):
+    deep = '{"s": "]\\"{", "d":' + "[" * 50_000 + '{"k": [1], "k": null}, 2' + "]" * 50_000 + "}"
+    # The copies are deliberately broken, made up for the test.
+    bodies = [deep, deep[:-1], deep + "}", deep + "{", deep.replace(", 2", " 2")]
+    path = "d" + "[]" * 50_000
+    assert bag(field_inventory(frame(spark, "body string", zip(bodies)), "body")) == bag(
+        [("s", "string", 1, 1), (path, "number", 1, 1), (f"{path}.k", "null", 1, 1)]
+    )
