@@ -6,7 +6,7 @@ adds up a contract's units.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +54,14 @@ class Payroll:
     payslips: DataFrame
     payments: DataFrame
 
+    def of_companies(self, companies: DataFrame) -> "Payroll":
+        """Only these companies' periods and payments; payslips count only through a period."""
+        periods, payments = (
+            rows.join(companies.select("codigoempresa"), "codigoempresa", "left_semi")
+            for rows in (self.periods, self.payments)
+        )
+        return replace(self, periods=periods, payments=payments)
+
 
 def billable_work(
     payroll: Payroll, months: Sequence[date], payment_separator: str = ""
@@ -73,9 +81,8 @@ def billable_work(
             F.lit(payments).alias("pagamentos"),
         )
 
-    billed = F.col("mes").isin(*months)
-    employees = employee_months(payroll.payslips, period_months(payroll.periods).where(billed))
-    payments = payroll.payments.withColumnRenamed("compet", "mes").where(billed)
+    employees = employee_months(payroll.payslips, period_months(payroll.periods, months))
+    payments = payroll.payments.withColumnRenamed("compet", "mes").where(F.col("mes").isin(*months))
     return union_all(
         [
             work(employees, F.col("codigofunccontr"), employees=1, payments=0),
@@ -106,15 +113,16 @@ def billing_units(
     one unit is billed once, as it always has been.
     """
     counts = ["empregados", "pagamentos"]
+    owners = billable_segments(tenants)
+    billed_payroll = payroll.of_companies(open_memberships(payroll.memberships, owners))
     units = pooled_totals(
         billed_memberships(payroll, tenants).rows.withColumn("mes", each_of(months)),
-        billable_work(payroll, months, payment_separator),
+        billable_work(billed_payroll, months, payment_separator),
         group=[*CONTRACT_KEY, "codigosegmento", "mes"],
         member=["codigoempresa", "mes"],
         measures=counts,
     )
 
-    owners = billable_segments(tenants)
     tenant = _by_segment({segment: F.lit(owner.name) for segment, owner in owners.items()})
     minimums = {segment: owner.segments[segment] for segment, owner in owners.items()}
     billed = _by_segment(

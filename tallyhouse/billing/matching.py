@@ -13,6 +13,7 @@ from tallyhouse.billing.tenants import Tenant
 from tallyhouse.functions.documents import json_value
 from tallyhouse.functions.text import literal_map
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import cached
 from tallyhouse.sources.api import succeeded
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -37,31 +38,32 @@ def look_up_services(run: Warehouse, api: BillingApi, tenants: Sequence[Tenant])
     codes = literal_map({tenant.name: tenant.service_code for tenant in tenants})
     wanted = run.spark.range(1).select(F.explode(codes).alias("empresa", "codigo"))
     stored = run.staging("service_answers").replace(api.list_services(wanted))
-    return stored.select("empresa", answers.service_id().alias("id_servico"))
+    return stored.select("empresa", answers.service_id(stored).alias("id_servico"))
 
 
 def look_up_contracts(run: Warehouse, api: BillingApi, facts: DataFrame) -> ContractLookups:
     """List the contracts of the facts' tax ids and fetch each; no request is made twice."""
     lists = run.staging("contract_list_answers").replace(api.list_contracts(facts))
     listed = answers.with_listed_contracts(lists.withColumn("list_failure", answers.failure_text()))
-    details = run.staging("contract_detail_answers").replace(api.get_contracts(listed))
+    entry = ["cnpj", "list_failure", "readable", "posicao", "listed_number"]
+    slim = listed.select(*CONTRACT_ID, *entry)
+    with cached(slim):
+        details = run.staging("contract_detail_answers").replace(api.get_contracts(slim))
+        candidates = slim.join(_fetched(details), CONTRACT_ID, "left").fillna({"fetched": False})
+        return ContractLookups(details, run.staging("contract_candidates").replace(candidates))
 
+
+def _fetched(details: DataFrame) -> DataFrame:
     contract = F.col("contract")
     has_items = answers.contract_items(contract).isNotNull()
     complete = has_items & json_value(contract, "$.infAdic").isNotNull()
-    fetched = answers.with_contract(details).select(
+    return answers.with_contract(details).select(
         *CONTRACT_ID,
         succeeded().alias("fetched"),
         answers.failure_text().alias("detail_failure"),
         answers.contract_number(contract).alias("contrato"),
         complete.alias("complete"),
     )
-    candidates = (
-        listed.select(*CONTRACT_ID, "cnpj", "list_failure", "readable", "posicao", "listed_number")
-        .join(fetched, CONTRACT_ID, "left")
-        .fillna({"fetched": False})
-    )
-    return ContractLookups(details, run.staging("contract_candidates").replace(candidates))
 
 
 def failed_details(candidates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.billing.answers import failure_text
 from tallyhouse.billing.api import BillingApi
 from tallyhouse.billing.matching import CONTRACT_ID
-from tallyhouse.operators.batches import in_batches
+from tallyhouse.operators.batches import in_stored_batches
 from tallyhouse.sources.api import succeeded
 from tallyhouse.sources.warehouse import TableSpec, Warehouse
 
@@ -36,6 +36,6 @@ def send_outbox(
         receipts.read(), CONTRACT_ID, "left_anti"
     )
     verdict = {"status_http": F.col("status"), "aceito": succeeded(), "erro": failure_text()}
-    for batch in in_batches(unsent, CONTRACT_ID, batches)[:stop_after]:
+    for batch in in_stored_batches(unsent, CONTRACT_ID, batches)[:stop_after]:
         receipts.append(api.upsert_contracts(batch).withColumns(verdict))
     return receipts.read()

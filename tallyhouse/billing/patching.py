@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.billing.answers import bills_service, contract_items, item_field, with_contract
 from tallyhouse.billing.matching import CONTRACT_ID, claims, with_service
 from tallyhouse.functions.documents import count_scalars, json_value, with_field, without_field
-from tallyhouse.operators.tuning import compute_once, spread
+from tallyhouse.operators.tuning import compute_once, shuffle_partitions
 
 _QUANTITY = "decimal(14,2)"
 
@@ -21,7 +21,9 @@ def contracts_to_update(matches: DataFrame, details: DataFrame, services: DataFr
     Where facts compete for a contract, nothing is sent: a person must say which quantity is right.
     """
     uncontested = claims(matches).where(~F.col("contested"))
-    bodies = spread(details.join(uncontested, CONTRACT_ID))
+    # One shuffle serves the join and spreads the parsing that follows it.
+    dealt = details.repartition(shuffle_partitions(details), *CONTRACT_ID)
+    bodies = dealt.join(uncontested, CONTRACT_ID)
     contracts = with_service(with_contract(bodies), services)
     changed = F.array_size(F.filter("items", bills_service)).cast("long")
     itemised = compute_once(contracts, items=contract_items(F.col("contract")))

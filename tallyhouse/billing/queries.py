@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.billing import answers, api, audits, facts, matching, outcomes, patching
+from tallyhouse.billing.exports import read_reports
 from tallyhouse.billing.identity import identity_groups
 from tallyhouse.billing.memberships import open_memberships, validity_by_month
 from tallyhouse.billing.outbox import OUTBOX, send_outbox
@@ -97,7 +98,7 @@ def audit_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Warehouse.scratch(spark)
     billed = _load_month(run, data_dir, *TENANTS)
     update_contracts(run, billed, _recorded_api(spark, data_dir), TENANTS, batches=1)
-    return outcomes.summarise(outcomes.read_reports(run))
+    return outcomes.summarise(read_reports(run))
 
 
 def billing_send_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def fact_billing_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue id that each tenant's service codes last resolved to."""
     latest = api.latest_answers(_answer_log(spark, data_dir), api.LIST_SERVICES)
-    service_id = answers.service_id().alias("id_servico")
+    service_id = answers.service_id(latest).alias("id_servico")
     return latest.select("empresa", F.col("chave").alias("codigo"), service_id)
 
 

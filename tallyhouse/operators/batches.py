@@ -2,13 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.folders import Folder
+
 
 def in_batches(rows: DataFrame, keys: Sequence[str], count: int) -> list[DataFrame]:
     """Split rows by the hash of their keys. Every row is in exactly one of the batches."""
+    batch_number = _batch_number(keys, count)
+    return [rows.where(batch_number == number) for number in range(count)] if count > 1 else [rows]
+
+
+def in_stored_batches(rows: DataFrame, keys: Sequence[str], count: int) -> list[DataFrame]:
+    """``in_batches`` for costly rows: they are computed once, and each batch reads only its own."""
+    if count == 1:
+        return [rows]
+    numbered = rows.withColumn("batch_number", _batch_number(keys, count))
+    path = f"{Folder.scratch(rows.sparkSession, 'batches').path}/rows"
+    numbered.hint("rebalance", "batch_number").write.partitionBy("batch_number").parquet(path)
+    stored = rows.sparkSession.read.schema(numbered.schema).parquet(path)
+    return [stored.where(F.col("batch_number") == n).drop("batch_number") for n in range(count)]
+
+
+def _batch_number(keys: Sequence[str], count: int) -> Column:
     if count < 1:
         raise ValueError("There must be at least one batch")
-    batch_number = F.pmod(F.xxhash64(*keys), F.lit(count))
-    return [rows.where(batch_number == number) for number in range(count)] if count > 1 else [rows]
+    return F.pmod(F.xxhash64(*keys), F.lit(count))

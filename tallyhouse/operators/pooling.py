@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import materialize
@@ -26,7 +25,8 @@ def pooled_totals(
 
     Joining members to items would copy a large member's items into every group that it belongs
     to. Instead each group starts from the ready totals of its largest member, and only the items
-    of its other members are looked at, to add those that the largest one lacks.
+    of its other members are looked at, to add those that the largest one lacks. That is done once
+    for each *team*, the set of members that hold items, however many groups have that team.
     """
     pools, items = run_together(
         members.sparkSession,
@@ -34,44 +34,55 @@ def pooled_totals(
         lambda: materialize(items.dropna().distinct()),
     )
     leaders = materialize(_largest_members(pools, items, member, measures))
-    from_leaders = leaders.select("pool", *(f"leader.{name}" for name in measures))
-    from_others = _items_the_leader_lacks(pools, leaders, items, member).select("pool", *measures)
-    totals = [sum_or_zero(F.col(name)).alias(name) for name in measures]
-    return from_leaders.union(from_others).groupBy("pool").agg(*totals).select("pool.*", *measures)
+    extras = (
+        _items_the_leader_lacks(pools, leaders, items, member)
+        .groupBy("team")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
+    totals = [
+        (F.zeroifnull(f"leader.{name}") + F.zeroifnull(name)).alias(name) for name in measures
+    ]
+    return lookup(leaders, extras, ["team"]).select("pool.*", *totals)
 
 
 def _largest_members(
     pools: DataFrame, items: DataFrame, member: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Each pool's ``leader`` with its totals, and how many members are ``holders`` of items."""
+    """Each pool's ``leader`` with its totals, its number of ``holders``, and their ``team``.
+
+    A team is named by a 128-bit hash of its members that does not depend on their order.
+    """
     member_totals = items.groupBy(*member).agg(
         F.count("*").alias("size"), *(F.sum(name).alias(name) for name in measures)
     )
     largest = F.max(F.struct("size", *member, *measures))
+    hashes = (F.when(F.col("size") > 0, F.xxhash64(F.lit(half), *member)) for half in "ab")
+    team = F.concat_ws(":", *map(F.bit_xor, hashes))
     return (
         lookup(pools, member_totals, member)
         .groupBy("pool")
-        .agg(largest.alias("leader"), F.count("size").alias("holders"))
+        .agg(largest.alias("leader"), F.count("size").alias("holders"), team.alias("team"))
     )
 
 
 def _items_the_leader_lacks(
     pools: DataFrame, leaders: DataFrame, items: DataFrame, member: Sequence[str]
 ) -> DataFrame:
-    """The distinct items that only the other members of a pool hold.
-
-    Such members are usually few. Storing them shows Spark how few, so that it can find their items
-    without shuffling all the others.
-    """
+    """The distinct items that only the other members of a team hold."""
     item = [name for name in items.columns if name not in member]
     leader = [f"leader.{name}" for name in member]
-    shared = pools.join(leaders.where(F.col("holders") > 1), "pool")
-    followers = materialize(shared.where(F.struct(*member) != F.struct(*leader)))
-    items_of_leaders = lookup(items, followers.select(*leader).distinct(), member, "left_semi")
+    shared = leaders.where(F.col("holders") > 1)
+    followers = (
+        pools.join(shared, "pool")
+        .where(F.struct(*member) != F.struct(*leader))
+        .select("team", "leader", *member)
+        .distinct()
+    )
+    items_of_leaders = items.join(shared.select(*leader), list(member), "left_semi")
     return (
         items.join(followers, list(member))
-        .select("pool", *leader, *item)
+        .select("team", *leader, *item)
         .join(items_of_leaders, [*member, *item], "left_anti")
-        .select("pool", *item)
+        .select("team", *item)
         .distinct()
     )

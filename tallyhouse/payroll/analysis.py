@@ -22,7 +22,7 @@ def employees_paid(payslips: DataFrame) -> DataFrame:
 def headcount_movement(periods: DataFrame, payslips: DataFrame, span: DateSpan) -> DataFrame:
     """Each company's paid employees per month, with those who joined and left since the last."""
     with_month_before = DateSpan(add_months(span.first, -1), span.last)
-    months = period_months(periods).where(with_month_before.covers(F.col("mes")))
+    months = period_months(periods, with_month_before.months())
     paid_now = F.array_contains("paid", F.col("mes"))
     paid_before = F.array_contains("following", F.col("mes"))
     return (

@@ -1,8 +1,9 @@
 """Pay periods: the month that each belongs to, and the period that it amends."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import LOAD_DATE
@@ -11,21 +12,31 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.payroll.dimensions import PAYSLIP_KEY, PERIOD_KEY
 
 
-def period_months(periods: DataFrame) -> DataFrame:
+def period_months(periods: DataFrame, months: Sequence[date] | None = None) -> DataFrame:
     """The ``mes`` of each period that starts on the first of a month, as it was first extracted.
 
     ``periods`` may be the stored dimension or stacked extracts. If the first extract holds a
-    period with several starts, the period has a row for each.
+    period with several starts, the period has a row for each. Naming the wanted ``months`` lets
+    the one aggregation work on fixed columns, which is faster than on sets.
     """
-    start = F.col("datainicialfolha")
-    starts = (
+    start, load_date = F.col("datainicialfolha"), F.col(LOAD_DATE)
+
+    def sighting(month: Column, seen: Column) -> Column:
+        return F.struct(month.alias("mes"), seen.alias("seen"))
+
+    if months is None:
+        sightings = F.collect_set(F.when(F.dayofmonth(start) == 1, sighting(start, load_date)))
+    else:
+        firsts = (sighting(F.lit(each), F.min(F.when(start == each, load_date))) for each in months)
+        sightings = F.array(*firsts)
+    return (
         periods.dropna(subset=list(PERIOD_KEY))
-        .groupBy(*PERIOD_KEY, F.when(F.dayofmonth(start) == 1, start).alias("mes"))
-        .agg(F.min(LOAD_DATE).alias("seen"))
-        .withColumn("first_seen", F.min("seen").over(Window.partitionBy(*PERIOD_KEY)))
+        .groupBy(*PERIOD_KEY)
+        .agg(F.min(load_date).alias("first_seen"), sightings.alias("sightings"))
+        .select(*PERIOD_KEY, "first_seen", F.inline("sightings"))
+        .where(F.col("seen") == F.col("first_seen"))
+        .select(*PERIOD_KEY, "mes")
     )
-    original = (F.col("seen") == F.col("first_seen")) & F.col("mes").isNotNull()
-    return starts.where(original).select(*PERIOD_KEY, "mes")
 
 
 def employee_months(payslips: DataFrame, months: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 
 from tallyhouse.billing import api as calls
-from tallyhouse.billing import outcomes
+from tallyhouse.billing import exports, outcomes
 from tallyhouse.billing.outbox import OUTBOX, send_outbox
 from tallyhouse.billing.tenants import TENANTS
 from tallyhouse.plans.billing_month import update_contracts
@@ -191,18 +191,37 @@ def test_any_text_survives_the_report_files(spark, warehouse):
     rows = [("a", text, text, None, "failed", "parse", text) for text in [*texts, "", "cnpj_cpf"]]
     rows += [(tenant, None, None, 5, "updated", None, None) for tenant in "ab"]
     audit = frame(spark, AUDIT, rows)
-    outcomes.export_reports(warehouse, audit)
-    assert bag(outcomes.read_reports(warehouse).select(audit.columns)) == bag(rows)
+    exports.export_reports(warehouse, audit)
+    assert bag(exports.read_reports(warehouse).select(audit.columns)) == bag(rows)
 
 
 def test_a_new_export_leaves_no_failure_report_for_a_tenant_without_failures(spark, warehouse):
     updated = [(tenant, "1", "2", 5, "updated", None, None) for tenant in "ab"]
     failed = [(tenant, "1", "2", 5, "failed", "parse", "why") for tenant in "ab"]
     for rows in (updated + failed, updated + failed[:1]):
-        outcomes.export_reports(warehouse, frame(spark, AUDIT, rows))
+        exports.export_reports(warehouse, frame(spark, AUDIT, rows))
 
-    (folder,) = outcomes.report_files(warehouse, outcomes.FAILED).folders()
-    (file,) = Path(folder).glob("*.csv")
+    folder = Path(warehouse.root, exports.EXPORTS)
+    reports = sorted(str(file.parent.relative_to(folder)) for file in folder.rglob("*.csv"))
+    assert reports == ["a/failed", "a/updated", "b/updated"]
+    (file,) = folder.glob("a/failed/*.csv")
     assert file.read_text() == "cnpj_cpf,contrato,detalhe,etapa\n1,2,why,parse\n"
-    summary = outcomes.summarise(outcomes.read_reports(warehouse))
+    summary = outcomes.summarise(exports.read_reports(warehouse))
     assert bag(summary) == bag([("a", 1, 5, 1, True), ("b", 1, 5, 0, False)])
+
+    exports.export_reports(warehouse, frame(spark, AUDIT, []))
+    assert not list(folder.rglob("*.csv")) and exports.read_reports(warehouse).isEmpty()
+
+
+def test_batches_are_sent_without_reading_the_outbox_again(spark, warehouse, monkeypatch):
+    upsert, files_read = calls.BillingApi.upsert_contracts, set()
+
+    def watched_upsert(api, batch):
+        files_read.update(batch.inputFiles())
+        return upsert(api, batch)
+
+    monkeypatch.setattr(calls.BillingApi, "upsert_contracts", watched_upsert)
+    rows = [{"empresa": "tenant_a", "id_contrato": n, "documento": "{}"} for n in range(20)]
+    outbox = warehouse.table(OUTBOX).replace(frame(spark, OUTBOX.columns, rows))
+    assert send_outbox(warehouse, watched_api(spark), batches=4).count() == 20
+    assert len(files_read) == 4 and files_read.isdisjoint(outbox.inputFiles())

@@ -36,3 +36,13 @@ def test_a_large_member_of_many_groups_is_not_copied_into_them(spark):
     items = of_large.union(of_small).withColumn("items", F.lit(1))
     totals = pooled_totals(members, items, ["id"], ["member"], ["items"])
     assert bag(totals.groupBy("items").count()) == bag([(size + 1, size)])
+
+
+def test_two_large_members_that_share_many_groups_are_pooled_once(spark):
+    """Pairing these groups with the smaller member's items would make five billion rows."""
+    members = spark.range(50_000).select("id", F.explode(F.lit([0, 1])).alias("member"))
+    first = spark.range(120_000).select(F.lit(0).alias("member"), F.col("id").alias("item"))
+    second = spark.range(70_000, 170_000).select(F.lit(1), "id")
+    items = first.union(second).withColumn("items", F.lit(1))
+    totals = pooled_totals(members, items, ["id"], ["member"], ["items"])
+    assert bag(totals.groupBy("items").count()) == bag([(170_000, 50_000)])
