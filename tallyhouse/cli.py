@@ -7,8 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.billing.outcomes import FAILED, UPDATED, report_files, summarise
+from tallyhouse.billing.exports import EXPORTS
+from tallyhouse.billing.outcomes import summarise
 from tallyhouse.catalog import all_queries
+from tallyhouse.functions.dates import DateSpan
 from tallyhouse.payroll.extracts import read_sources
 from tallyhouse.plans.billing_month import run_billing_month, run_folder
 from tallyhouse.plans.ledger_week import run_ledger_week
@@ -47,8 +49,8 @@ def practice(settings: Settings, args: Namespace) -> DataFrame:
 def payroll(settings: Settings, args: Namespace) -> DataFrame:
     """Copy the payroll tables and load their dimensions."""
     sources = read_sources(settings.database("payroll"), settings.tables("payroll"))
-    keep_secrets = not args.drop_user_secrets
-    return run_payroll_warehouse(settings.warehouse(), sources, args.run_date, keep_secrets)
+    secrets = settings.optional("payroll", "keep_user_secrets")
+    return run_payroll_warehouse(settings.warehouse(), sources, args.run_date, **secrets)
 
 
 def billing(settings: Settings, args: Namespace) -> DataFrame:
@@ -62,10 +64,9 @@ def billing(settings: Settings, args: Namespace) -> DataFrame:
         args.run_date,
         processing_date=date.today(),
         **settings.optional("billing", "batches"),
+        **settings.optional("payroll", "keep_user_secrets"),
     )
-    for status in (UPDATED, FAILED):
-        for folder in report_files(run_folder(warehouse, args.run_date), status).folders():
-            log.info("Report of %s contracts: %s", status, folder)
+    log.info("The reports are in %s/%s", run_folder(warehouse, args.run_date).root, EXPORTS)
     return summarise(audit)
 
 
@@ -76,9 +77,27 @@ def replicate(settings: Settings, args: Namespace) -> DataFrame:
 
 
 def publish(settings: Settings, args: Namespace) -> None:
-    """Empty a database table and reload it from a warehouse table."""
+    """Send a warehouse table, or a window of its days, to a database table."""
     rows = settings.warehouse().table(TableSpec(f"warehouse/{args.table}")).read()
-    settings.database(args.database).reload_table(args.target, rows)
+    database = settings.database(args.database)
+    if args.window:
+        column, *days = args.window
+        window = DateSpan(*map(date.fromisoformat, days))
+        tenant = {"empresa": args.tenant} if args.tenant else {}
+        database.replace_window(args.target, rows, column, window, **tenant)
+    elif args.tenant:
+        raise ValueError("One tenant's rows can only be replaced within a --window")
+    elif args.recreate:
+        database.replace_table(args.target, rows)
+    else:
+        database.reload_table(args.target, rows)
+
+
+def superseded(settings: Settings, args: Namespace) -> None:
+    """Print the paths that tables no longer need, for a retention job to remove."""
+    for name in args.tables:
+        for path in settings.warehouse().table(TableSpec(name)).superseded_paths():
+            print(path)
 
 
 def stream(settings: Settings, args: Namespace) -> None:
@@ -107,14 +126,19 @@ def build_parser() -> ArgumentParser:
         "--tolerate-failures", action="store_true", help="load the fact although requests failed"
     )
     job(practice)
-    job(payroll, dated=True).add_argument(
-        "--drop-user-secrets", action="store_true", help="keep passwords out of the user dimension"
-    )
+    job(payroll, dated=True)
     job(billing, dated=True)
     job(replicate).add_argument("database")
     publishing = job(publish)
     for name in ("table", "database", "target"):
         publishing.add_argument(name)
+    mode = publishing.add_mutually_exclusive_group()
+    mode.add_argument("--recreate", action="store_true", help="create or redefine the target")
+    mode.add_argument(
+        "--window", nargs=3, metavar=("COLUMN", "FIRST", "LAST"), help="replace only these days"
+    )
+    publishing.add_argument("--tenant", help="within the window, replace only this tenant's rows")
+    job(superseded).add_argument("tables", nargs="+", help="such as warehouse/contract_state")
     streaming = job(stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help="keep running, at an interval such as '5 minutes'")

@@ -4,6 +4,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.dimensions import AccumulatingDimension, Dimension
@@ -60,3 +61,12 @@ def user_without_secrets() -> Dimension:
     fields = StructType.fromDDL(layouts.USER)
     kept = StructType([field for field in fields if field.name not in layouts.USER_SECRETS])
     return replace(USER, columns=kept.toDDL())
+
+
+def blank_user_secrets(users: DataFrame) -> DataFrame:
+    """The user source with null for every password and authorization, headerless or not."""
+    if "campos" not in users.columns:
+        return users.withColumns(dict.fromkeys(layouts.USER_SECRETS, F.lit(None).cast("string")))
+    places = [StructType.fromDDL(layouts.USER).names.index(name) for name in layouts.USER_SECRETS]
+    blanked = F.transform("campos", lambda value, place: F.when(~place.isin(places), value))
+    return users.withColumn("campos", blanked)

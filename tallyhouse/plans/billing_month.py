@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.billing.api import BillingApi
+from tallyhouse.billing.exports import export_reports
 from tallyhouse.billing.facts import DIMENSIONS, Payroll, load_facts
 from tallyhouse.billing.matching import look_up_contracts, look_up_services, match_contracts
 from tallyhouse.billing.outbox import OUTBOX, send_outbox
-from tallyhouse.billing.outcomes import classify_outcomes, export_reports
+from tallyhouse.billing.outcomes import classify_outcomes
 from tallyhouse.billing.patching import contracts_to_update, patch_contracts
 from tallyhouse.billing.tenants import Tenant
 from tallyhouse.functions.dates import previous_month
@@ -35,15 +36,17 @@ def run_billing_month(
     run_date: date,
     batches: int = 16,
     processing_date: date | None = None,
+    keep_user_secrets: bool = True,
 ) -> DataFrame:
     """Bill the month before the run date, from the payroll ``sources`` to the audit reports.
 
     The result is the audit: a row for every fact, updated or failed. Calling this again with the
     same run date sends only the contracts that have no receipt yet; a later date sends them all.
     ``processing_date`` stamps the extracts and the facts of a run that is made after its date.
+    For ``keep_user_secrets`` see ``load_payroll``.
     """
     month, processing_date = previous_month(run_date), processing_date or run_date
-    load_payroll(warehouse, sources, processing_date)
+    load_payroll(warehouse, sources, processing_date, keep_user_secrets)
     payroll = Payroll(*(dimension.table(warehouse).read() for dimension in DIMENSIONS))
     facts = load_facts(warehouse, payroll, tenants, [month], processing_date)
     if facts.isEmpty():

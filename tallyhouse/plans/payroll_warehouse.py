@@ -43,14 +43,18 @@ def load_payroll(
 ) -> list[DimensionLoad]:
     """Stage each source and load the dimension built on it.
 
-    A source that no dimension uses is only staged. Tables don't wait for each other.
+    A source that no dimension uses is only staged. Tables don't wait for each other. Unless
+    they are to be kept, users' secrets are dropped before anything is written.
     """
     by_source = {dimension.source: dimension for dimension in dimensions.ALL}
     if not keep_user_secrets:
         by_source[dimensions.USER.source] = dimensions.user_without_secrets()
 
     def load(source: str) -> DimensionLoad | None:
-        staged = stage_snapshot(warehouse, source, sources[source], load_date)
+        rows = sources[source]
+        if source == dimensions.USER.source and not keep_user_secrets:
+            rows = dimensions.blank_user_secrets(rows)
+        staged = stage_snapshot(warehouse, source, rows, load_date)
         if (dimension := by_source.get(source)) is None:
             return None
         added = dimension.load(warehouse, staged)

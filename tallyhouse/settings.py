@@ -42,7 +42,8 @@ class Settings:
 
     def optional(self, section: str, *names: str) -> dict[str, Any]:
         """Those of the named values that a section sets; the jobs have defaults for the rest."""
-        return {name: value for name, value in self.get(section).items() if name in names}
+        values = self._values.get(section, {})
+        return {name: _expand(value) for name, value in values.items() if name in names}
 
     def warehouse(self) -> Warehouse:
         """The folder that the jobs write to."""

@@ -39,6 +39,8 @@ def test_users_can_be_loaded_without_their_secrets(spark, warehouse):
     (user,) = dimensions.USER.table(warehouse).read().collect()
     assert (user.codigousuario, user.custohora, len(user)) == (7, Decimal("12.35"), 20)
     assert "made-up-password" not in tuple(user) and "edocauth" not in user.asDict()
+    for table in (warehouse.staging("usuario"), warehouse.rejects("dim_user_rows")):
+        assert "made-up-password" not in str(table.read().collect())
 
 
 def test_a_table_without_a_dimension_is_only_staged(spark, warehouse):

@@ -13,6 +13,7 @@ from tallyhouse.billing.facts import DIMENSIONS
 from tallyhouse.billing.tenants import TENANTS
 from tallyhouse.ledger.fact import FACT
 from tallyhouse.payroll.archive import RUN_DATE
+from tallyhouse.payroll.dimensions import USER
 from tallyhouse.plans.billing_month import run_folder
 from tallyhouse.plans.streams import STREAMS, open_stream
 from tallyhouse.practice.views import OWNERS
@@ -31,7 +32,7 @@ def settings_file(tmp_path, warehouse, database, monkeypatch):
     # These secrets are made up for the tests.
     for variable in re.findall(r"\$\{(\w+)\}", EXAMPLE):
         monkeypatch.setenv(variable, f"made-up-{variable}")
-    payroll_tables = ", ".join(f'{each.source} = "{each.source}"' for each in DIMENSIONS)
+    payroll_tables = ", ".join(f'{each.source} = "{each.source}"' for each in (*DIMENSIONS, USER))
     apis = EXAMPLE.split("[databases.")[0].replace("batches = 16", "batches = 1")
     sources = f"""
         [inboxes]
@@ -71,9 +72,12 @@ def test_a_view_goes_from_one_database_table_to_another(spark, database, setting
     owners.write.jdbc(database.url, "crm.owners")
     database.execute("CREATE TABLE departments (descricao VARCHAR(9), id INT)")
     commands = ["replicate practice", "practice", "publish dim_department practice departments"]
+    commands += ["publish dim_department practice new --recreate", f"superseded staging/{OWNERS}"]
     for command in commands:
         cli.main([*command.split(), "--settings", settings_file])
-    assert "dim_department" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "dim_department" in printed and printed.count(f"staging/{OWNERS}/load-") == 1
+    assert database.count("new") == 3
     assert bag(database.read_table("departments")) == bag([("Audit", 1), ("Tax", 2), (None, 3)])
 
 
@@ -81,7 +85,7 @@ def test_a_stream_catches_up_with_its_inbox(spark, warehouse, tmp_path, settings
     answers = answer_log(spark, [(4, RUN_DATE, 200, report([line("2.1")]))])
     answers.write.parquet(str(tmp_path / "inbox" / "first"))
     cli.main(["stream", "ledger-days", "--settings", settings_file])
-    lines = current_lines(warehouse.table(CURRENT_DAYS).read())
+    lines = current_lines(CURRENT_DAYS.read(warehouse))
     assert bag(lines.select("id_condominio", "conta")) == bag([(4, "2.1")])
 
 
@@ -112,6 +116,9 @@ def test_the_billing_command_signs_its_calls_and_stores_no_secret(
             table = table.where(F.col("data_execucao") == RUN_DATE).drop("data_execucao")
         unnamed = table.toDF(*(f"C{position}" for position in range(len(table.columns))))
         unnamed.withColumn("EXTRA", F.lit(0)).write.jdbc(database.url, dimension.source)
+    user = {"codigousuario": 1, "senhausuario": "made-up-password", "edocauth": "made-up-token"}
+    frame(spark, USER.columns, [user]).write.jdbc(database.url, USER.source)
+    run_against(None, spark, settings_file, "payroll", "--run-date", str(RUN_DATE))
 
     def billing_api(url, headers, body, timeout):
         if json.loads(body)["app_secret"] != "made-up-TENANT_A_SECRET":
