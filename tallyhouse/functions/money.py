@@ -1,23 +1,69 @@
-"""Exact arithmetic on ledger amounts."""
+"""Exact arithmetic on ledger amounts.
+
+An amount may use all 38 digits of a decimal, so ``+`` and ``-`` would give up a decimal place for
+the carry. A *wide* amount keeps its whole ``units`` apart from its ``fraction``, which is never
+negative. It has ten digits to spare, and sorts and compares like the amount.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AMOUNT = T.DecimalType(38, 10)
-_OPERAND = T.DecimalType(AMOUNT.precision - 1, AMOUNT.scale)
+_UNITS = T.DecimalType(38, 0)
+_ONE = 10**AMOUNT.scale
+
+
+def widen(amount: Column) -> Column:
+    """An amount as a wide amount."""
+    return _wide(F.floor(amount), F.pmod(amount, F.lit(1)) * _ONE)
+
+
+def weighted_sum(*terms: tuple[int | Column, Column]) -> Column:
+    """The wide sum of wide amounts, each after the small integer that it is multiplied by."""
+    units, fraction = (
+        sum(weight * wide[part] for weight, wide in terms) for part in ("units", "fraction")
+    )
+    return _wide(units + F.floor(fraction / _ONE), F.pmod(fraction, F.lit(_ONE)))
+
+
+def distance(one: Column, other: Column) -> Column:
+    """The wide absolute difference of two wide amounts."""
+    return weighted_sum((1, F.greatest(one, other)), (-1, F.least(one, other)))
+
+
+def to_double(wide: Column) -> Column:
+    """The double nearest to a wide amount."""
+    return _written(wide).cast("double")
 
 
 def plus(left: Column, right: Column) -> Column:
-    """Add two amounts. At full precision, ``+`` would give up a decimal place for the carry."""
-    return left.cast(_OPERAND) + right.cast(_OPERAND)
+    """Add two amounts without losing a digit. It fails only if the sum is no amount."""
+    return _written(weighted_sum((1, widen(left)), (1, widen(right)))).cast(AMOUNT)
 
 
 def minus(left: Column, right: Column) -> Column:
-    """Subtract two amounts without losing a decimal place."""
-    return left.cast(_OPERAND) - right.cast(_OPERAND)
+    """Subtract two amounts without losing a digit. It fails only if the result is no amount."""
+    return _written(weighted_sum((1, widen(left)), (-1, widen(right)))).cast(AMOUNT)
 
 
 def sum_or_zero(value: Column) -> Column:
     """An aggregate sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def _wide(units: Column, fraction: Column) -> Column:
+    return F.struct(units.cast(_UNITS).alias("units"), fraction.cast("long").alias("fraction"))
+
+
+def _written(wide: Column) -> Column:
+    def write(each: Column) -> Column:
+        units, fraction = each["units"], each["fraction"]
+        digits = f"%s.%0{AMOUNT.scale}d"
+        below_zero = F.format_string(f"-{digits}", -1 - units, _ONE - fraction)
+        return F.when((units < 0) & (fraction > 0), below_zero).when(
+            units.isNotNull(), F.format_string(digits, units, fraction)
+        )
+
+    # As the argument of a function, the amount is computed once however often it is used.
+    return F.transform(F.array(wide), write)[0]

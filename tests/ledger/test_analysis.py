@@ -78,3 +78,27 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_root):
             near = values[first - 1 : math.ceil((quantile + 0.005) * len(values)) + 1]
             assert near[0] <= estimate <= near[-1]
     assert not amounts
+
+
+def test_the_statement_keeps_every_digit_of_the_largest_amounts(spark):
+    largest, smallest = "9" * 28 + "." + "9" * 10, "0.0000000001"
+    amounts = {1: (largest, smallest), 2: (smallest, largest), 3: ("0.25", "0.5"), 4: ("-1", "2")}
+    rows = [(n, "2023-03-01", *each) for n in amounts for each in zip("12", amounts[n])]
+    statement = analysis.monthly_statement(staged(spark, rows)).sort("id_condominio").collect()
+    expected = [Decimal(each) for each in (largest[:-1] + "8", f"-{largest[:-1]}8", "-0.25", "-3")]
+    assert [row.resultado for row in statement] == [row.saldo for row in statement] == expected
+
+
+def test_outliers_are_found_among_the_largest_amounts(spark):
+    huge = "9" + "0" * 27
+    usual = [f"-{huge}.{digit}" for digit in "11223"]
+    series = {1: [*usual, f"-{huge}.8"], 2: [*usual, f"-{huge}.8000000001"], 3: [*usual, huge]}
+    rows = [
+        (each, f"2022-0{month}-01", "2.1", amount)
+        for each, amounts in series.items()
+        for month, amount in enumerate(amounts, start=1)
+    ]
+    outliers = analysis.expense_outliers(staged(spark, rows), before=date(2023, 1, 1))
+    assert bag(outliers.drop("grupo", "mes")) == bag(
+        [(2, Decimal(series[2][-1]), -9e27, 0.1), (3, Decimal(huge), -9e27, 0.05)]
+    )
