@@ -1,5 +1,7 @@
 """Peer groups: properties that split their spending over the expense groups in a similar way."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,7 @@ from tallyhouse.sources.folders import materialize
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
 _MAX_ITERATIONS = 20
+_PROFILES_PER_TASK = 50_000
 # Equal ratios can differ in the last bit of a double, and must not be told apart by it.
 _SHARE_PLACES = 13
 
@@ -69,10 +72,10 @@ def peer_groups(profiles: DataFrame, count: int = 4) -> DataFrame:
 
 
 def _assign_clusters(profiles: DataFrame, count: int) -> DataFrame:
-    if profiles.isEmpty():
+    # The seeded start draws rows by position, so their places must follow from the data alone.
+    tasks = math.ceil(profiles.count() / _PROFILES_PER_TASK)
+    if tasks == 0:
         return profiles.withColumn("cluster", F.lit(0))
-    # The seeded start draws rows by position, so reruns need the same rows in the same places.
-    tasks = profiles.sparkSession.sparkContext.defaultParallelism
     placed = profiles.repartition(tasks, "id_condominio").sortWithinPartitions("id_condominio")
     features = array_to_vector(F.col("shares")).alias("features")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.conversions import matches, to_date
 from tallyhouse.ledger.accounts import EXPENSE, account_levels
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.warehouse import TableSpec
 
@@ -44,8 +45,9 @@ def fit(examples: DataFrame) -> DataFrame:
     log likelihood of a word that the group has never used. Every other row holds how much more
     likely than that its word is in its group.
     """
+    words_and_prior = F.array_append(_words(), F.lit(None).cast("string"))
     uses = materialize(
-        examples.select(F.explode(_words_and_null()).alias("palavra"), "grupo", "linhas")
+        examples.select(F.explode(words_and_prior).alias("palavra"), "grupo", "linhas")
         .groupBy("palavra", "grupo")
         .agg(F.sum("linhas").alias("uses"))
     )
@@ -71,19 +73,32 @@ def suggest(model: DataFrame, lines: DataFrame) -> DataFrame:
 
     Unknown words are ignored, so text without a known word gets the commonest group.
     """
+    # A group number has at most four digits, which bounds each of these lists.
+    is_word = F.col("palavra").isNotNull()
+    priors = model.where(~is_word).select(F.collect_list(F.struct("grupo", "peso", "peso_base")))
+    weights = F.collect_list(F.struct("grupo", "peso"))
+    vocabulary = model.where(is_word).groupBy("palavra").agg(weights.alias("weights"))
+
     descriptions = lines.select("descricao").distinct()
-    words = descriptions.select("descricao", F.explode(_words_and_null()).alias("word"))
-    evidence = words.join(model, F.col("word").eqNullSafe(F.col("palavra")))
-    known = evidence.groupBy("descricao").agg(F.count_distinct("palavra").alias("known"))
-    score = F.col("peso") + F.col("known") * F.col("peso_base")
-    return (
-        evidence.groupBy("descricao", "grupo")
-        .agg(F.sum("peso").alias("peso"), F.max("peso_base").alias("peso_base"))
-        .join(known, "descricao")
+    words = descriptions.select("descricao", F.explode(_words()).alias("palavra"))
+    evidence = (
+        lookup(words, vocabulary, ["palavra"], "inner")
+        .select("descricao", F.posexplode("weights").alias("place", "weight"))
+        .groupBy("descricao", "weight.grupo")
+        .agg(F.sum("weight.peso").alias("peso"), F.count_if(F.col("place") == 0).alias("known"))
         .groupBy("descricao")
-        .agg(F.min(F.struct(-score, "grupo"))["grupo"].alias("sugerido"))
+        .agg(F.map_from_entries(weights).alias("gains"), F.sum("known").alias("known"))
     )
 
+    def rank(prior: Column) -> Column:
+        gain = F.zeroifnull(F.col("gains")[prior["grupo"]])
+        score = prior["peso"] + gain + F.zeroifnull("known") * prior["peso_base"]
+        return F.struct(-score, prior["grupo"].alias("grupo"))
+
+    best = F.array_min(F.transform("priors", rank))["grupo"]
+    judged = descriptions.join(evidence, "descricao", "left").withColumn("priors", priors.scalar())
+    return judged.select("descricao", best.alias("sugerido"))
+
 
 def accuracy(suggested: DataFrame) -> DataFrame:
     """One row with the number of lines and the share whose group was suggested rightly."""
@@ -93,7 +108,7 @@ def accuracy(suggested: DataFrame) -> DataFrame:
     )
 
 
-def _words_and_null() -> Column:
-    """The distinct words of ``descricao`` whatever their case, and a null for the prior."""
+def _words() -> Column:
+    """The distinct words of ``descricao`` whatever their case."""
     words = F.regexp_extract_all(F.upper(F.lower("descricao")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_append(F.array_distinct(words), F.lit(None).cast("string"))
+    return F.array_distinct(words)

@@ -2,11 +2,13 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition
 from tallyhouse.functions.dates import previous_month
 from tallyhouse.ledger import forecast, peer_groups, queries, suggestions
+from tallyhouse.session import configured
 from tallyhouse.sources.raw import read_raw
 from tests.support import assert_matches_sql, bag, frame, raw, raw_database
 
@@ -78,3 +80,15 @@ def test_equal_profiles_share_a_group_when_there_are_fewer_than_four(spark):
     lines = raw(spark, LINES, [dict(zip(fields, row), data="2023-01-01") for row in spending])
     groups = peer_groups.peer_groups(peer_groups.spending_profiles(lines))
     assert bag(groups) == bag([(3, 7, 1, 0.0), (5, 10, 2, 0.0), (8, 99, 2, 0.0)])
+
+
+def test_peer_groups_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    shares = np.random.default_rng(0).dirichlet(np.ones(8), 300).tolist()
+    columns = "id_condominio bigint, despesa int, shares array<double>"
+    profiles = frame(spark, columns, [(n, 1, own) for n, own in enumerate(shares)])
+    results = []
+    for cores in (4, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with configured(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            results.append(bag(peer_groups.peer_groups(profiles.repartition(cores))))
+    assert results[0] == results[1]
