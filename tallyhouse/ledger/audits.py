@@ -7,7 +7,7 @@ from tallyhouse.functions.conversions import matches, to_date, to_decimal, to_in
 from tallyhouse.functions.dates import DateSpan, month_of
 from tallyhouse.functions.money import AMOUNT, sum_or_zero
 from tallyhouse.functions.text import dotted_parent
-from tallyhouse.ledger.accounts import has_bad_level
+from tallyhouse.ledger.accounts import EXPENSE, REVENUE, has_bad_level
 from tallyhouse.ledger.entries import entries
 from tallyhouse.ledger.reports import REQUEST_KEY, is_usable, report_objects
 from tallyhouse.operators.aggregates import union_all
@@ -96,6 +96,35 @@ def late_changes(
     )
 
 
+def erased_days(
+    fact: DataFrame, properties: DataFrame, reports: DataFrame, window: DateSpan
+) -> DataFrame:
+    """The fact's days in a window that a reload would delete with nothing to replace them.
+
+    ``motivo`` is 'unlisted' for a property that is never asked about, 'missing' for a day without
+    an answer among the latest ``reports``, and otherwise what is wrong with its answer.
+    """
+
+    def total(account_class: int) -> Column:
+        return sum_or_zero(F.when(F.col("id_conta") == str(account_class), F.col("valor")))
+
+    measures = {"linhas": F.count("*"), "receita": total(REVENUE), "despesa": total(EXPENSE)}
+    stored = (
+        fact.where(F.col("id_condominio").isNotNull() & window.covers(F.col("data")))
+        .groupBy("id_condominio", F.col("data").cast("date").alias("dia"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+    listed = properties.select("id_condominio", F.lit(True).alias("listed")).distinct()
+    outcome = F.when(F.col("listed"), F.coalesce("resultado", F.lit("missing")))
+    return (
+        stored.join(reports.select(*REQUEST_KEY, "resultado"), REQUEST_KEY, "left")
+        .join(listed, "id_condominio", "left")
+        .withColumn("resultado", outcome.otherwise("unlisted"))
+        .where(~is_usable())
+        .select(*REQUEST_KEY, F.col("resultado").alias("motivo"), *measures)
+    )
+
+
 def subtotal_mismatches(lines: DataFrame) -> DataFrame:
     """Daily subtotals that are missing, or differ from the sum of the accounts directly below.
 

@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import DateSpan, previous_month
 from tallyhouse.ledger import analysis, audits, forecast, peer_groups, reports, suggestions
 from tallyhouse.ledger.accounts import EXPENSE_ACCOUNT
 from tallyhouse.ledger.extract import fetch_outcomes, stage_reports
-from tallyhouse.ledger.fact import load_fact
+from tallyhouse.ledger.fact import build_fact, load_fact
 from tallyhouse.ledger.properties import PROPERTY, inactive_property_ids, property_ids
 from tallyhouse.operators.loads import delete_matching
 from tallyhouse.payroll.analysis import employees_paid
@@ -91,7 +91,7 @@ def fact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged lines that loading the fact quarantines, each with its reason."""
-    return load_fact(Warehouse.scratch(spark), _lines(spark, data_dir), HISTORY).rejected
+    return build_fact(_lines(spark, data_dir), HISTORY).rejected
 
 
 def ledger_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +137,13 @@ def ledger_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_changes(_lines(spark, data_dir), new_reports, overlap, RELOADED)
 
 
+def ledger_erased_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored days and amounts that the weekly run would erase if it tolerated failures."""
+    stored = build_fact(_lines(spark, data_dir), HISTORY).rows
+    properties = property_ids(_listed(spark, data_dir))
+    return audits.erased_days(stored, properties, _latest_reports(spark, data_dir), RELOADED)
+
+
 def ledger_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily subtotals that don't equal the sum of the accounts directly below them."""
     return audits.subtotal_mismatches(_lines(spark, data_dir))

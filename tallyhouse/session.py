@@ -20,8 +20,6 @@ SETTINGS = {
     # The jobs are long chains of short stages, so the cost of planning and compiling counts.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # If an API repeats a key in a JSON object, the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A speculative copy of a task would repeat its API calls.
     "spark.speculation": "false",
     # Streaming state is never evicted, so it is kept on disk and not in the heap.
