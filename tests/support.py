@@ -39,10 +39,10 @@ _SPARK_TYPES = {
 
 
 def raw_database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view on each raw table."""
+    """A DuckDB connection with a view on each table in a folder."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for file in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return database
 
 
