@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import portions, ranges, run_offsets, whole_groups
@@ -57,42 +57,112 @@ def similarity_classes(
     rows that share an id the greatest text counts. Other columns are ignored, and no rows give no
     rows.
     """
-    texts = identified_texts(docs)
-    fields = "content binary, shingles long, signature binary"
-    sketches = settle(annotate(texts, partial(_sketch, similarity), fields, "text").drop("text"))
-    nodes = settle(
-        sketches.where("shingles > 0")
-        .groupBy("content", "shingles", "signature")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    )
+    join = _SelfJoin(docs, similarity, block_size)
+    blocks = F.col("blocks")
+    linked = join.compare(join.members, _block_among(blocks), _all_of(blocks))
+    classes = join.classes(connected_components(linked.select("node", "root")))
+    links = linked.groupBy("node").agg(F.sum("links").alias("links"))
+    n_links = F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)
+    return join.per_document(classes.join(links, "node", "left"), n_links.alias("n_links"))
 
-    tiles = _tiles(nodes, similarity, block_size)
-    candidates = settle(_by_tile(tiles, partial(_keep_candidates, similarity), _TILED))
-    with_texts = candidates.join(texts.withColumnRenamed("doc_id", "node"), "node")
-    linked = settle(
-        _by_tile(with_texts, partial(_verify, similarity), "node long, root long, links long")
-    )
 
+def duplicate_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512
+) -> DataFrame:
+    """The same ``similarity_classes`` without ``n_links``, in work linear in a group's size.
+
+    Blocks are first compared only with themselves, which connects most of a large group. Then in
+    each large bucket, only the nodes outside its main class are compared with all the others.
+    """
+    join = _SelfJoin(docs, similarity, block_size)
+    blocks, stray_blocks = F.col("blocks"), F.col("stray_blocks")
+    linked = join.compare(join.members, _block_among(blocks), F.array("block"))
     components = connected_components(linked.select("node", "root"))
-    classes = (
-        nodes.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(components, "node", "left")
-        .select("content", "component", "node", "links", "copies")
-    )
-    return lookup(sketches.select("doc_id", "content"), classes, ["content"]).select(
-        "doc_id",
-        F.coalesce("component", "node", "doc_id").alias("class_id"),
-        (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
-    )
+
+    large = join.members.where(blocks > 1)
+    if not large.isEmpty():
+        labelled = large.join(join.classes(components).select("node", "class_id"), "node")
+        main_class = F.max_by("class_id", F.struct("weight", "class_id"))
+        strays = F.ceil((F.sum("weight") - F.max("weight")) / block_size)
+        mixed = (
+            labelled.groupBy("bucket", "class_id")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy("bucket")
+            .agg(main_class.alias("main_class"), strays.alias("stray_blocks"))
+            .where(stray_blocks > 0)
+        )
+        is_stray = F.col("class_id") != F.col("main_class")
+        main_block = stray_blocks + _block_among(blocks)
+        linked = join.compare(
+            lookup(labelled, mixed, ["bucket"], "inner"),
+            F.when(is_stray, _block_among(stray_blocks)).otherwise(main_block),
+            _all_of(F.when(is_stray, stray_blocks + blocks).otherwise(stray_blocks)),
+        )
+        components = connected_components(components.union(linked.select("node", "root")))
+    return join.per_document(join.classes(components))
 
 
 def remove_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The one row, unchanged, with the smallest id of each of the ``similarity_classes``."""
-    others = similarity_classes(docs, **options).where("doc_id <> class_id").select("doc_id")
+    """The one row, unchanged, with the smallest id of each of the ``duplicate_classes``."""
+    others = duplicate_classes(docs, **options).where("doc_id <> class_id").select("doc_id")
     kept = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     return kept.join(settle(others), "doc_id", "left_anti").select("row.*")
 
 
+class _SelfJoin:
+    """The stored nodes of some documents, and the ``members`` of the buckets that have several."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, block_size: int) -> None:
+        self._similarity, self._texts = similarity, identified_texts(docs)
+        fields = "content binary, shingles long, signature binary"
+        sketched = annotate(self._texts, partial(_sketch, similarity), fields, "text")
+        self._sketches = settle(sketched.drop("text"))
+        self._nodes = settle(
+            self._sketches.where("shingles > 0")
+            .groupBy("content", "shingles", "signature")
+            .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        )
+        self.members = settle(_bucket_members(self._nodes, similarity, block_size))
+
+    def compare(self, members: DataFrame, block: Column, partners: Column) -> DataFrame:
+        """Compare each member, in its ``block``, with the ``partners`` blocks of its bucket.
+
+        The result has a ``node``, its ``root`` and its ``links`` for each tile where it has any.
+        """
+        own, other = F.col("block"), F.col("other")
+        side = F.when(own == other, _BOTH_SIDES).otherwise((own > other).cast("int"))
+        tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+        tiles = (
+            members.join(self._nodes, "node")
+            .withColumn("block", block)
+            .withColumn("other", F.explode(partners))
+            .select(tile.alias("tile"), "band", side.alias("side"), "node", "copies", "signature")
+        )
+        candidates = settle(_by_tile(tiles, partial(_keep_candidates, self._similarity), _TILED))
+        with_texts = candidates.join(self._texts.withColumnRenamed("doc_id", "node"), "node")
+        verify = partial(_verify, self._similarity)
+        return settle(_by_tile(with_texts, verify, "node long, root long, links long"))
+
+    def classes(self, components: DataFrame) -> DataFrame:
+        """Every node with its ``class_id``."""
+        placed = self._nodes.join(components, "node", "left")
+        return placed.withColumn("class_id", F.coalesce("component", "node"))
+
+    def per_document(self, classes: DataFrame, *columns: Column) -> DataFrame:
+        """Each ``doc_id`` with the ``class_id`` of its node, or its own id if it has no node."""
+        matched = lookup(self._sketches.select("doc_id", "content"), classes, ["content"])
+        class_id = F.coalesce("class_id", "doc_id").alias("class_id")
+        return matched.select("doc_id", class_id, *columns)
+
+
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "band"), blocks)
+
+
+def _all_of(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
 def _sketch(similarity: Similarity, texts: pa.Array) -> tuple:
     sets = similarity.shingle_sets(texts)
     signatures = iter(similarity.signatures([shingles for shingles in sets if len(shingles)]))
@@ -103,8 +173,7 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> tuple:
     )
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """The nodes of every bucket that has several, once for each tile of their block."""
+def _bucket_members(nodes: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     width = similarity.band_values * VALUE_TYPE.itemsize
     band = F.col("band")
     members = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
@@ -119,20 +188,7 @@ def _tiles(nodes: DataFrame, similarity: Similarity, block_size: int) -> DataFra
         .where("nodes > 1")
         .select("bucket", F.least("blocks", "nodes").alias("blocks"))
     )
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
-    return (
-        settle(lookup(members.drop("weight"), buckets, ["bucket"], "inner"))
-        .join(nodes, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            "band",
-            F.when(own == other, _BOTH_SIDES).otherwise((own > other).cast("int")).alias("side"),
-            "node",
-            "copies",
-            "signature",
-        )
-    )
+    return lookup(members, buckets, ["bucket"], "inner")
 
 
 def _by_tile(rows: DataFrame, step: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:

@@ -5,7 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.jaccard_join import remove_near_duplicates, similarity_classes
+from tallyhouse.llm.jaccard_join import (
+    duplicate_classes,
+    remove_near_duplicates,
+    similarity_classes,
+)
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.queries import similar_documents
 from tests.llm.corpus import DOCS, numbered, prose, table, words
@@ -50,8 +54,16 @@ def test_a_large_group_cut_into_tiles_loses_no_link(spark):
     at_threshold = [words(2, 104), words(2, 84), words(3, 104), words(3, 83)]
     texts = [" ".join(each) for each in variants + chain + at_threshold]
     texts += ["Two words", "two\n WORDS", "two words more", "", "", None, " "]
-    result = similarity_classes(numbered(spark, texts), block_size=16)
-    assert bag(result) == brute_force(dict(enumerate(texts)))
+    docs, expected = numbered(spark, texts), brute_force(dict(enumerate(texts)))
+    assert bag(similarity_classes(docs, block_size=16)) == expected
+    assert bag(duplicate_classes(docs, block_size=3)) == bag(row[:2] for row in expected)
+
+
+def test_classes_alone_need_not_compare_all_pairs_of_a_huge_group(spark):
+    """All tiles of this group would hold 400 million rows."""
+    texts = [f"{prose(0, 40)} {number}" for number in range(20_000)]
+    classes = duplicate_classes(numbered(spark, texts), block_size=32)
+    assert bag(classes.groupBy("class_id").count()) == bag([(0, 20_000)])
 
 
 def test_the_whole_of_very_long_texts_counts(spark):
