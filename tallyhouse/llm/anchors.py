@@ -24,6 +24,11 @@ def seed_length(window: int) -> int:
     return max(1, window // 5)
 
 
+def context_width(window: int) -> int:
+    """The most bytes that a window can have before its anchor, and one for a closing 0."""
+    return window - seed_length(window) + 1
+
+
 @dataclass(frozen=True)
 class Anchors:
     """Places in a batch's bytes. The windows of each lie from its ``start`` to its ``end``."""
@@ -35,9 +40,6 @@ class Anchors:
     def __getitem__(self, chosen: np.ndarray | slice) -> "Anchors":
         return Anchors(self.place[chosen], self.start[chosen], self.end[chosen])
 
-    def __len__(self) -> int:
-        return len(self.place)
-
     @classmethod
     def concatenate(cls, parts: list["Anchors"]) -> "Anchors":
         return cls(*np.hstack([[part.place, part.start, part.end] for part in parts]))
@@ -80,7 +82,7 @@ class AnchoredText:
 
     def contexts(self, anchors: Anchors) -> np.ndarray:
         """A row for each anchor: the bytes before it, backwards to its start, padded with zeros."""
-        width = self._margin - seed_length(self.window)
+        width = context_width(self.window)
         rows = sliding_window_view(self._padded, width)[anchors.place + self._margin - width]
         return _cut_off(rows[:, ::-1], anchors.place - anchors.start)
 

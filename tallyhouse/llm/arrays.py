@@ -44,6 +44,12 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[np.append(True, gap)], reach[np.append(gap, True)]
 
 
+def seen_before(values: pa.Array) -> np.ndarray:
+    """Whether each value also occurs earlier. Codes are given out in order of first appearance."""
+    codes = values.dictionary_encode().indices.to_numpy()
+    return codes <= np.maximum.accumulate(np.append(-1, codes))[:-1]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Hash 64-bit integers one to one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

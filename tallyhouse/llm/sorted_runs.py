@@ -4,6 +4,7 @@ Strings are rows of a byte matrix. They hold neither 0, which ends and pads them
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,13 @@ def front_code(strings: np.ndarray) -> Run:
     return Run(shared, strings[kept].tobytes())
 
 
+def front_decode(run: Run, width: int) -> np.ndarray:
+    """The rows that a run was made of."""
+    steps = zip(np.asarray(run.shared).tolist(), run.tails.split(b"\0"))
+    _, *strings = accumulate(steps, lambda last, step: last[: step[0]] + step[1], initial=b"")
+    return np.array(strings, f"S{width}").view(np.uint8).reshape(-1, width)
+
+
 def merge_runs(runs: Sequence[Run]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted order of all strings, numbered run after run, and each one's common prefix.
 

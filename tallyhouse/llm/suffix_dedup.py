@@ -2,43 +2,22 @@
 
 The array is sparse: it holds the suffixes at ``anchors``, about one in forty, each with the bytes
 just before it. No repeat is lost by that, since both occurrences of a string have the same anchor.
-
-1. Tasks sort their suffixes into runs, settle identical ones on the spot, and send each bucket a
-   front-coded piece of every run. Suffixes with the same seed go to the same bucket.
-2. A bucket merges its pieces with a loser tree, which also yields the common-prefix array.
-3. Neighbours whose common prefix and common context together span a window are repeats.
-
-A seed that too many different suffixes start with would overload its bucket. Every window around
-it is then a suffix of its own, dealt by all its bytes, which gives the same result.
+Neighbours in the array whose common prefix and common context together span a window are repeats.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from tallyhouse.llm.anchors import MAX_WINDOW, AnchoredText, Anchors, row_hashes, seed_length
-from tallyhouse.llm.arrays import merge_spans, run_offsets, scramble
-from tallyhouse.llm.frames import Batches, annotate, identified_texts, map_batches, settle
-from tallyhouse.llm.sorted_runs import Run, common_prefixes, front_code, merge_runs
-from tallyhouse.operators.tuning import shuffle_partitions
 
-# A row is either a piece of a run or, with only its bucket beside it, spans already settled.
-_PIECES = "bucket long, numbers binary, tails binary, contexts binary, settled binary"
-_RUN_BYTES = 32 << 20
-_SURVEY_STRIDE = 64
-_MAX_CROWDED_SEEDS = 100_000
+from tallyhouse.llm.anchors import MAX_WINDOW, seed_length
+from tallyhouse.llm.arrays import merge_spans, seen_before
+from tallyhouse.llm.frames import annotate, identified_texts, settle
+from tallyhouse.llm.sorted_runs import common_prefixes
+from tallyhouse.llm.suffix_sort import MergedPieces, Sizing, exchange_suffixes, merged_spans
 
 
-def remove_repeats(docs: DataFrame, window: int = 100, bucket_suffixes: int = 200_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 100, sizing: Sizing = Sizing()) -> DataFrame:
     """Cut from each ``text`` every byte within ``window`` bytes that also occur earlier.
 
     Earlier means under a smaller ``doc_id``, or from an earlier start in the same text. Matches
@@ -52,12 +31,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_suffixes: int = 20
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"The window must have 1 to {MAX_WINDOW} bytes")
     texts = identified_texts(docs)
-    exchange = _plan_exchange(texts, window, bucket_suffixes)
-    pieces = map_batches(texts, exchange.sort_and_send, _PIECES)
-    repeats = (
-        pieces.repartition(shuffle_partitions(docs), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda rows: _find_repeats(rows, window), "doc_id long, start int, end int")
+    repeats = exchange_suffixes(texts, window, sizing).applyInArrow(
+        lambda pieces: _find_repeats(window, pieces), "doc_id long, start int, end int"
     )
     places = F.collect_list(F.array("start", "end")).alias("at")
     spans = settle(repeats.groupBy("doc_id").agg(places))
@@ -66,117 +41,13 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_suffixes: int = 20
     return annotate(marked, _cut_out, fields, F.col("text").cast("binary"), "at").drop("text", "at")
 
 
-@dataclass(frozen=True)
-class _Exchange:
-    """Which bucket each suffix goes to."""
-
-    window: int
-    buckets: int
-    crowded_seeds: np.ndarray
-    schema: pa.Schema
-
-    def sort_and_send(self, batches: Batches) -> Batches:
-        for batch in batches:
-            text, ids = AnchoredText(batch["text"], self.window), batch["doc_id"].to_numpy()
-            for anchors, buckets in self._runs(text):
-                rows = self._pieces(text, ids, anchors, buckets)
-                yield pa.RecordBatch.from_pylist(list(rows), self.schema)
-
-    def _runs(self, text: AnchoredText) -> Iterator[tuple[Anchors, np.ndarray]]:
-        """As many anchors at a time as can be sorted in memory, each with its bucket."""
-        parts, hashes = [], []
-        for anchors in text.anchors():
-            seeds = text.seeds(anchors)
-            sides = (np.searchsorted(self.crowded_seeds, seeds, side) for side in ("left", "right"))
-            crowded = np.not_equal(*sides)
-            singles = anchors[crowded].one_per_window(self.window)
-            parts += [anchors[~crowded], singles]
-            hashes += [seeds[~crowded], row_hashes(text.suffixes(singles))]
-            if sum(map(len, parts)) * 2 * self.window >= _RUN_BYTES:
-                yield Anchors.concatenate(parts), np.concatenate(hashes) % self.buckets
-                parts, hashes = [], []
-        if any(map(len, parts)):
-            yield Anchors.concatenate(parts), np.concatenate(hashes) % self.buckets
-
-    def _pieces(
-        self, text: AnchoredText, ids: np.ndarray, anchors: Anchors, buckets: np.ndarray
-    ) -> Iterator[dict]:
-        row = text.row_of(anchors.place)
-        records = np.hstack([text.suffixes(anchors), text.contexts(anchors)])
-        strings = records.view(f"S{records.shape[1]}").ravel()
-        order = np.argsort(ids[row], kind="stable")
-        order = order[np.argsort(strings[order], kind="stable")]
-        is_first = np.zeros(len(order), bool)
-        is_first[run_offsets(strings[order].view(f"V{records.shape[1]}"))[:-1]] = True
-
-        if not is_first.all():
-            copies, rows = anchors[order[~is_first]], row[order[~is_first]]
-            spans = _merged(ids[rows], *([copies.start, copies.end] - text.bounds[rows]))
-            yield {"bucket": int(scramble(spans[0, :1].view(np.uint64))[0]) % self.buckets} | {
-                "settled": _pack(spans)
-            }
-
-        order = order[is_first]
-        order = order[np.argsort(buckets[order], kind="stable")]
-        for piece in np.split(order, run_offsets(buckets[order])[1:-1]):
-            suffixes, contexts = np.hsplit(records[piece], [self.window + 1])
-            run, own = front_code(suffixes), anchors[piece]
-            places = own.place - text.bounds[row[piece]]
-            yield {
-                "bucket": int(buckets[piece[0]]),
-                "numbers": _pack([ids[row[piece]], places, own.place - own.start, run.shared]),
-                "tails": _compress(run.tails),
-                "contexts": _compress(contexts[contexts != 0]),
-            }
-
-
-def _plan_exchange(texts: DataFrame, window: int, bucket_suffixes: int) -> _Exchange:
-    """Size the buckets and find the crowded seeds. Neither can change the result."""
-    surveyed = settle(map_batches(texts, partial(_survey, window), "seed long, record long"))
-    suffixes = surveyed.count() * _SURVEY_STRIDE
-    buckets = max(shuffle_partitions(texts), math.ceil(suffixes / bucket_suffixes))
-    crowded = (
-        surveyed.groupBy("seed")
-        .agg(F.count_distinct("record").alias("records"))
-        .where(F.col("records") > max(4, suffixes / buckets / _SURVEY_STRIDE / 2))
-        .orderBy(F.desc("records"))
-        .limit(_MAX_CROWDED_SEEDS)
-    )
-    seeds = np.array(sorted(row.seed for row in crowded.collect()), np.int64)
-    return _Exchange(window, buckets, seeds, to_arrow_schema(StructType.fromDDL(_PIECES)))
-
-
-def _survey(window: int, batches: Batches) -> Batches:
-    """For one anchor in so many, the hashes of its seed and of all its bytes."""
-    for batch in batches:
-        text = AnchoredText(batch["text"], window)
-        parts = [
-            anchors[scramble(anchors.place.view(np.uint64)) % _SURVEY_STRIDE == 0]
-            for anchors in text.anchors()
-        ]
-        if parts:
-            drawn = Anchors.concatenate(parts)
-            records = row_hashes(np.hstack([text.suffixes(drawn), text.contexts(drawn)]))
-            yield pa.record_batch({"seed": text.seeds(drawn), "record": records})
-
-
-def _find_repeats(rows: pa.Table, window: int) -> pa.Table:
+def _find_repeats(window: int, pieces: pa.Table) -> pa.Table:
     """The spans to remove that one bucket knows of."""
-    spans = [_unpack(packed, 3) for packed in rows["settled"].drop_null().to_pylist()]
-    pieces = rows.drop_columns("settled").drop_null().to_pydict()
-    if pieces["numbers"]:
-        numbers = [_unpack(packed, 4) for packed in pieces["numbers"]]
-        tails = map(zstandard.decompress, pieces["tails"])
-        order, shared = merge_runs([Run(each[3], rest) for each, rest in zip(numbers, tails)])
-        ids, places, context_lengths, _ = np.hstack(numbers)
-        contexts = np.zeros((len(ids), window - seed_length(window) + 1), np.uint8)
-        flat = b"".join(map(zstandard.decompress, pieces["contexts"]))
-        contexts[np.arange(contexts.shape[1]) < context_lengths[:, None]] = memoryview(flat)
-
-        has_match = np.maximum(shared, np.append(shared[1:], 0)) >= seed_length(window)
-        order, shared = order[has_match], shared[has_match]
-        spans.append(_repeated_spans(ids[order], places[order], contexts[order], shared, window))
-    ids, starts, ends = _merged(*np.hstack(spans))
+    merged = MergedPieces(pieces, window)
+    has_match = np.maximum(merged.shared, np.roll(merged.shared, -1)) >= seed_length(window)
+    columns = merged.ids, merged.places, merged.contexts, merged.shared
+    found = _repeated_spans(*(column[has_match] for column in columns), window)
+    ids, starts, ends = merged_spans(*np.hstack([merged.settled, found]))
     return pa.table({"doc_id": ids, "start": starts.astype("i4"), "end": ends.astype("i4")})
 
 
@@ -196,21 +67,12 @@ def _repeated_spans(
     for back in range(contexts.shape[1]):
         ahead = np.cumsum(shared < window - back)[by_age]
         behind = np.cumsum(shared_behind < back)[context_rank]
-        # Codes are given out in order of appearance, so one that is no record has been seen.
-        codes = pa.array(ahead * (len(ids) + 1) + behind).dictionary_encode().indices.to_numpy()
-        repeated = 1 + np.flatnonzero(codes[1:] <= np.maximum.accumulate(codes)[:-1])
+        repeated = np.flatnonzero(seen_before(pa.array(ahead * (len(ids) + 1) + behind)))
         nearest[repeated], furthest[repeated] = np.minimum(nearest[repeated], back), back
     ids, places = ids[by_age], places[by_age]
     return np.array([ids, places - furthest, places - nearest + window])[:, furthest >= 0]
 
 
-def _merged(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Rows of ids, starts and ends, with the spans of each document merged."""
-    distinct, numbers = np.unique(ids, return_inverse=True)
-    starts, ends = merge_spans((numbers << 32) + starts, (numbers << 32) + ends)
-    return np.array([distinct[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF])
-
-
 def _cut_out(texts: pa.Array, spans: pa.Array) -> tuple:
     kept, removed = texts.to_pylist(), [[] for _ in range(len(texts))]
     sizes = list(map(len, kept))
@@ -219,17 +81,3 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> tuple:
         removed[row] = list(zip(starts.tolist(), ends.tolist()))
         kept[row] = b"".join(kept[row][a:b] for a, b in zip([0, *ends], [*starts, sizes[row]]))
     return sizes, removed, kept
-
-
-def _compress(data: bytes | np.ndarray) -> bytes:
-    return zstandard.compress(data, level=1)
-
-
-def _pack(rows: list | np.ndarray) -> bytes:
-    """Compress rows of integers, with bytes of equal significance side by side."""
-    return _compress(np.array(rows, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
-
-
-def _unpack(packed: bytes, rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<i8").reshape(rows, -1)

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm.queries import repeated_passages
 from tallyhouse.llm.sorted_runs import front_code, merge_runs
-from tallyhouse.llm.suffix_dedup import _plan_exchange, remove_repeats
+from tallyhouse.llm.suffix_dedup import remove_repeats
+from tallyhouse.llm.suffix_sort import Sizing, survey_seeds
 from tests.llm.corpus import DOCS, by_id, numbered, prose, table
 from tests.support import bag, frame
 
@@ -46,8 +47,11 @@ def test_merging_gives_the_sorted_order_and_its_common_prefixes(runs):
     assert shared.tolist() == [len(commonprefix(pair)) for pair in zip([b"", *merged], merged)]
 
 
-@pytest.mark.parametrize("window", [1, 7, 30, 100])
-def test_texts_stitched_from_shared_scraps(spark, window):
+@pytest.mark.parametrize(
+    "window, sizing",
+    [(1, Sizing()), (7, Sizing()), (30, Sizing(20, fan_out=4)), (100, Sizing(fan_out=3))],
+)
+def test_texts_stitched_from_shared_scraps_with_and_without_relays(spark, window, sizing):
     draw = random.Random(window)
     source = "".join(draw.choices("ab é\0😀", k=1500)) + "a" * 150 + "xyz" * 60
 
@@ -56,16 +60,16 @@ def test_texts_stitched_from_shared_scraps(spark, window):
         return source[start : start + draw.randrange(2 * window + 3)]
 
     texts = ["".join(scrap() for _ in range(draw.randrange(6))) for _ in range(150)]
-    result = remove_repeats(numbered(spark, texts), window)
+    result = remove_repeats(numbered(spark, texts), window, sizing)
     assert outcome(result) == brute_force(dict(enumerate(texts)), window)
 
 
 def test_a_crowded_seed_is_spread_out_with_the_same_result(spark):
     line = prose(0, 17)[:90]
     texts = [prose(n, 9, "ab") + line + prose(-n, 9, "ab") for n in range(2500)]
-    docs = numbered(spark, texts)
-    assert len(_plan_exchange(docs, 100, 500).crowded_seeds) > 0
-    assert outcome(remove_repeats(docs, 100, 500)) == brute_force(dict(enumerate(texts)), 100)
+    docs, sizing = numbered(spark, texts), Sizing(bucket_suffixes=500)
+    assert len(survey_seeds(docs, 100, sizing)[1]) > 0
+    assert outcome(remove_repeats(docs, 100, sizing)) == brute_force(dict(enumerate(texts)), 100)
 
 
 def test_the_corpus(spark, data_dir):
