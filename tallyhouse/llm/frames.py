@@ -107,8 +107,8 @@ def annotate(
             results.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))
         return pa.chunked_array(results, pa.struct(arrow_fields)).combine_chunks()
 
-    # The output of a generator is never copied into filters, so the function runs once per row.
-    computed, name = F.explode(F.array(F.arrow_udf(in_portions, schema)(*inputs))), uuid4().hex
+    # Unless it is marked so, the optimizer copies the function into filters and runs it twice.
+    computed, name = F.arrow_udf(in_portions, schema).asNondeterministic()(*inputs), uuid4().hex
     return rows.withColumn(name, computed).drop(*schema.names).select("*", f"{name}.*").drop(name)
 
 
