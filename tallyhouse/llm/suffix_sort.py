@@ -37,7 +37,7 @@ _PIECES_IN_ARROW = pa.schema(
     {"range": pa.int64()} | dict.fromkeys(["numbers", "tails", "contexts", "settled"], pa.binary())
 )
 _RUN_BYTES = 32 << 20
-_SURVEY_STRIDE = 64
+_PROBE_STRIDE = 64
 _MAX_CROWDED_SEEDS = 100_000
 
 
@@ -51,7 +51,7 @@ class Sizing:
 
 def exchange_suffixes(texts: DataFrame, window: int, sizing: Sizing) -> GroupedData:
     """The pieces of each bucket, for ``MergedPieces``. Every ``doc_id`` must be unique."""
-    buckets, crowded_seeds = survey_seeds(texts, window, sizing)
+    buckets, crowded_seeds = plan_buckets(texts, window, sizing)
     levels = max(1, math.ceil(math.log(buckets, sizing.fan_out)))
     widths = [math.ceil(buckets ** (1 / levels)) ** level for level in reversed(range(levels))]
 
@@ -82,15 +82,15 @@ def exchange_suffixes(texts: DataFrame, window: int, sizing: Sizing) -> GroupedD
     return grouped(pieces, 1)
 
 
-def survey_seeds(texts: DataFrame, window: int, sizing: Sizing) -> tuple[int, np.ndarray]:
+def plan_buckets(texts: DataFrame, window: int, sizing: Sizing) -> tuple[int, np.ndarray]:
     """The number of buckets that the texts need, and the sorted hashes of the crowded seeds."""
-    surveyed = settle(map_batches(texts, partial(_survey, window), "seed long, record long"))
-    suffixes = surveyed.count() * _SURVEY_STRIDE
+    probed = settle(map_batches(texts, partial(_probe, window), "seed long, record long"))
+    suffixes = probed.count() * _PROBE_STRIDE
     buckets = max(shuffle_partitions(texts), math.ceil(suffixes / sizing.bucket_suffixes))
     crowded = (
-        surveyed.groupBy("seed")
+        probed.groupBy("seed")
         .agg(F.count_distinct("record").alias("records"))
-        .where(F.col("records") > max(4, suffixes / buckets / _SURVEY_STRIDE / 2))
+        .where(F.col("records") > max(4, suffixes / buckets / _PROBE_STRIDE / 2))
         .orderBy(F.desc("records"))
         .limit(_MAX_CROWDED_SEEDS)
     )
@@ -213,12 +213,12 @@ def _cut(run: Suffixes, settled: np.ndarray, width: int, buckets: int) -> pa.Rec
     return pa.RecordBatch.from_pylist(rows, _PIECES_IN_ARROW)
 
 
-def _survey(window: int, batches: Batches) -> Batches:
+def _probe(window: int, batches: Batches) -> Batches:
     """For one anchor in so many, the hashes of its seed and of all its bytes."""
     for batch in batches:
         text = AnchoredText(batch["text"], window)
         parts = [
-            anchors[scramble(anchors.place.view(np.uint64)) % _SURVEY_STRIDE == 0]
+            anchors[scramble(anchors.place.view(np.uint64)) % _PROBE_STRIDE == 0]
             for anchors in text.anchors()
         ]
         if parts:

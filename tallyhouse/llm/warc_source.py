@@ -5,6 +5,7 @@ import operator
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from uuid import uuid4
 
 import pyarrow as pa
@@ -56,7 +57,7 @@ class WarcSource(source.DataSource):
     """Reads and appends records with the columns of ``COLUMN_TYPES``.
 
     Reading takes the option ``partition_bytes``, and a schema of just the wanted columns. Writing
-    takes ``file_bytes`` and the gzip ``level``, 0 for plain files.
+    takes ``file_bytes``, the gzip ``level``, 0 for plain files, and the ``date`` of undated rows.
     """
 
     @classmethod
@@ -74,7 +75,9 @@ class WarcSource(source.DataSource):
         if overwrite:
             raise ValueError("Archives are never overwritten: append, or write to a new folder")
         file_bytes = int(self.options.get("file_bytes", 128 << 20))
-        return WarcWriter(self.options["path"], file_bytes, int(self.options.get("level", 1)))
+        level, now = int(self.options.get("level", 1)), datetime.now(UTC)
+        date = self.options.get("date", f"{now:%Y-%m-%dT%H:%M:%SZ}")
+        return WarcWriter(self.options["path"], file_bytes, level, date)
 
 
 class WarcReader(source.DataSourceReader):
@@ -143,6 +146,7 @@ class WarcWriter(source.DataSourceArrowWriter):
     path: str
     file_bytes: int
     level: int
+    date: str
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         files, folder = _open_file_system(self.path)
@@ -170,7 +174,7 @@ class WarcWriter(source.DataSourceArrowWriter):
                 files.delete_file(draft)
 
     def _encode(self, row: dict) -> bytes:
-        defaults = {"record_type": "resource", "record_id": f"<{uuid4().urn}>"}
+        defaults = {"record_type": "resource", "record_id": f"<{uuid4().urn}>", "date": self.date}
         headers = {
             header: value
             for name, header in HEADER_COLUMNS.items()

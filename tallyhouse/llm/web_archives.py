@@ -1,7 +1,6 @@
 """Storing web pages in WARC archives, each large payload once, and reading archives."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +38,7 @@ def read_warc(
     return spark.read.format("warc").schema(schema).load(path, **options)
 
 
-def archive_pages(
-    pages: DataFrame,
-    path: str,
-    captured_at: datetime | None = None,
-    min_shared_bytes: int = 1000,
-    **options,
-) -> None:
+def archive_pages(pages: DataFrame, path: str, min_shared_bytes: int = 1000, **options) -> None:
     """Append a record for each row of ``page_id``, ``url`` and ``html`` to a folder of archives.
 
     Of pages with equal payloads of at least ``min_shared_bytes``, the one with the largest id is a
@@ -69,11 +62,9 @@ def archive_pages(
         .where("copies > 1")
     )
     is_revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
-    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = lookup(rows, originals, ["sha1"]).select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id(F.col("page_id")).alias("record_id"),
-        F.lit(date).alias("date"),
         F.col("url").alias("target_uri"),
         F.concat(F.lit("sha1:"), "sha1").alias("payload_digest"),
         F.when(is_revisit, _record_id(F.col("original"))).alias("refers_to"),

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm.queries import repeated_passages
 from tallyhouse.llm.sorted_runs import front_code, merge_runs
 from tallyhouse.llm.suffix_dedup import remove_repeats
-from tallyhouse.llm.suffix_sort import Sizing, survey_seeds
+from tallyhouse.llm.suffix_sort import Sizing, plan_buckets
 from tests.llm.corpus import DOCS, by_id, numbered, prose, table
 from tests.support import bag, frame
 
@@ -68,7 +68,7 @@ def test_a_crowded_seed_is_spread_out_with_the_same_result(spark):
     line = prose(0, 17)[:90]
     texts = [prose(n, 9, "ab") + line + prose(-n, 9, "ab") for n in range(2500)]
     docs, sizing = numbered(spark, texts), Sizing(bucket_suffixes=500)
-    assert len(survey_seeds(docs, 100, sizing)[1]) > 0
+    assert len(plan_buckets(docs, 100, sizing)[1]) > 0
     assert outcome(remove_repeats(docs, 100, sizing)) == brute_force(dict(enumerate(texts)), 100)
 
 
