@@ -30,11 +30,11 @@ class ChangeLog:
         changes = self.table(warehouse).read()
         return self.fold(changes).select(*changes.columns)
 
-    def add(self, warehouse: Warehouse, batch: int, changes: DataFrame) -> None:
-        """Store the changes of the next batch. Storing the last batch again replaces it."""
+    def add(self, warehouse: Warehouse, batch: int, changes: DataFrame) -> DataFrame:
+        """Store and return the next batch's changes. Storing the last batch again replaces it."""
         table = self.table(warehouse)
         self._compact(table, batch)
-        table.replace_slice(str(batch), changes)
+        return table.replace_slice(str(batch), changes)
 
     def _compact(self, table: Table, batch: int) -> None:
         """Fold every ``fan_in`` finished batches into one slice, and so many of those in turn.

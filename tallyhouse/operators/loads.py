@@ -60,10 +60,3 @@ def delete_matching(table: Table, doomed: DataFrame, keys: Sequence[str]) -> Non
     if not keys:
         raise ValueError(f"Refusing to delete from {table.spec.name} without a condition")
     table.replace(without_keys(table.read(), doomed, keys))
-
-
-def compact(table: Table, slices: Sequence[str], max_appends: int = 24) -> None:
-    """Rewrite as a few evenly sized files each of the slices that many appends have fragmented."""
-    for name in slices:
-        if len(table.folders([name])) > max_appends:
-            table.replace_slice(name, table.read([name]).hint("rebalance"))

@@ -9,12 +9,11 @@ from tallyhouse.operators.aggregates import union_all
 from tallyhouse.operators.changelog import ChangeLog
 from tallyhouse.operators.dimensions import LOAD_DATE, load_dates
 from tallyhouse.operators.joins import without_keys
-from tallyhouse.operators.loads import compact
 from tallyhouse.payroll.dimensions import PAYSLIP, PAYSLIP_KEY
 from tallyhouse.payroll.periods import employee_months, period_months
 from tallyhouse.session import cached
 from tallyhouse.sources.folders import materialize
-from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.jobs import StreamJob
 
 # An extract is logged once, in a slice named after its date, so there is nothing to fold.
@@ -23,10 +22,11 @@ EXTRACT_LOG = ChangeLog(
     "data_execucao date, codigoempresa bigint, recebidas bigint, inseridas bigint",
     lambda logged: logged,
 )
-BILLABLE_EMPLOYEES = TableSpec(
+# An employee's month is added once. Keeping months together lets a read skip the others.
+BILLABLE_EMPLOYEES = ChangeLog(
     "state/billable_employees",
-    "codigoempresa bigint, codigofunccontr bigint, mes date, lote bigint",
-    slice_by="mes",
+    "codigoempresa bigint, codigofunccontr bigint, mes date",
+    lambda rows: rows.sortWithinPartitions("mes"),
 )
 BILLABLE_HEADCOUNT = ChangeLog(
     "warehouse/billable_headcount",
@@ -65,22 +65,22 @@ def keep_billable_headcount(
     """Keep the exact number of employees that each company would be billed for per month.
 
     The employees seen so far are a table and not stream state, because a stateful stream neither
-    combines repeats before its shuffle nor splits a hot key in a join. Each notes the batch
-    (``lote``) that brought it, and a batch writes and counts only those. ``periods`` is a fixed
-    table, resolved to months once.
+    combines repeats before its shuffle nor splits a hot key in a join. A batch writes and counts
+    only the employees that no earlier batch had. ``periods`` is a fixed table, resolved to months
+    once.
     """
     months = materialize(period_months(periods))
-    seen = warehouse.table(BILLABLE_EMPLOYEES)
+    seen = BILLABLE_EMPLOYEES.table(warehouse)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
+        earlier = seen.read(set(seen.slices()) - {str(number)})
         with cached(employee_months(batch, months).distinct()) as arrived:
-            touched = seen.slices_of(arrived)
-            known = seen.read(touched).join(arrived, arrived.columns, "left_semi")
+            touched = [month for (month,) in arrived.select("mes").distinct().collect()]
+            known = earlier.where(F.col("mes").isin(touched)).join(arrived, arrived.columns, "semi")
             new = without_keys(arrived, known, arrived.columns)
-            seen.append(new.withColumn("lote", F.lit(number)).hint("rebalance", "mes"))
-        compact(seen, touched)
-        gains = seen.read(touched).where(F.col("lote") == number).withColumn("empregados", F.lit(1))
-        BILLABLE_HEADCOUNT.add(warehouse, number, BILLABLE_HEADCOUNT.fold(gains))
+            added = BILLABLE_EMPLOYEES.add(warehouse, number, new)
+        gains = added.groupBy("codigoempresa", "mes").agg(F.count("*").alias("empregados"))
+        BILLABLE_HEADCOUNT.add(warehouse, number, gains)
 
     return StreamJob(warehouse, BILLABLE_HEADCOUNT, payslips.select(*PAYSLIP_KEY), apply_batch)
 

@@ -94,13 +94,3 @@ def test_a_failed_delete_leaves_all_rows(keyed):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         loads.delete_where(keyed, 1 / (F.col("company") - 2) < 0)
     assert keyed.read().count() == 3
-
-
-def test_compacting_rewrites_only_fragmented_slices_and_keeps_every_row(keyed):
-    for _ in range(2):
-        keyed.append(keyed.read(["1"]))
-    rows, untouched = bag(keyed.read()), keyed.folders(["2"])
-    loads.compact(keyed, ["1", "2"], max_appends=2)
-    assert bag(keyed.read()) == rows
-    assert len(keyed.read(["1"]).inputFiles()) == 1
-    assert keyed.folders(["2"]) == untouched
