@@ -30,12 +30,17 @@ def read_warc(
 
     Filters on header columns are applied before a block is decoded, and without ``payload`` and
     ``http_head`` among the ``columns`` none ever is. A damaged archive fails the read, naming the
-    file and the byte. Spark keeps the filters that it pushed down with the DataFrame, so call this
-    anew for each different filter.
+    file and the byte.
+
+    Spark keeps one set of pushed filters per loaded source. So to join or unite differently
+    filtered records in one query, call this once for each side.
     """
     register_warc(spark)
-    schema = ", ".join(f"`{name}` {COLUMN_TYPES[name]}" for name in columns)
-    return spark.read.format("warc").schema(schema).load(path, **options)
+    names = dict.fromkeys(["offset", *columns])
+    schema = ", ".join(f"`{name}` {COLUMN_TYPES[name]}" for name in names)
+    records = spark.read.format("warc").schema(schema).load(path, **options)
+    # A query without any filter would inherit the filters of the query before it.
+    return records.where(F.col("offset") >= 0).select(*columns)
 
 
 def archive_pages(pages: DataFrame, path: str, min_shared_bytes: int = 1000, **options) -> None:

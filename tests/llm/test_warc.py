@@ -60,6 +60,7 @@ def test_pushed_predicates_mean_what_they_mean_in_sql(spark, tmp_path):
         (tmp_path / f"{n}.warc").write_bytes(record(kind, b"x" * n, uri))
     columns = ["record_type", "target_uri", "content_length"]
     everything = read_warc(spark, str(tmp_path), columns, partition_bytes=200)
+    assert everything.where("record_type = 'request'").count() == 2 and everything.count() == 6
     assert 1 < everything.rdd.getNumPartitions() < 6
     loaded = spark.createDataFrame(everything.toArrow())
     for condition in (
