@@ -24,9 +24,8 @@ from tallyhouse.sources.folders import LoopState
 # Words are made of ASCII letters and digits and of all characters beyond ASCII.
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _BYTES_PER_STATE = 64
-_FINDINGS = """
-    n_words long, n_hit long, item_ids array<string>,
-    spans array<struct<first_word: long, end_word: long, start: long, end: long>>"""
+_SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
+_FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
 
 
 def find_contamination(
@@ -55,13 +54,13 @@ def find_contamination(
     named like the new ones are replaced; and an empty benchmark hits nothing.
     """
     windows = settle(_windows(benchmark, fields, window))
-    size = F.aggregate("words", F.lit(0), lambda sum_, word: sum_ + F.length(word))
+    size = F.aggregate("words", F.lit(0), lambda total, word: total + F.length(word))
     states, letters = windows.agg(F.sum(F.size("words")), F.sum(size)).fillna(0).first()
     parts = max(1, math.ceil((states * _BYTES_PER_STATE + letters) / automaton_bytes))
     part_of = F.pmod(F.xxhash64("item_id", "words"), F.lit(parts))
 
-    nothing = F.from_json(F.lit('{"item_ids": [], "spans": []}'), _FINDINGS)
-    docs = docs.withColumns({name: nothing[name] for name in ("item_ids", "spans")})
+    nothing_yet = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
+    docs = docs.withColumns(nothing_yet)
     state = LoopState()
     for part in range(parts):
         docs = _scan(state.advance(docs) if part else docs, windows.where(part_of == part))

@@ -57,16 +57,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return pack_documents(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack documents, with a checksum in place of each piece's ids."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize and pack documents, with a checksum beside each piece's ids."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = pack(tokenize(docs.select("doc_id", "text"), tokenizer_file, END_ID))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
