@@ -2,8 +2,12 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns of ``documents``.
+
+    spark-submit corpus_pipeline.py <folder of input tables> <new output folder>
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +16,8 @@ from tallyhouse.llm.frames import settle, use_all_cores
 from tallyhouse.llm.jaccard_join import remove_near_duplicates
 from tallyhouse.llm.language import fit_languages, remove_rejected
 from tallyhouse.llm.pii import redact_personal_data
-from tallyhouse.llm.queries import packing_manifest, read_table
+from tallyhouse.llm.queries import pack_documents, read_table
+from tallyhouse.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +55,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 4,096. A null text has the end token alone."""
-    return packing_manifest(use_all_cores(docs))
+    return pack_documents(use_all_cores(docs))
 
 
 STAGES = [
@@ -71,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
