@@ -15,11 +15,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import annotate
+from tallyhouse.llm.frames import annotate, settle
 from tallyhouse.operators.aggregates import nulls_last
 
 TURNS = "array<struct<role: string, text: string>>"
 _REMEMBERED_FINGERPRINTS = 100_000
+_PART_WITHOUT_NUMBERS = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -150,16 +151,26 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     return annotate(records, describe, fields, "record")
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """Fold rows of ``conv_id``, ``turn``, ``role`` and ``text`` into a row of ``turns`` each.
+def gather_turns(rows: DataFrame, part_turns: int = 1024) -> DataFrame:
+    """Fold rows of ``conv_id``, ``turn``, ``role`` and ``text`` into rows of ``turns``.
 
-    Turns are ordered by number with null last, then by role and text. Repeated rows stay, and a
-    null role or text is empty. A conversation is one training example, so like a document it must
-    fit in memory; rows without a ``conv_id`` belong to none and are left out.
+    A conversation is one row with a null ``part``. One of more than ``part_turns`` rows is a row
+    for each range of so many turn numbers instead, so that it never has to fit in one task. Its
+    formatted parts, in the order of ``part``, are exactly its formatted whole.
+
+    Turns are ordered by number with null last, then by role and text. Repeated rows stay, a null
+    role or text is empty, and rows without a ``conv_id`` are left out. Other columns are ignored.
     """
+    rows = rows.select("conv_id", "turn", "role", "text").dropna(subset="conv_id")
+    long_ones = settle(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    turn_range = F.coalesce(F.expr(f"turn DIV {part_turns:d}"), F.lit(_PART_WITHOUT_NUMBERS))
     said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     in_order = F.array_sort(F.collect_list(F.struct(nulls_last("turn"), said.alias("said"))))
-    return rows.dropna(subset="conv_id").groupBy("conv_id").agg(in_order["said"].alias("turns"))
+    return (
+        rows.join(long_ones, "conv_id", "left")
+        .groupBy("conv_id", F.when(F.col("count").isNotNull(), turn_range).alias("part"))
+        .agg(in_order["said"].alias("turns"))
+    )
 
 
 def field_paths(record: dict) -> set[str]:

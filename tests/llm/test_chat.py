@@ -1,16 +1,19 @@
 """Chat layouts and the template. All turns here are made up for the test."""
 
+import hashlib
 import json
 import random
 
 import pytest
 
+from tallyhouse.llm.chat_audit import digest_conversations
 from tallyhouse.llm.chat_layouts import TURNS, Layout, Turn, canonical_turns, gather_turns
 from tallyhouse.llm.chat_template import Template, format_turns, read_back
 from tests.llm.corpus import by_id
 from tests.support import bag, frame
 
 RECORDS = "id long, record string"
+ROWS = "conv_id long, turn long, role string, text string, count int"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
 
@@ -104,9 +107,25 @@ def test_markers_that_could_overlap_are_refused():
 def test_rows_are_gathered_in_a_fixed_order(spark):
     rows = [(1, None, "z", "z"), (1, 2, "b", None), (1, 2, None, "a"), (1, 10, "c", "c")]
     rows += [rows[0], (None, 1, "n", "n")]
-    gathered = gather_turns(frame(spark, "conv_id long, turn long, role string, text string", rows))
-    assert gathered.collect() == [(1, [("", "a"), ("b", ""), ("c", "c"), ("z", "z"), ("z", "z")])]
+    gathered = gather_turns(frame(spark, ROWS, rows))
+    assert gathered.collect() == [(1, None, [("", "a"), ("b", ""), ("c", "c"), *2 * [("z", "z")]])]
+
+
+@pytest.mark.parametrize("part_turns, n_parts", [(10_000, 2), (100, 32)])
+def test_a_huge_conversation_is_the_same_in_parts(spark, part_turns, n_parts):
+    huge = [(["user", "assistant"][n % 2], f"é<s>{n}") for n in range(3001)]
+    rows = [(1, number, *turn) for number, turn in zip([*range(3000), None], huge)]
+    rows += [(2, 500 * number, *turn) for number, turn in enumerate(EXCHANGE)]
+    gathered = gather_turns(frame(spark, ROWS, rows).repartition(3), part_turns)
+    assert gathered.count() == n_parts
+    digests = by_id(digest_conversations(format_turns(gathered)))
+    for key, turns in {1: huge, 2: EXCHANGE}.items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        hashes = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss)]
+        assert digests[key][1:5] == (len(turns), hashes[0], len(loss), hashes[1])
 
 
 def test_no_rows(spark):
     assert read_back(format_turns(canonical_turns(frame(spark, RECORDS, [])))).isEmpty()
+    assert digest_conversations(format_turns(gather_turns(frame(spark, ROWS, [])))).isEmpty()
