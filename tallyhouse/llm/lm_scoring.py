@@ -109,7 +109,7 @@ def train_model(
     coder = lexicon.commonest(_OWN_SYMBOLS)
     masses = _slot_masses(counts, coder)
     maxent = MaxEnt.untrained(masses, hash_bits)
-    experience = np.zeros(len(maxent.weights), np.float32)
+    experience = np.zeros(maxent.weights.shape[:-1], np.float32)
     for part in in_batches(docs, ["doc_id"], rounds):
         maxent, experience = _train_round(part.select("text"), coder, maxent, experience)
     total = sum(count for _, _, count in bands)
@@ -160,11 +160,11 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _count_tokens(batches: Batches) -> Batches:
     for batch in filter(len, batches):
-        split = (_split(batch["text"][portion]) for portion in text_portions(batch["text"]))
-        counted = [pa.table({"token": tokens, "n": np.bincount(at)}) for tokens, at, _ in split]
-        summed = pa.concat_tables(counted).group_by("token", False).aggregate([("n", "sum")])
-        columns = {"token": summed["token"].cast(pa.binary()), "count": summed["n_sum"]}
-        yield from pa.table(columns).to_batches()
+        texts = batch["text"]
+        words = [Words.of(texts[portion]).values for portion in text_portions(texts)]
+        tokens, counts = pa.chunked_array(words).value_counts().flatten()
+        yield pa.record_batch({"token": tokens.cast(pa.binary()), "count": counts})
+        yield pa.record_batch({"token": [END], "count": [len(texts)]})
 
 
 def _slot_masses(counts: DataFrame, coder: Lexicon) -> np.ndarray:
@@ -180,7 +180,7 @@ def _slot_masses(counts: DataFrame, coder: Lexicon) -> np.ndarray:
 def _train_round(
     texts: DataFrame, coder: Lexicon, maxent: MaxEnt, experience: np.ndarray
 ) -> tuple[MaxEnt, np.ndarray]:
-    """The model after one round, and the visits that a task has paid each row so far."""
+    """The model after one round, and the visits that a shard has paid each row so far."""
     shared = texts.sparkSession.sparkContext.broadcast((maxent, experience))
 
     def descend(batches: Batches) -> np.ndarray:
@@ -191,14 +191,14 @@ def _train_round(
                 vocabulary, places, offsets = _split(batch["text"][portion])
                 slots, symbols = coder.code(vocabulary)
                 local.learn(Tokens(slots[places], symbols[places], offsets), visits)
-        new = (visits - before).astype(np.float32)[:, None]
-        return np.hstack([(local.weights - start.weights) * new, new, new > 0])
+        new = (visits - before).astype(np.float32)[..., None]
+        return np.concatenate([(local.weights - start.weights) * new, new, new > 0], axis=-1)
 
-    sums = sum_over_tasks(texts, descend, len(experience) * (WIDTH + 2), np.float32)
+    sums = sum_over_tasks(texts, descend, experience.size * (WIDTH + 2), np.float32)
     shared.destroy()
-    changes, visits, tasks = np.hsplit(sums.reshape(len(experience), -1), [WIDTH, WIDTH + 1])
+    changes, visits, tasks = np.split(sums.reshape(*experience.shape, -1), [WIDTH, WIDTH + 1], -1)
     trained = replace(maxent, weights=maxent.weights + changes / np.maximum(visits, 1))
-    return trained, experience + (visits / np.maximum(tasks, 1)).ravel()
+    return trained, experience + (visits / np.maximum(tasks, 1))[..., 0]
 
 
 def _score(lexicon: Lexicon, slot_masses: np.ndarray, maxent: MaxEnt, texts: pa.Array) -> tuple:

@@ -17,6 +17,8 @@ SLOTS = WIDTH * WIDTH
 # The features, as distances back: the bigram, the trigram, and bigrams that skip one or two tokens.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 _BATCH_TOKENS = 2048
+_COLUMN_PAIRS = np.arange(_BATCH_TOKENS * WIDTH // 2).reshape(_BATCH_TOKENS, -1)
+_WHOLE_ROW = np.dtype((np.void, WIDTH * np.dtype(np.float32).itemsize))
 
 
 @dataclass(frozen=True)
@@ -37,69 +39,81 @@ class Tokens:
 
 @dataclass
 class MaxEnt:
-    """Fixed ``biases``, a row for the classes and one for each class, and hashed ``weights``."""
+    """Fixed ``biases``, a row for the classes and one for each class, and hashed ``weights``.
+
+    The axes of the weights are the level, the template, the hashed row and the outcome.
+    """
 
     biases: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def untrained(cls, slot_masses: np.ndarray, hash_bits: int) -> "MaxEnt":
-        """The model that ignores history. Each template has ``2 ** hash_bits`` rows per level."""
+        """The model that ignores history, with ``2 ** hash_bits`` rows per level and template."""
         masses = slot_masses.reshape(WIDTH, WIDTH)
         masses = np.vstack([masses.sum(axis=1), masses])
         biases = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(biases, np.zeros((2 * len(TEMPLATES) << hash_bits, WIDTH), np.float32))
+        return cls(biases, np.zeros((2, len(TEMPLATES), 1 << hash_bits, WIDTH), np.float32))
 
     def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The log probability of each token's slot, given the tokens before it."""
         result = np.zeros(len(tokens.slots))
-        for batch, bias_rows, rows, outcomes in self._choices(tokens):
-            odds, totals = self._odds(bias_rows, rows)
-            result[batch] += np.log10(odds[np.arange(len(odds)), outcomes] / totals)
+        for batch, level, given, rows, outcomes in self._choices(tokens):
+            odds, totals = self._odds(level, given, rows)
+            result[batch] += np.log10(odds.take(outcomes) / totals)
         return result
 
     def learn(self, tokens: Tokens, visits: np.ndarray) -> None:
-        """Take minibatch gradient steps on the log likelihood, counting each row's ``visits``.
-
-        A row's step shrinks as its evidence grows, and when one minibatch visits it many times.
-        """
-        columns = np.arange(WIDTH // 2)
-        for _, bias_rows, rows, outcomes in self._choices(tokens):
-            odds, totals = self._odds(bias_rows, rows)
+        """Take minibatch gradient steps on the log likelihood, counting each row's ``visits``."""
+        for _, level, given, rows, outcomes in self._choices(tokens):
+            odds, totals = self._odds(level, given, rows)
             gradient = np.multiply(odds, -1 / totals[:, None], out=odds)
-            gradient[np.arange(len(gradient)), outcomes] += 1
-            for feature_rows in rows:
-                touched, which, hits = np.unique(feature_rows, False, True, True)
-                visits[touched] += hits
-                # Seen as complex numbers, two columns are added at the price of one.
-                sums = np.zeros(len(touched) * len(columns), np.complex64)
-                cells = which[:, None] * len(columns) + columns
-                np.add.at(sums, cells.ravel(), gradient.view(np.complex64).ravel())
-                inertia = np.maximum(6 + visits[touched] / 12, hits / 2).astype(np.float32)
-                self.weights[touched] += sums.view(np.float32).reshape(-1, WIDTH) / inertia[:, None]
-
-    def _odds(self, bias_rows: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.biases.take(bias_rows, axis=0)
-        for feature_rows in rows:
-            logits += self.weights.take(feature_rows, axis=0)
+            gradient.ravel()[outcomes] += 1
+            for table, table_visits, own_rows in zip(self.weights[level], visits[level], rows):
+                _step(table, table_visits, own_rows, gradient)
+
+    def _odds(self, level: int, given: np.ndarray, rows: np.ndarray) -> tuple:
+        logits = self.biases.take(given, axis=0)
+        for table, own_rows in zip(self.weights[level], rows):
+            logits += table.take(own_rows, axis=0)
         odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
         return odds, odds @ np.ones(WIDTH, np.float32)
 
     def _choices(self, tokens: Tokens) -> Iterator[tuple]:
-        """For each minibatch and level: the bias rows, each feature's rows, and the outcomes."""
+        """For each minibatch and level: the bias rows, the features' rows and the true cells."""
         histories = np.zeros((len(TEMPLATES), len(tokens.slots)), np.uint32)
         for history, distances in zip(histories, TEMPLATES):
             for distance in distances:
                 history[:] = _mix(history + tokens.earlier(distance))
-        size = len(self.weights) // (2 * len(TEMPLATES))
-        regions = np.arange(0, len(self.weights), size).reshape(2, -1, 1)
         for first in range(0, len(tokens.slots), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
             classes, members = np.divmod(tokens.slots[batch].astype(np.uint32), WIDTH)
-            levels = zip(regions, (np.zeros_like(classes), classes + 1), (classes, members))
-            for region, given, outcomes in levels:
-                rows = region + (_mix(histories[:, batch] + given) & (size - 1))
-                yield batch, given, rows, outcomes
+            levels = [(np.zeros_like(classes), classes), (classes + 1, members)]
+            for level, (given, outcomes) in enumerate(levels):
+                rows = _mix(histories[:, batch] + given) & (self.weights.shape[2] - 1)
+                cells = np.arange(len(outcomes)) * WIDTH + outcomes
+                yield batch, level, given, rows.astype(np.intp), cells
+
+
+def _step(table: np.ndarray, visits: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+    """Add each token's gradient to its row of a table.
+
+    A row's step shrinks as its evidence grows, and when one minibatch visits it many times.
+    """
+    hits = np.bincount(rows)
+    touched = np.flatnonzero(hits > 0)
+    visits[touched] += hits[touched]
+    inertia = np.maximum(6 + visits[touched] / 12, hits[touched] / 2).astype(np.float32)
+
+    # Numpy scatters item by item, so pairs of columns and then whole rows are made one item.
+    places = np.empty_like(hits)
+    places[touched] = np.arange(len(touched))
+    sums = np.zeros((len(touched), WIDTH), np.float32)
+    pairs = _COLUMN_PAIRS.take(places.take(rows), axis=0).ravel()
+    np.add.at(sums.view(np.complex64).ravel(), pairs, gradient.view(np.complex64).ravel())
+    sums /= inertia[:, None]
+    sums += table.take(touched, axis=0)
+    table.view(_WHOLE_ROW).put(touched, sums.view(_WHOLE_ROW))
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
