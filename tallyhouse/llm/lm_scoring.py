@@ -8,6 +8,7 @@ Counts are exact and stay in a table that grows with the corpus. Tasks hold only
 frequent tokens; the rare ones are looked up by a join.
 """
 
+import math
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -36,6 +37,8 @@ _OWN_SLOTS = 9 * WIDTH
 _OWN_SYMBOLS = 1024
 _LONGEST_LEXICON_TOKEN = 64
 _COUNT_BANDS_PER_DOUBLING = 8
+_SHARD_TOKENS = 1_500_000
+_FEWEST_SHARDS, _MOST_SHARDS = 4, 16_384
 
 
 @dataclass(frozen=True)
@@ -87,9 +90,9 @@ def train_model(
 ) -> CorpusModel:
     """Count all tokens of ``text`` and fit the weights in one pass over all of them.
 
-    The rows are dealt into ``rounds`` by the hash of ``doc_id``. In a round every task descends the
-    gradient from the shared weights, and the changes are averaged by how often each task visited a
-    row. So the weights, unlike the counts, depend a little on the partitioning.
+    The rows are dealt by hash into ``rounds``, and those into shards. Each shard descends the
+    gradient from the shared weights, and the changes are averaged by how often each shard visited
+    a row of weights. The shards follow from the data alone, so any cluster fits the same model.
 
     Every row counts, repeated or without an id, and a null text is empty. Without rows the model
     knows no token. Other columns are ignored.
@@ -110,9 +113,13 @@ def train_model(
     masses = _slot_masses(counts, coder)
     maxent = MaxEnt.untrained(masses, hash_bits)
     experience = np.zeros(maxent.weights.shape[:-1], np.float32)
-    for part in in_batches(docs, ["doc_id"], rounds):
-        maxent, experience = _train_round(part.select("text"), coder, maxent, experience)
     total = sum(count for _, _, count in bands)
+    shards = min(max(math.ceil(total / rounds / _SHARD_TOKENS), _FEWEST_SHARDS), _MOST_SHARDS)
+    draw = F.hash("doc_id", "text")
+    for part in in_batches(docs, ["doc_id"], rounds):
+        dealt = part.repartitionById(shards, F.pmod(draw, F.lit(shards)))
+        texts = dealt.sortWithinPartitions(draw, "text").select("text")
+        maxent, experience = _train_round(texts, coder, maxent, experience)
     return CorpusModel(counts, total, max(sizes, default=0), lexicon, masses, maxent)
 
 

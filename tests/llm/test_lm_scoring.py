@@ -61,6 +61,13 @@ def test_skip_features_learn_what_a_bigram_cannot(spark):
     assert right.score > wrong.score + 2
 
 
+def test_the_model_does_not_depend_on_the_partitioning(spark):
+    docs = numbered(spark, [prose(n, 400, "abc") for n in range(100)])
+    one, other = (train_model(docs.repartition(n), rounds=1, hash_bits=6) for n in (1, 7))
+    assert one.maxent.weights.any()
+    assert np.allclose(one.maxent.weights, other.maxent.weights, atol=1e-6)
+
+
 def test_the_probabilities_of_all_slots_add_up_to_one():
     draw = np.random.default_rng(0)
     model = MaxEnt.untrained(draw.random(SLOTS) + 0.5, hash_bits=5)
