@@ -60,4 +60,5 @@ def stream_request_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_contract_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known state of every contract in the billing API."""
     answers = _feed(spark, data_dir, "contratos_respostas")
-    return replay(api_logs.keep_contract_state(Warehouse.scratch(spark), answers.stream), answers)
+    job = api_logs.keep_contract_state(Warehouse.scratch(spark), answers.stream)
+    return replay(job, answers).drop("documento")
