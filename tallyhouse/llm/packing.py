@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import Batches, map_batches
 from tallyhouse.llm.tokens import ID_TYPE
+from tallyhouse.operators.tuning import shuffle_partitions
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
 _PIECES_PER_BATCH = 1024
@@ -56,7 +57,8 @@ def pack(
             arrays = [pa.array(column, pa.int64()) for column in numbers]
             yield pa.record_batch([*arrays, pa.array(ids, pa.binary())], [*names, "ids"])
 
-    in_order = rows.repartition("shard").sortWithinPartitions("shard", "doc_id", "ids")
+    dealt = rows.repartitionById(min(shards, shuffle_partitions(rows)), F.col("shard").cast("int"))
+    in_order = dealt.sortWithinPartitions("shard", "doc_id", "ids")
     return map_batches(in_order, pack_shards, f"{_PIECES}, ids binary")
 
 
