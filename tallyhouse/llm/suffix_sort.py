@@ -56,10 +56,10 @@ def exchange_suffixes(texts: DataFrame, window: int, sizing: Sizing) -> GroupedD
     widths = [math.ceil(buckets ** (1 / levels)) ** level for level in reversed(range(levels))]
 
     def grouped(pieces: DataFrame, width: int) -> GroupedData:
-        """A range is shared by as many tasks as it has buckets."""
-        laned = pieces.withColumn("lane", F.pmod(F.xxhash64("numbers", "settled"), F.lit(width)))
-        dealt = laned.repartition(shuffle_partitions(texts), "range", "lane")
-        return dealt.groupBy("range", "lane")
+        """A range is shared by as many merges as it has buckets."""
+        lane = F.pmod(F.xxhash64("numbers", "settled"), F.lit(width))
+        addressed = pieces.withColumn("merge", (F.col("range") * width + lane).cast("int"))
+        return addressed.repartitionById(shuffle_partitions(texts), "merge").groupBy("merge")
 
     def send_runs(batches: Batches) -> Batches:
         for batch in batches:
@@ -86,7 +86,8 @@ def plan_buckets(texts: DataFrame, window: int, sizing: Sizing) -> tuple[int, np
     """The number of buckets that the texts need, and the sorted hashes of the crowded seeds."""
     probed = settle(map_batches(texts, partial(_probe, window), "seed long, record long"))
     suffixes = probed.count() * _PROBE_STRIDE
-    buckets = max(shuffle_partitions(texts), math.ceil(suffixes / sizing.bucket_suffixes))
+    partitions = shuffle_partitions(texts)
+    buckets = partitions * max(1, math.ceil(suffixes / sizing.bucket_suffixes / partitions))
     crowded = (
         probed.groupBy("seed")
         .agg(F.count_distinct("record").alias("records"))
