@@ -24,6 +24,7 @@ from tallyhouse.sources.folders import Folder, materialize
 Batches = Iterator[pa.RecordBatch]
 
 PORTION_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_BYTES_PER_CORE = 8 << 20
 _SUM_SHARD_VALUES = 1 << 15
 _SUM_FAN_IN = 512
@@ -31,7 +32,13 @@ _supplied_contexts: WeakSet = WeakSet()
 
 
 def supply_executors(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed on them."""
+    """Send this library to the executors, once, so that it need not be installed on them.
+
+    Unless the session has chosen a size, Arrow batches are also made smaller: each is held several
+    times outside the JVM's heap, and batches of documents reach the limit.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "14m")
     if spark.sparkContext in _supplied_contexts:
         return
     package, content = Path(tallyhouse.__file__).parent, io.BytesIO()

@@ -12,7 +12,7 @@ from tallyhouse.llm.arrays import binaries, flat_bytes, offsets_of
 from tallyhouse.llm.frames import annotate
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
 _WORDS_PER_CALL = 4096
 
