@@ -47,6 +47,11 @@ def minus(left: Column, right: Column) -> Column:
     return _written(weighted_sum((1, widen(left)), (-1, widen(right)))).cast(AMOUNT)
 
 
+def negated(amount: Column) -> Column:
+    """An amount with the other sign. Spark's own minus sign rounds to 34 digits."""
+    return F.replace(F.concat(F.lit("-"), amount.cast("string")), F.lit("--")).cast(AMOUNT)
+
+
 def sum_or_zero(value: Column) -> Column:
     """An aggregate sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
