@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -46,8 +47,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     A small load then doesn't leave the cluster idle while others wait. Every step runs to its
     end; after that the first failure, if any, is raised.
     """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 

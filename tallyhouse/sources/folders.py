@@ -1,10 +1,15 @@
 """Folders on any file system that Spark can write to, and scratch space shared by the cluster."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_begun_in_block: ContextVar[list["LoopState"]] = ContextVar("begun_in_block")
+
 
 class Folder:
     """A folder reached through the session's Hadoop settings: local, HDFS or an object store."""
@@ -81,7 +86,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, it
     also gives the optimizer the true size, and lets later reads skip columns.
     """
-    return _write_and_read(rows, Folder.scratch(rows.sparkSession, "step"))
+    return LoopState().advance(rows)
 
 
 class LoopState:
@@ -89,20 +94,39 @@ class LoopState:
 
     def __init__(self) -> None:
         self._latest: Folder | None = None
+        _begun_in_block.get([]).append(self)
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state. The state before it can no longer be read afterwards."""
-        previous, self._latest = self._latest, Folder.scratch(rows.sparkSession, "pass")
-        stored = _write_and_read(rows, self._latest)
-        if previous:
-            previous._files.delete(previous._entry(), True)
-        return stored
-
-
-def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        folder = Folder.scratch(rows.sparkSession, "step")
+        path = f"{folder.path}/rows"
+        rows.write.parquet(path)
+        self.discard()
+        self._latest = folder
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def discard(self) -> None:
+        """Remove the folder that the latest pass made."""
+        if self._latest:
+            self._latest._files.delete(self._latest._entry(), True)
+            self._latest._files.cancelDeleteOnExit(self._latest._entry())
+            self._latest = None
+
+
+@contextmanager
+def interim_results() -> Iterator[None]:
+    """When a block ends, free what ``materialize`` and the loops begun in it have stored.
+
+    The block must leave its outcome in a table, or in a ``LoopState`` begun before it.
+    """
+    begun: list[LoopState] = []
+    outer = _begun_in_block.set(begun)
+    try:
+        yield
+    finally:
+        _begun_in_block.reset(outer)
+        for state in begun:
+            state.discard()
 
 
 def _shared_root(spark: SparkSession) -> str:

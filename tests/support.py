@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.api import Connection, Credentials
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.raw import SCHEMAS
 
 # The columns that are never null, and the tables whose first column is unique.
@@ -133,3 +134,9 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
     assert got_doubles == pytest.approx(expected_doubles, rel=1e-9)
     return got.total()
+
+
+def stored_steps(spark: SparkSession) -> set[str]:
+    """The names of the interim results that lie in the session's scratch space."""
+    root = Folder(spark, Folder.scratch(spark, "probe").path.rpartition("/")[0])
+    return {name for name in root.names() if name.startswith("step-")}
