@@ -18,6 +18,7 @@ from tallyhouse.llm.language import fit_languages, remove_rejected
 from tallyhouse.llm.pii import redact_personal_data
 from tallyhouse.llm.queries import pack_documents, read_table
 from tallyhouse.session import build_session
+from tallyhouse.sources.folders import LoopState, interim_results
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,11 +71,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet to shared scratch space.
 
+    Once a result is written, the one before it and the stage's working tables are freed, so that
+    space never holds more than two copies of the corpus.
+
     No documents give no rows. Further columns are carried along untouched until the last stage.
     """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs, kept = spark.read.parquet(f"{sf_dir}/documents.parquet"), LoopState()
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        with interim_results():
+            docs = settle(stage(spark, docs, sf_dir), kept)
     return docs
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 import tallyhouse
 from tallyhouse.llm.arrays import portions
 from tallyhouse.session import configured
-from tallyhouse.sources.folders import Folder, materialize
+from tallyhouse.sources.folders import Folder, LoopState
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -51,11 +51,14 @@ def supply_executors(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """``materialize``, and free the shuffle files behind the rows, which can be corpus-sized."""
+def settle(rows: DataFrame, state: LoopState | None = None) -> DataFrame:
+    """``materialize``, and free the shuffle files behind the rows, which can be corpus-sized.
+
+    Given a ``state``, the rows take the place of those that it held.
+    """
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with configured(rows.sparkSession, cleanup):
-        return materialize(rows)
+        return (state or LoopState()).advance(rows)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from corpus_pipeline import STAGES, run
 from tallyhouse.sources.folders import materialize
 from tests.llm.corpus import by_id, prose
-from tests.support import frame
+from tests.support import frame, stored_steps
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, spans int, row int"
 QUESTION = prose(100, 12)
@@ -47,6 +47,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert {piece.doc_id for piece in pieces} == result.keys()
 
 
-def test_no_documents_give_no_sequences(spark, folder):
+def test_no_documents_give_no_sequences_and_only_the_result_is_left(spark, folder):
     frame(spark, COLUMNS, []).write.parquet(f"{folder}/documents.parquet")
+    before = stored_steps(spark)
     assert run(spark, folder).isEmpty()
+    assert len(stored_steps(spark) - before) == 1
