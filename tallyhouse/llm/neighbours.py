@@ -16,13 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binaries, run_offsets
+from tallyhouse.llm.arrays import binaries
 from tallyhouse.llm.frames import Batches, map_batches, settle
 from tallyhouse.operators.tuning import shuffle_partitions
 
 _INDEX = "vec_id long, embedding array<double>, code binary, alignment float, spread float"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_BLOCK_VALUES = 1 << 22
 _QUERIES_AT_ONCE = 128
+_CANDIDATES_AT_ONCE = 4096
 _VALUES_AT_ONCE = 1 << 20
 
 
@@ -66,7 +68,7 @@ def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> BitIn
 
 
 def search(
-    index: BitIndex, queries: DataFrame, k: int, deviations: float = 3.0, block_rows: int = 4096
+    index: BitIndex, queries: DataFrame, k: int, deviations: float = 3.0, block_rows: int = 32_768
 ) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -75,14 +77,14 @@ def search(
     ``k`` gets them all. ``score`` is the exact cosine, and ties go to the smaller id. A neighbour
     is missed only if its estimate is more than ``deviations`` spreads too low.
 
-    Both sides are cut into blocks of about ``block_rows``. Each two blocks meet in one tile, which
-    returns ``k`` rows per query, so equal vectors cause no skew.
+    Both sides are cut into blocks of at most about ``block_rows`` and 32 MB. Each two blocks meet
+    in one tile, which returns ``k`` rows per query, so equal vectors cause no skew. A tile scans
+    its codes in slabs, and the best found so far raise the bar for measuring in the next slab.
     """
     if k < 1:
         raise ValueError("At least one neighbour must be asked for")
     queries = settle(_usable(queries))
-    sizes = queries.count(), index.rows.count()
-    query_blocks, blocks = (max(1, math.ceil(size / block_rows)) for size in sizes)
+    query_blocks, blocks = (_count_blocks(rows, block_rows) for rows in (queries, index.rows))
     tile, rotation = ["query_block", "block", "length"], (index.min_bits, index.seed)
 
     def tiled(rows: DataFrame, query_block: Column, block: Column):
@@ -92,9 +94,14 @@ def search(
     def search_tile(some_queries: pa.Table, candidates: pa.Table) -> pa.Table:
         if len(some_queries) == 0 or len(candidates) == 0:
             return _FOUND.empty_table()
-        block = _Block(candidates, deviations)
-        parts = some_queries.combine_chunks().to_batches(_QUERIES_AT_ONCE)
-        return pa.concat_tables(block.nearest(part, k, *rotation) for part in parts)
+        parts = some_queries.sort_by("vec_id").combine_chunks().to_batches(_QUERIES_AT_ONCE)
+        searches = [_Search(part, k, *rotation) for part in parts]
+        # Ties go to the smaller id, so no query can want more copies than k and its own.
+        for rows in _first_copies(candidates, k + 1).to_batches(_CANDIDATES_AT_ONCE):
+            slab = _Slab(rows, deviations)
+            for each in searches:
+                each.visit(slab)
+        return pa.concat_tables(each.found() for each in searches)
 
     found = (
         tiled(queries, _own_block(query_blocks), _every_block(blocks))
@@ -105,43 +112,77 @@ def search(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-class _Block:
-    """The indexed vectors of one tile."""
+class _Slab:
+    """Some indexed vectors, with their codes unpacked for one matrix product."""
 
-    def __init__(self, rows: pa.Table, deviations: float) -> None:
-        self._ids, self._vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
-        self._norms = _norms(self._vectors)
+    def __init__(self, rows: pa.RecordBatch, deviations: float) -> None:
+        self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+        self.norms = _norms(self.vectors)
         codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(rows), -1)
         signs = np.unpackbits(codes, axis=1) * np.float32(2) - 1
-        self._decoded = signs / (math.sqrt(signs.shape[1]) * rows["alignment"].to_numpy()[:, None])
-        self._margins = deviations * rows["spread"].to_numpy()
-
-    def nearest(self, queries: pa.RecordBatch, k: int, min_bits: int, seed: int) -> pa.Table:
-        """Measure the ``k`` best estimates, then all whose upper bound reaches the worst one."""
-        ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
-        estimates = _rotated(vectors, min_bits, seed) @ self._decoded.T
-        estimates[ids[:, None] == self._ids] = -np.inf
-        to_beat = np.full((len(ids), 1), np.finfo(float).min)
-        if len(self._ids) > k:
+        self.decoded = signs / (math.sqrt(signs.shape[1]) * rows["alignment"].to_numpy()[:, None])
+        self.margins = deviations * rows["spread"].to_numpy()
+
+
+class _Search:
+    """Some queries, each with the ``k`` nearest in the slabs that it has visited."""
+
+    def __init__(self, queries: pa.RecordBatch, k: int, min_bits: int, seed: int) -> None:
+        self._ids, self._vectors = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
+        self._norms, self._rotated = _norms(self._vectors), _rotated(self._vectors, min_bits, seed)
+        self._k, self._owners = k, np.arange(len(queries)).repeat(k)
+        self._nearest = np.zeros((len(queries), k), np.int64)
+        self._scores = np.full((len(queries), k), -np.inf)
+
+    def visit(self, slab: _Slab) -> None:
+        """Measure the vectors whose upper bound reaches a query's worst neighbour.
+
+        While there are not yet ``k`` neighbours, the ``k`` best estimates stand in for them.
+        """
+        estimates, k = self._rotated @ slab.decoded.T, self._k
+        estimates[self._ids[:, None] == slab.ids] = -np.inf
+        to_beat = np.maximum(self._scores[:, -1:], np.finfo(float).min)
+        if np.isinf(self._scores).any() and len(slab.ids) > k:
             promising = np.argpartition(estimates, -k, axis=1)[:, -k:]
-            measured = self._cosines(vectors, np.arange(len(ids)).repeat(k), promising.ravel())
+            measured = self._cosines(slab, self._owners, promising.ravel())
             to_beat = measured.reshape(-1, k).min(axis=1, keepdims=True)
             np.put_along_axis(estimates, promising, np.inf, axis=1)
 
-        query, candidate = np.nonzero(estimates + self._margins >= to_beat)
-        scores = self._cosines(vectors, query, candidate)
-        offsets = run_offsets(query)
-        place = np.arange(len(query)) - np.repeat(offsets[:-1], np.diff(offsets))
-        best = np.lexsort((self._ids[candidate], -scores, query))[place < k]
-        return pa.table([ids[query[best]], self._ids[candidate[best]], scores[best]], _FOUND)
+        query, candidate = np.nonzero(estimates + slab.margins >= to_beat)
+        scores = np.append(self._scores, self._cosines(slab, query, candidate))
+        ids, owners = np.append(self._nearest, slab.ids[candidate]), np.append(self._owners, query)
+        order = np.lexsort((ids, -scores, owners))
+        best = order[np.searchsorted(owners[order], self._owners).reshape(-1, k) + np.arange(k)]
+        self._nearest, self._scores = ids[best], scores[best]
 
-    def _cosines(self, vectors: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+    def found(self) -> pa.Table:
+        columns = [self._ids[self._owners], self._nearest.ravel(), self._scores.ravel()]
+        return pa.table(columns, _FOUND).filter(np.isfinite(columns[-1]))
+
+    def _cosines(self, slab: _Slab, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
         """Summed row by row, not by a matrix product, so that equal vectors tie exactly."""
-        products, step = np.empty(len(query)), max(1, _VALUES_AT_ONCE // vectors.shape[1])
+        own, others = self._vectors, slab.vectors
+        products, step = np.empty(len(query)), max(1, _VALUES_AT_ONCE // own.shape[1])
         for first in range(0, len(query), step):
             some = slice(first, first + step)
-            products[some] = (vectors[query[some]] * self._vectors[candidate[some]]).sum(axis=1)
-        return products / (_norms(vectors)[query] * self._norms[candidate])
+            products[some] = (own[query[some]] * others[candidate[some]]).sum(axis=1)
+        return products / (self._norms[query] * slab.norms[candidate])
+
+
+def _first_copies(rows: pa.Table, copies: int) -> pa.Table:
+    """The rows in the order of their ids, with only the first ``copies`` of equal vectors."""
+    rows = rows.sort_by("vec_id")
+    vectors = _matrix(rows["embedding"])
+    content = vectors.view(f"S{vectors[0].nbytes}").ravel()
+    order = np.argsort(content, kind="stable")
+    wanted = np.ones(len(rows), bool)
+    wanted[order[copies:]] = content[order[copies:]] != content[order[:-copies]]
+    return rows.filter(wanted).combine_chunks()
+
+
+def _count_blocks(rows: DataFrame, block_rows: int) -> int:
+    count, values = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.size("embedding")))).first()
+    return max(1, math.ceil(count / block_rows), math.ceil(values / _BLOCK_VALUES))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.neighbours import build_index, search
@@ -53,6 +54,17 @@ def test_equal_vectors_tie_by_id(spark):
     assert bag(found.drop("score")) == bag(expected)
 
 
+def test_a_large_tile_with_a_third_of_copies(spark):
+    vectors = np.random.default_rng(1).normal(size=(15_000, 16))
+    vectors[::3] = vectors[0]
+    ids = list(range(len(vectors)))
+    rows = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors.tolist()}))
+    found = search(build_index(rows), rows.where("vec_id % 250 = 0"), 5).collect()
+    assert recall([row for row in found if row.query_id % 3], ids, vectors, 5) >= 0.99
+    for query, expected in [(0, [3, 6, 9, 12, 15]), (750, [0, 3, 6, 9, 12])]:
+        assert [row.vec_id for row in sorted(found) if row.query_id == query] == expected
+
+
 def test_odd_rows(spark):
     usable = [(1, [1e300, 0.0]), (2, [0.0, 1e-300]), (2, [0.0, 1e-300]), (3, [1.0, 2.0, 3.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
