@@ -20,7 +20,6 @@ from tallyhouse.operators.aggregates import nulls_last
 
 TURNS = "array<struct<role: string, text: string>>"
 _REMEMBERED_FINGERPRINTS = 100_000
-_PART_WITHOUT_NUMBERS = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -154,22 +153,28 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 def gather_turns(rows: DataFrame, part_turns: int = 1024) -> DataFrame:
     """Fold rows of ``conv_id``, ``turn``, ``role`` and ``text`` into rows of ``turns``.
 
-    A conversation is one row with a null ``part``. One of more than ``part_turns`` rows is a row
-    for each range of so many turn numbers instead, so that it never has to fit in one task. Its
-    formatted parts, in the order of ``part``, are exactly its formatted whole.
+    A conversation is one row with a null ``part``. One of more than ``part_turns`` rows is sorted
+    across tasks and cut into parts of at most so many rows, even if all share a turn number, so
+    that it never has to fit in one task. Its formatted parts, in the order of ``part``, are exactly
+    its formatted whole; the values of ``part`` mean nothing else.
 
     Turns are ordered by number with null last, then by role and text. Repeated rows stay, a null
     role or text is empty, and rows without a ``conv_id`` are left out. Other columns are ignored.
     """
-    rows = rows.select("conv_id", "turn", "role", "text").dropna(subset="conv_id")
-    long_ones = settle(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
-    turn_range = F.coalesce(F.expr(f"turn DIV {part_turns:d}"), F.lit(_PART_WITHOUT_NUMBERS))
     said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    in_order = F.array_sort(F.collect_list(F.struct(nulls_last("turn"), said.alias("said"))))
+    placed = F.struct(nulls_last("turn").alias("place"), said.alias("said")).alias("placed")
+    rows = rows.select("conv_id", placed).dropna(subset="conv_id")
+    long_ones = settle(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    parted = settle(
+        rows.join(long_ones, "conv_id", "left_semi")
+        .orderBy("conv_id", "placed")
+        .withColumn("part", F.expr(f"monotonically_increasing_id() DIV {part_turns:d}"))
+    )
     return (
-        rows.join(long_ones, "conv_id", "left")
-        .groupBy("conv_id", F.when(F.col("count").isNotNull(), turn_range).alias("part"))
-        .agg(in_order["said"].alias("turns"))
+        rows.join(long_ones, "conv_id", "left_anti")
+        .unionByName(parted, allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list("placed"))["said"].alias("turns"))
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.llm.chat_audit import digest_conversations
 from tallyhouse.llm.chat_layouts import TURNS, Layout, Turn, canonical_turns, gather_turns
 from tallyhouse.llm.chat_template import Template, format_turns, read_back
+from tallyhouse.session import configured
 from tests.llm.corpus import by_id
 from tests.support import bag, frame
 
@@ -126,6 +127,15 @@ def test_a_huge_conversation_is_the_same_in_parts(spark, part_turns, n_parts):
         assert digests[key][1:5] == (len(turns), hashes[0], len(loss), hashes[1])
 
 
+def test_parts_stay_small_when_all_rows_share_a_turn_number(spark):
+    texts = sorted(f"{n:04}" if n % 3 else "again" for n in range(900))
+    rows = frame(spark, ROWS, [(1, None, "user", text) for text in texts]).repartition(3)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = sorted(gather_turns(rows, part_turns=50).collect())
+    assert max(len(part.turns) for part in parts) == 50
+    assert [turn.text for part in parts for turn in part.turns] == texts
+
+
 def test_no_rows(spark):
     assert read_back(format_turns(canonical_turns(frame(spark, RECORDS, [])))).isEmpty()
     assert digest_conversations(format_turns(gather_turns(frame(spark, ROWS, [])))).isEmpty()
