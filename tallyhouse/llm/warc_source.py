@@ -36,7 +36,7 @@ COLUMN_TYPES = {
     "payload": "binary",
 }
 _BLOCK_COLUMNS = {"http_head", "payload"}
-_FILTERABLE = {(name,) for name, kind in COLUMN_TYPES.items() if kind in ("string", "long")}
+_FILTERABLE = [name for name, kind in COLUMN_TYPES.items() if kind in ("string", "long")]
 _COMPARISONS = {
     source.EqualTo: operator.eq,
     source.LessThan: operator.lt,
@@ -56,8 +56,9 @@ _READ_BUFFER = 1 << 20
 class WarcSource(source.DataSource):
     """Reads and appends records with the columns of ``COLUMN_TYPES``.
 
-    Reading takes the option ``partition_bytes``, and a schema of just the wanted columns. Writing
-    takes ``file_bytes``, the gzip ``level``, 0 for plain files, and the ``date`` of undated rows.
+    Reading takes the option ``partition_bytes``, and a schema of just the wanted columns, in which
+    any further string column stands for the header of its name. Writing takes ``file_bytes``, the
+    gzip ``level``, 0 for plain files, and the ``date`` of undated rows.
     """
 
     @classmethod
@@ -81,15 +82,20 @@ class WarcSource(source.DataSource):
 
 
 class WarcReader(source.DataSourceReader):
-    """Tests pushed predicates on a record's headers, and decodes the block only after that."""
+    """Tests pushed predicates on a record's headers, and decodes the block only after that.
+
+    Predicates on ``file`` are tested while planning, so that other archives are never opened.
+    """
 
     def __init__(self, path: str, schema: pa.Schema, partition_bytes: int) -> None:
         self._path, self._schema, self._partition_bytes = path, schema, partition_bytes
+        self._further_headers = [name for name in schema.names if name not in COLUMN_TYPES]
         self._filters: list[source.Filter] = []
 
     def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
-        self._filters = [each for each in filters if _is_supported(each)]
-        return [each for each in filters if not _is_supported(each)]
+        filterable = {*_FILTERABLE, *self._further_headers}
+        self._filters = [each for each in filters if _tested_column(each) in filterable]
+        return [each for each in filters if _tested_column(each) not in filterable]
 
     def partitions(self) -> list[source.InputPartition]:
         """Whole files, largest first; small ones share a partition. A member can't be split."""
@@ -115,10 +121,14 @@ class WarcReader(source.DataSourceReader):
 
     def _archives(self) -> list[FileInfo]:
         files, path = _open_file_system(self._path)
-        if (named := files.get_file_info(path)).is_file:
-            return [named]
-        listed = files.get_file_info(FileSelector(path, recursive=True))
-        return [each for each in listed if each.is_file and each.path.endswith(_SUFFIXES)]
+        archives = [files.get_file_info(path)]
+        if not archives[0].is_file:
+            listed = files.get_file_info(FileSelector(path, recursive=True))
+            archives = [each for each in listed if each.is_file and each.path.endswith(_SUFFIXES)]
+        tests = [each for each in self._filters if _tested_column(each) == "file"]
+        return [
+            each for each in archives if all(_holds(test, {"file": each.path}) for test in tests)
+        ]
 
     def _rows(self, paths: list[str]) -> Iterator[dict]:
         files, _ = _open_file_system(self._path)
@@ -128,6 +138,7 @@ class WarcReader(source.DataSourceReader):
                 try:
                     for offset, headers, read_block in scan_records(file):
                         row = {"file": path, "offset": offset} | _header_values(headers)
+                        row |= {name: headers.get(name.lower()) for name in self._further_headers}
                         if all(_holds(each, row) for each in self._filters):
                             yield row | _block_values(row, read_block) if wants_block else row
                 except DamagedArchive as error:
@@ -206,11 +217,12 @@ def _block_values(row: dict, read_block: Callable[[], bytes]) -> dict:
     return {"http_head": head + blank_line, "payload": payload}
 
 
-def _is_supported(condition: source.Filter) -> bool:
+def _tested_column(condition: source.Filter) -> str | None:
+    """The whole column that a predicate is about, if ``_holds`` knows that kind of predicate."""
     if isinstance(condition, source.Not):
-        return _is_supported(condition.child)
+        return _tested_column(condition.child)
     known = type(condition) in (*_COMPARISONS, source.IsNull, source.IsNotNull)
-    return known and condition.attribute in _FILTERABLE
+    return condition.attribute[0] if known and len(condition.attribute) == 1 else None
 
 
 def _holds(condition: source.Filter, row: dict) -> bool | None:

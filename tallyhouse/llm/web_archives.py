@@ -28,16 +28,17 @@ def read_warc(
 ) -> DataFrame:
     """The records of an archive, or of all archives under a folder.
 
-    Filters on header columns are applied before a block is decoded, and without ``payload`` and
-    ``http_head`` among the ``columns`` none ever is. A damaged archive fails the read, naming the
-    file and the byte.
+    The ``columns`` may also name any header, such as ``WARC-IP-Address``, which is null in a record
+    without it. Filters on header columns are applied before a block is decoded, and without
+    ``payload`` and ``http_head`` among the ``columns`` none ever is. Filters on ``file`` leave
+    other archives unopened. A damaged archive fails the read, naming the file and the byte.
 
     Spark keeps one set of pushed filters per loaded source. So to join or unite differently
     filtered records in one query, call this once for each side.
     """
     register_warc(spark)
     names = dict.fromkeys(["offset", *columns])
-    schema = ", ".join(f"`{name}` {COLUMN_TYPES[name]}" for name in names)
+    schema = ", ".join(f"`{name}` {COLUMN_TYPES.get(name, 'string')}" for name in names)
     records = spark.read.format("warc").schema(schema).load(path, **options)
     # A query without any filter would inherit the filters of the query before it.
     return records.where(F.col("offset") >= 0).select(*columns)
@@ -96,8 +97,8 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def records(record_type: str, *columns: str) -> DataFrame:
-        rows = read_warc(spark, path, ["record_type", "headers", *columns])
-        page_id = F.col("headers")[_PAGE_ID.lower()].cast("long")
+        rows = read_warc(spark, path, ["record_type", _PAGE_ID, *columns])
+        page_id = F.col(_PAGE_ID).cast("long")
         return rows.where(F.col("record_type") == record_type).withColumn("page_id", page_id)
 
     responses = settle(
@@ -111,7 +112,7 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     )
     targets = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     revisits = records("revisit", "refers_to").withColumnRenamed("refers_to", "record_id")
-    traced = revisits.drop("headers").join(targets, "record_id", "left")
+    traced = revisits.drop(_PAGE_ID).join(targets, "record_id", "left")
     return responses.unionByName(traced, allowMissingColumns=True).drop("record_id")
 
 

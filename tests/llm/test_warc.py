@@ -53,6 +53,25 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_any_header_can_be_selected_and_pushed_down(spark, tmp_path):
+    spoiled = bytearray(encode_record({"WARC-Truncated": "length"}, NOISE, 1))
+    spoiled[100_000] ^= 1
+    (tmp_path / "a.warc.gz").write_bytes(spoiled + record("response", b"fine", level=1))
+    assert bag(read_warc(spark, str(tmp_path), ["warc-truncated"])) == bag([("length",), (None,)])
+    records = read_warc(spark, str(tmp_path), ["WARC-Truncated", "payload"])
+    assert bag(records.where("`WARC-Truncated` IS NULL")) == bag([(None, b"fine")])
+
+
+def test_unwanted_archives_are_never_opened(spark, tmp_path):
+    (tmp_path / "good.warc").write_bytes(record("response", b"fine"))
+    (tmp_path / "bad.warc").write_bytes(b"no archive")
+    records = read_warc(spark, str(tmp_path), ["file", "payload"])
+    assert [row.payload for row in records.where("file LIKE '%/good.warc'").collect()] == [b"fine"]
+    assert records.where("file = 'neither'").isEmpty()
+    with pytest.raises(Exception, match="bad.warc: The record at byte 0"):
+        records.collect()
+
+
 def test_pushed_predicates_mean_what_they_mean_in_sql(spark, tmp_path):
     for n in range(6):
         uri = [None, f"http://site{n}.example/"][n % 2]
