@@ -28,6 +28,7 @@ from tallyhouse.payroll.dimensions import (
 )
 from tallyhouse.payroll.periods import employee_months, period_months
 from tallyhouse.session import run_together
+from tallyhouse.sources.folders import interim_results
 from tallyhouse.sources.warehouse import Table, TableSpec, Warehouse
 
 FACT = TableSpec(
@@ -170,7 +171,8 @@ def load_facts(
         rejected = billed_memberships(payroll, tenants).rejected
         warehouse.table(REJECTED_MEMBERSHIPS).replace_slices(segments, rejected)
 
-    stored, _ = run_together(warehouse.spark, store, quarantine)
+    with interim_results():
+        stored, _ = run_together(warehouse.spark, store, quarantine)
     return stored
 
 
