@@ -8,6 +8,7 @@ with which, and strings that reliable patterns point to are personal data too.
 from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,7 +90,8 @@ class Bootstrap:
     A pattern's confidence is the summed belief in its different instances, over their number plus
     ``doubt``. It is reliable from ``min_confidence`` on, if at least ``min_support`` of them are
     believed. Seeds have belief 1; other instances have that of their best reliable pattern. Each
-    of at most ``rounds`` lets the instances found so far vouch for further patterns.
+    of at most ``rounds`` lets the instances found so far vouch for further patterns, until one
+    changes no belief.
     """
 
     rounds: int = 3
@@ -243,6 +245,7 @@ def _believed_instances(
 
     state = LoopState()
     believed = state.advance(seeds.distinct())
+    total = _total_belief(believed)
     for _ in range(bootstrap.rounds):
         confidence = F.round(F.sum("belief") / (F.count("*") + bootstrap.doubt), 9)
         reliable = (
@@ -255,4 +258,12 @@ def _believed_instances(
         pointed_to = lookup(discoverable, reliable, ["pattern"], "inner")
         votes = pointed_to.select("value", F.col("confidence").alias("belief")).unionByName(seeds)
         believed = state.advance(votes.groupBy("value").agg(F.max("belief").alias("belief")))
+        before, total = total, _total_belief(believed)
+        if total == before:
+            break
     return believed
+
+
+def _total_belief(believed: DataFrame) -> Decimal | None:
+    """The exact sum. No belief ever falls, so while this stays the same, all of them do."""
+    return believed.agg(F.sum(F.col("belief").cast("decimal(28,9)"))).first()[0]
