@@ -40,9 +40,13 @@ def period_months(periods: DataFrame, months: Sequence[date] | None = None) -> D
 
 
 def employee_months(payslips: DataFrame, months: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The company, employee, ``mes`` and ``keep`` columns of payslips of the given periods."""
+    """The company, employee, ``mes`` and ``keep`` columns of payslips of the given periods.
+
+    The sides are merged, never broadcast. Spark judges them by the size of their files, and keys
+    compress so well that it would collect millions of them in one process as a small table.
+    """
     keyed = payslips.select(*PAYSLIP_KEY, *keep).where(F.col("codigofunccontr").isNotNull())
-    return lookup(keyed, months, PERIOD_KEY, "inner").drop("codigopercalculo")
+    return lookup(keyed, months.hint("merge"), PERIOD_KEY, "inner").drop("codigopercalculo")
 
 
 def amendment_origins(periods: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.operators.changelog import ChangeLog
 from tallyhouse.payroll.dimensions import PAYSLIP, PAYSLIP_KEY
 from tallyhouse.streaming import api_logs, ledger, payroll
-from tallyhouse.streaming.replay import Feed
+from tallyhouse.streaming.replay import Feed, replay
 from tests.ledger.answers import line, report
 from tests.support import bag, raw
 
@@ -144,6 +145,21 @@ def count_heads(warehouse, arrivals):
     )
 
 
+def test_the_headcount_broadcasts_nothing_however_small_its_files(spark, warehouse, monkeypatch):
+    plans, add = [], ChangeLog.add
+
+    def note_plan_and_add(log, target, number, changes):
+        plans.append(changes._jdf.queryExecution().executedPlan().toString())
+        return add(log, target, number, changes)
+
+    monkeypatch.setattr(ChangeLog, "add", note_plan_and_add)
+    deliveries = payslips(JANUARY, (1, 1, 1)), payslips(FEBRUARY, (1, 1, 1), (1, 1, 2))
+    feed = feed_of(spark, "funcpercalculo", *deliveries)
+    assert bag(replay(count_heads(warehouse, feed.stream), feed)) == bag([(1, DAY, 2)])
+    assert any("Join" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 @pytest.mark.parametrize(
     "open_job, source",
     [
