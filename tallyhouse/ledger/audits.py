@@ -1,5 +1,7 @@
 """Checks on the ledger's raw material: what would be rejected, lost or left stale, and where."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tallyhouse.ledger.entries import entries
 from tallyhouse.ledger.reports import REQUEST_KEY, is_usable, report_objects
 from tallyhouse.operators.aggregates import union_all
 
+_LINES_PER_TASK = 250_000
+
 
 def conversion_counts(lines: DataFrame) -> DataFrame:
     """Per property and typed column, how many values are null, empty, valid and invalid."""
@@ -130,10 +134,18 @@ def subtotal_mismatches(lines: DataFrame) -> DataFrame:
 
     Each account's total is offered both to itself and to its parent, so that one more grouping
     brings the two sides together without a self join.
+
+    Nearly every line is a group of its own, so a task holds about as many groups as it reads
+    lines. Both groupings therefore take their number of tasks from a count of the lines; left to
+    itself, Spark would size them by compressed bytes, at millions of groups each.
     """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(lines.count() / _LINES_PER_TASK))
+    key = [*REQUEST_KEY, "conta"]
     totals = (
         entries(lines.where(matches(F.col("conta"), r"[0-9]++(?:\.[0-9]++)*+")))
-        .groupBy(*REQUEST_KEY, "conta")
+        .repartition(tasks, *key)
+        .groupBy(*key)
         .agg(F.sum("valor").alias("total"))
     )
     accounts = F.array("conta", dotted_parent(F.col("conta")))
@@ -141,7 +153,8 @@ def subtotal_mismatches(lines: DataFrame) -> DataFrame:
     compared = (
         totals.select(*REQUEST_KEY, "total", F.posexplode(accounts).alias("generation", "conta"))
         .where(F.col("conta").isNotNull())
-        .groupBy(*REQUEST_KEY, "conta")
+        .repartition(tasks, *key)
+        .groupBy(*key)
         .agg(
             F.sum(F.when(~as_child, F.col("total"))).alias("informado"),
             F.sum(F.when(as_child, F.col("total"))).alias("soma_filhas"),

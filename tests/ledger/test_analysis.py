@@ -3,6 +3,8 @@ from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tallyhouse.definitions import definition
 from tallyhouse.functions.dates import DateSpan
 from tallyhouse.ledger import analysis, audits, queries, reports
@@ -102,3 +104,12 @@ def test_outliers_are_found_among_the_largest_amounts(spark):
     assert bag(outliers.drop("grupo", "mes")) == bag(
         [(2, Decimal(series[2][-1]), -9e27, 0.1), (3, Decimal(huge), -9e27, 0.05)]
     )
+
+
+def test_subtotals_are_checked_in_small_tasks_even_for_one_property_and_day(spark, monkeypatch):
+    monkeypatch.setattr(audits, "_LINES_PER_TASK", 20)
+    lines = staged(spark, [(1, "2023-02-01", f"{n}.1", "3") for n in range(1000)])
+    rows = audits.subtotal_mismatches(lines).withColumn("task", F.spark_partition_id()).collect()
+    missing = [(1, date(2023, 2, 1), str(n), None, 3, 1) for n in range(1000)]
+    assert bag(row[:-1] for row in rows) == bag(missing)
+    assert max(bag(row[-1:] for row in rows).values()) <= 2 * 20
