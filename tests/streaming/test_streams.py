@@ -94,6 +94,46 @@ def test_a_stop_between_the_dimension_and_its_log_doubles_nothing(spark, warehou
     assert bag(job.stored()) == bag([(JANUARY, 1, 2, 2)])
 
 
+def test_an_extract_is_read_once_to_count_it_and_once_to_store_it(spark, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def note(row):
+        rows_read.add(1)
+        return row
+
+    job = payroll.accumulate_payslips(warehouse, raw(spark, "funcpercalculo", []))
+    for number, day in enumerate([JANUARY, FEBRUARY]):
+        extract = raw(spark, "funcpercalculo", payslips(day, (1, 1, 1), (1, 1, 2 + number)))
+        job.apply_batch(extract.rdd.map(note).toDF(extract.schema), number)
+    assert bag(job.stored()) == bag([(JANUARY, 1, 2, 2), (FEBRUARY, 1, 2, 1)])
+    assert rows_read.value == 2 * 4
+
+
+def test_the_extract_log_counts_repeats_null_companies_and_those_without_news(spark, warehouse):
+    keys = [(1, 1, 1), (1, 1, 1), (None, 1, 1), (None, None, None)]
+    later = payslips(FEBRUARY, *keys, (2, 1, 1), (2, 1, 1))
+    feed = feed_of(spark, "funcpercalculo", [], payslips(JANUARY, *keys), later)
+    log = replay(payroll.accumulate_payslips(warehouse, feed.stream), feed)
+    assert bag(log) == bag(
+        [
+            (JANUARY, 1, 2, 2),
+            (JANUARY, None, 2, 2),
+            (FEBRUARY, 1, 2, 0),
+            (FEBRUARY, None, 2, 2),
+            (FEBRUARY, 2, 2, 2),
+        ]
+    )
+
+
+def test_an_extract_that_another_job_has_loaded_is_logged_as_it_is_stored(spark, warehouse):
+    loaded = raw(spark, "funcpercalculo", payslips(JANUARY, (1, 1, 1)))
+    arrived = raw(spark, "funcpercalculo", payslips(JANUARY, (2, 1, 1)))
+    PAYSLIP.add_extract(PAYSLIP.table(warehouse), loaded, JANUARY)
+    job = payroll.accumulate_payslips(warehouse, arrived)
+    job.apply_batch(arrived, 0)
+    assert bag(job.stored()) == bag([(JANUARY, 1, 0, 1), (JANUARY, 2, 1, 0)])
+
+
 def test_an_employee_counts_once_across_periods_and_batches(spark, warehouse):
     period = {"codigoempresa": 1, "datainicialfolha": DAY, "data_execucao": JANUARY}
     periods = raw(spark, "periodocalculo", [period | {"codigopercalculo": n} for n in (1, 2)])
