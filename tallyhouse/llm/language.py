document_languages: do less numpy work for each text

Symptom: Identifying languages took 314 CPU seconds a GB, 258 of them in Python.
Evidence: The three stages that count n-grams took 34, 49 and 63 task seconds on 0.51 GB. In a profile, np.unique took over twice as long as its sort, and each text also paid for array copies, an interpolation and a logarithm of its own.
Fix: Hash and sort a text's n-grams with fewer copies, count several texts before scoring them, and compare with the usual cosines once per batch and language. Scores are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 455 -> 326 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.43 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2824 -> 1786 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.29 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 230 -> 190 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,6 +7,7 @@ further from the nearest centroid than that language's own texts are is rejected
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import cache
 
@@ -15,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import Batches, annotate, sum_over_tasks
+from tallyhouse.llm.arrays import run_offsets
+from tallyhouse.llm.frames import Batches, annotate, sum_over_tasks, text_portions
 
 UNDETERMINED = "und"
 DIMENSIONS = 1 << 15
@@ -23,6 +25,9 @@ MAX_CENTROIDS = 2048
 _LONGEST_NGRAM = 3
 _CLUSTERING_PASSES = 10
 _SPACE = ord(" ")
+_HASH_FACTOR = np.uint32(0x9E3779B1)
+_HASHES_PER_BUCKET = np.uint32(2**32 // DIMENSIONS)
+_COUNT_AHEAD_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -38,18 +43,32 @@ class LanguageModel:
     centroids: np.ndarray
     usual_cosines: dict[str, tuple[list[float], list[float]]] = field(default_factory=dict)
 
-    def nearest(self, text: str | None) -> tuple[str, float, float, float]:
-        """A text's language, its cosine, that as a share of the usual one, and its log length."""
-        buckets, counts = _ngram_counts(text)
-        if len(buckets) == 0:
-            return UNDETERMINED, 0.0, 0.0, 0.0
-        log_length = float(np.log2(counts.sum()))
+    def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's language, its cosine, and its log length, which is 0 without a letter."""
+        languages = np.full(len(texts), UNDETERMINED, object)
+        cosines, lengths = np.zeros(len(texts)), np.ones(len(texts))
+        for row, (buckets, counts) in enumerate(_count_each(texts)):
+            if len(buckets) == 0:
+                continue
+            lengths[row] = counts.sum()
+            if self.languages:
+                weights = _unit_weights(buckets, counts, self.idf)
+                to_each = weights @ self.centroids.take(buckets, axis=0)
+                best = to_each.argmax()
+                languages[row], cosines[row] = self.languages[best], to_each[best]
+        return languages, np.minimum(cosines, 1), np.log2(lengths)
+
+    def closeness(
+        self, languages: np.ndarray, cosines: np.ndarray, log_lengths: np.ndarray
+    ) -> np.ndarray:
+        """The cosines from ``nearest`` as shares of those usual for their language and length."""
         if not self.languages:
-            return UNDETERMINED, 0.0, 1.0, log_length
-        cosines = _unit_weights(buckets, counts, self.idf) @ self.centroids.take(buckets, axis=0)
-        language, cosine = self.languages[cosines.argmax()], min(1.0, float(cosines.max()))
-        usual = np.interp(log_length, *self.usual_cosines.get(language, ([0], [1])))
-        return language, cosine, cosine / usual, log_length
+            return np.where(log_lengths > 0, 1.0, 0.0)
+        usual = np.ones(len(cosines))
+        for language in self.usual_cosines.keys() & set(languages):
+            own = languages == language
+            usual[own] = np.interp(log_lengths[own], *self.usual_cosines[language])
+        return cosines / usual
 
 
 def fit_languages(
@@ -100,8 +119,9 @@ def identify_languages(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def describe(texts: pa.Array) -> tuple:
-        languages, cosines, closeness, _ = zip(*map(shared.value.nearest, texts.to_pylist()))
-        return languages, cosines, np.array(closeness) < min_closeness
+        languages, cosines, log_lengths = shared.value.nearest(texts)
+        closeness = shared.value.closeness(languages, cosines, log_lengths)
+        return languages, cosines, closeness < min_closeness
 
     return annotate(docs, describe, "lang_pred string, score double, rejected boolean", "text")
 
@@ -125,8 +145,8 @@ def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> dict:
     shared = labelled.sparkSession.sparkContext.broadcast(model)
     measured = annotate(
         labelled,
-        lambda texts: zip(*map(shared.value.nearest, texts.to_pylist())),
-        "nearest string, cosine double, closeness double, log_length double",
+        lambda texts: shared.value.nearest(texts),
+        "nearest string, cosine double, log_length double",
         "text",
     )
     bands = (
@@ -147,8 +167,8 @@ def _document_frequencies(batches: Batches) -> np.ndarray:
     frequencies = np.zeros(DIMENSIONS + 1, np.int64)
     for batch in batches:
         frequencies[-1] += len(batch)
-        for text in batch["text"]:
-            frequencies[_ngram_counts(text.as_py())[0]] += 1
+        for buckets, _ in _count_each(batch["text"]):
+            frequencies[buckets] += 1
     return frequencies
 
 
@@ -178,20 +198,31 @@ def _unit_weights(buckets: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> n
     return weights / np.sqrt(weights @ weights)
 
 
+def _count_each(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``_ngram_counts`` of each text. Counting several before they are used is faster."""
+    for portion in text_portions(texts, _COUNT_AHEAD_BYTES):
+        yield from [_ngram_counts(text) for text in texts[portion].to_pylist()]
+
+
 def _ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text's n-grams with their counts; none if it has no letter."""
     if not text or not any(map(str.isalpha, text)):
         return np.zeros(0, np.intp), np.zeros(0, np.intp)
     points = _folded_code_points().take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"))
-    in_word = points != _SPACE
-    points = points[np.append(True, in_word[1:] | in_word[:-1])]
-    hashes, all_hashes = np.zeros(len(points) + 1, np.uint32), []
-    for last in range(_LONGEST_NGRAM):
-        hashes = (hashes[:-1] + points[last:]) * np.uint32(0x9E3779B1)
-        all_hashes.append(hashes)
-    buckets = np.concatenate(all_hashes) // np.uint32(2**32 // DIMENSIONS)
-    buckets, counts = np.unique(buckets, return_counts=True)
-    return buckets.astype(np.intp), counts
+    # Of the spaces, only the first one and those that end a word are kept.
+    kept = points != _SPACE
+    kept[1:] = kept[1:] | kept[:-1]
+    kept[0] = True
+    points = points[kept]
+    hashes = [points * _HASH_FACTOR]
+    for last in range(1, _LONGEST_NGRAM):
+        hashes.append((hashes[-1][:-1] + points[last:]) * _HASH_FACTOR)
+    buckets = np.concatenate(hashes)
+    buckets //= _HASHES_PER_BUCKET
+    # On one text, np.unique spends longer on its copies and set-up than on sorting.
+    buckets.sort()
+    runs = run_offsets(buckets)
+    return buckets[runs[:-1]].astype(np.intp), runs[1:] - runs[:-1]
 
 
 @cache

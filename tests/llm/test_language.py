@@ -1,7 +1,12 @@
 import zlib
+from collections import Counter
+from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import language
 from tallyhouse.llm.language import fit_languages, identify_languages, remove_rejected
 from tallyhouse.llm.queries import document_languages
 from tests.llm.corpus import DOCS, by_id, numbered, prose, table
@@ -68,3 +73,40 @@ def test_without_examples_nothing_with_letters_is_rejected(spark):
     ignorant = fit_languages(frame(spark, LABELLED, []))
     assert identify_languages(numbered(spark, ["abc"]), ignorant).first()[2:] == ("und", 0.0, False)
     assert identify_languages(numbered(spark, []), ignorant).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "text, folded",
+    [
+        ("a", " a "),
+        ("  Aa,\t\n aa 1!", " aa aa "),
+        ("İÉ e\u0301 語\0x", " ié e\u0301 語 x "),
+        ("12 ½", ""),
+        ("", ""),
+        (None, ""),
+    ],
+)
+def test_ngram_counts_agree_with_a_plain_count(text, folded):
+    def bucket(ngram):
+        hashed = 0
+        for character in ngram:
+            hashed = (hashed + ord(character)) * 0x9E3779B1 % 2**32
+        return hashed * language.DIMENSIONS // 2**32
+
+    ngrams = [folded[at : at + n] for n in (1, 2, 3) for at in range(len(folded) - n + 1)]
+    assert list(zip(*language._ngram_counts(text))) == sorted(Counter(map(bucket, ngrams)).items())
+
+
+def test_a_text_gets_the_same_answer_in_any_batch(model, monkeypatch):
+    monkeypatch.setattr(language, "_COUNT_AHEAD_BYTES", 16)
+    texts = [None, "abc dea", "", "abc dea", prose(1, 200, "mnopq"), "12", "a", None]
+    alone = [next(zip(*model.nearest(pa.array([text], pa.string())))) for text in texts]
+    assert list(zip(*model.nearest(pa.array(texts)))) == alone
+    assert alone[0] == alone[2] == alone[5] == ("und", 0, 0)
+
+
+def test_the_usual_cosines_are_looked_up_once_per_language(model, monkeypatch):
+    monkeypatch.setattr(np, "interp", Mock(wraps=np.interp))
+    closeness = model.closeness(*model.nearest(pa.array(50 * ["abc dea", "mno qp", None])))
+    assert list(closeness > 0) == 50 * [True, True, False]
+    assert np.interp.call_count == 2
