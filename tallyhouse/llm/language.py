document_languages: score each text only once

Symptom: Every training text was scored twice, once to learn its language's usual cosines and once for its own answer.
Evidence: On 0.51 GB the two scoring stages took 32 and 40 task seconds, and three quarters of the texts went through both.
Fix: With calibrate_on, identify_languages stores the scores without the texts, learns the usual cosines from the training rows among them, and then rejects. fit_languages leaves that step to it when calibrate is off.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 455 -> 326 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.43 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2824 -> 1786 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.29 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 230 -> 190 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,11 +13,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import run_offsets
-from tallyhouse.llm.frames import Batches, annotate, sum_over_tasks, text_portions
+from tallyhouse.llm.frames import Batches, annotate, settle, sum_over_tasks, text_portions
 
 UNDETERMINED = "und"
 DIMENSIONS = 1 << 15
@@ -28,6 +28,7 @@ _SPACE = ord(" ")
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _HASHES_PER_BUCKET = np.uint32(2**32 // DIMENSIONS)
 _COUNT_AHEAD_BYTES = 1 << 17
+_ANSWER = "lang_pred string, score double, rejected boolean"
 
 
 @dataclass(frozen=True)
@@ -72,15 +73,21 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, centroids_per_language: int = 4, examples_per_language: int = 1000
+    labelled: DataFrame,
+    centroids_per_language: int = 4,
+    examples_per_language: int = 1000,
+    calibrate: bool = True,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
     Document frequencies and the usual cosines come from all those rows. The centroids are fitted
     to at most ``examples_per_language`` different whole texts, chosen by their hash. Without any
     such row the model knows no language.
+
+    With ``calibrate`` off, the usual cosines are left to ``identify_languages``, which must then
+    be told these rows in ``calibrate_on``.
     """
-    labelled = labelled.select("text", "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.select("text", "lang").dropna().where(_has_letter())
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     sizes = sizes.limit(MAX_CENTROIDS + 1).collect()
     if len(sizes) * centroids_per_language > MAX_CENTROIDS:
@@ -100,11 +107,16 @@ def fit_languages(
         centroids.append(np.frombuffer(packed, np.float32).reshape(-1, DIMENSIONS))
         languages += [language] * len(centroids[-1])
     model = LanguageModel(idf, languages, np.vstack(centroids).T.copy())
-    return replace(model, usual_cosines=_usual_cosines(labelled, model))
+    if not calibrate:
+        return model
+    return replace(model, usual_cosines=_usual_cosines(_measure(labelled, model)))
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.45
+    docs: DataFrame,
+    model: LanguageModel,
+    min_closeness: float = 0.45,
+    calibrate_on: Column | None = None,
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected`` to each row, from its whole ``text`` alone.
 
@@ -115,7 +127,13 @@ def identify_languages(
     A text that is null or has no letter is ``und`` with score 0, and rejected. A model that knows
     no language calls every other text ``und`` too, but has no ground to reject it. Each row is
     answered on its own, repeated or not, and columns named like the new ones are replaced.
+
+    If the model was fitted to some of these same rows, ``calibrate_on`` can say which. The usual
+    cosines are then taken from their scores, so that no text is scored twice. The scores are stored
+    meanwhile without the ``text``, which the result then lacks too.
     """
+    if calibrate_on is not None:
+        return _calibrate_and_identify(docs, model, min_closeness, calibrate_on)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def describe(texts: pa.Array) -> tuple:
@@ -123,7 +141,7 @@ def identify_languages(
         closeness = shared.value.closeness(languages, cosines, log_lengths)
         return languages, cosines, closeness < min_closeness
 
-    return annotate(docs, describe, "lang_pred string, score double, rejected boolean", "text")
+    return annotate(docs, describe, _ANSWER, "text")
 
 
 def remove_rejected(docs: DataFrame, model: LanguageModel, **options) -> DataFrame:
@@ -132,6 +150,30 @@ def remove_rejected(docs: DataFrame, model: LanguageModel, **options) -> DataFra
     return identify_languages(wrapped, model, **options).where("NOT rejected").select("row.*")
 
 
+def _calibrate_and_identify(
+    docs: DataFrame, model: LanguageModel, min_closeness: float, fitted_to: Column
+) -> DataFrame:
+    label = F.when(fitted_to & _has_letter(), F.col("lang")).alias("lang")
+    answer = ["lang_pred", "score", "rejected"]
+    wrapped = docs.select("text", label, F.struct("*").alias("row"))
+    wrapped = wrapped.withColumn("row", F.col("row").dropFields("text", *answer))
+    measured = settle(_measure(wrapped, model).drop("text"))
+    calibrated = replace(model, usual_cosines=_usual_cosines(measured))
+    shared = docs.sparkSession.sparkContext.broadcast(calibrated)
+
+    def describe(*columns: pa.Array) -> tuple:
+        languages, cosines, log_lengths = map(np.asarray, columns)
+        closeness = shared.value.closeness(languages, cosines, log_lengths)
+        return languages, cosines, closeness < min_closeness
+
+    answered = annotate(measured, describe, _ANSWER, "nearest", "cosine", "log_length")
+    return answered.select("row.*", *answer)
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _choose_examples(labelled: DataFrame, sizes: list, limit: int) -> DataFrame:
     """Thin each language out where it lies, so that only about ``limit`` texts are shuffled."""
     counted = labelled.sparkSession.createDataFrame(sizes, "lang string, texts long")
@@ -141,14 +183,17 @@ def _choose_examples(labelled: DataFrame, sizes: list, limit: int) -> DataFrame:
     return drawn.distinct().withColumn("place", place).where(F.col("place") <= limit)
 
 
-def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> dict:
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
-    measured = annotate(
-        labelled,
+def _measure(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return annotate(
+        docs,
         lambda texts: shared.value.nearest(texts),
         "nearest string, cosine double, log_length double",
         "text",
     )
+
+
+def _usual_cosines(measured: DataFrame) -> dict:
     bands = (
         measured.where("nearest = lang AND cosine > 0")
         .groupBy("lang", F.floor("log_length"))

@@ -51,7 +51,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that never saw a quarter of them."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
-    identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
+    model = fit_languages(docs.where("NOT held_out"), calibrate=False)
+    identified = identify_languages(docs, model, calibrate_on=~F.col("held_out"))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 

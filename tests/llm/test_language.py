@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import language
 from tallyhouse.llm.language import fit_languages, identify_languages, remove_rejected
@@ -110,3 +111,32 @@ def test_the_usual_cosines_are_looked_up_once_per_language(model, monkeypatch):
     closeness = model.closeness(*model.nearest(pa.array(50 * ["abc dea", "mno qp", None])))
     assert list(closeness > 0) == 50 * [True, True, False]
     assert np.interp.call_count == 2
+
+
+def test_no_document_is_scored_twice(spark, data_dir, monkeypatch):
+    scored, annotate = spark.sparkContext.accumulator(0), language.annotate
+
+    def annotate_and_count(rows, describe, fields, *inputs):
+        def counting(*columns):
+            scored.add(len(columns[0]) if "text" in inputs else 0)
+            return describe(*columns)
+
+        return annotate(rows, counting, fields, *inputs)
+
+    monkeypatch.setattr(language, "annotate", annotate_and_count)
+    identified = document_languages(spark, data_dir).collect()
+    assert scored.value == len(identified)
+
+
+@pytest.mark.parametrize("fitted_to", ["doc_id % 3 > 0", "false"])
+def test_calibrating_while_identifying_gives_the_same_answers(spark, fitted_to):
+    alphabets = [("abcde", "one"), ("mnopq", "two"), ("uvwxyza", None)]
+    rows = [(n, prose(n, 1 + 9 * n, each), lang) for n in range(20) for each, lang in alphabets]
+    odd = [(None, "abc", "one"), (1, None, "one"), (1, "", "two"), (2, "12", "three"), rows[3]]
+    docs = frame(spark, f"doc_id long, {LABELLED}, cosine int, score string", rows + odd)
+    examples = docs.where(fitted_to)
+    expected = identify_languages(docs, fit_languages(examples), 0.98).drop("text")
+    model, condition = fit_languages(examples, calibrate=False), F.expr(fitted_to)
+    result = identify_languages(docs, model, 0.98, calibrate_on=condition)
+    assert (result.dtypes, bag(result)) == (expected.dtypes, bag(expected))
+    assert identify_languages(docs.limit(0), model, calibrate_on=condition).isEmpty()
