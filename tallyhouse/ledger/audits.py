ledger_subtotal_check: shuffle ordinary days only once

Symptom: Comparing the subtotals of 2,324,964 ledger lines wrote and read 141 MB of shuffle.
Evidence: The lines were shuffled by account (50 MB), and every total again for itself and for its parent (4,017,776 rows, 91 MB), although both sides belong to one property's day.
Fix: Shuffle once by property and day, and get both sides from one sort. The count that sizes the tasks now also finds crowded days, which stay spread by account. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 284 -> 309 s, shuffle 1.54 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 68 MB; at 6 GB of input CPU 1111 -> 864 s, shuffle 9.87 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.32 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 268 -> 237 s, shuffle 1.41 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.24 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conversions import matches, to_date, to_decimal, to_integer
+from tallyhouse.functions.conversions import matches, to_date, to_decimal, to_flag, to_integer
 from tallyhouse.functions.dates import DateSpan, month_of
 from tallyhouse.functions.money import AMOUNT, sum_or_zero
 from tallyhouse.functions.text import dotted_parent
@@ -15,6 +15,10 @@ from tallyhouse.ledger.reports import REQUEST_KEY, is_usable, report_objects
 from tallyhouse.operators.aggregates import union_all
 
 _LINES_PER_TASK = 250_000
+# Spark by default writes a shuffle of up to this many partitions without holding it in memory.
+_UNBUFFERED_PARTITIONS = 200
+_DAY_BUCKETS = 4096
+_ACCOUNT_KEY = (*REQUEST_KEY, "conta")
 
 
 def conversion_counts(lines: DataFrame) -> DataFrame:
@@ -132,34 +136,77 @@ def erased_days(
 def subtotal_mismatches(lines: DataFrame) -> DataFrame:
     """Daily subtotals that are missing, or differ from the sum of the accounts directly below.
 
-    Each account's total is offered both to itself and to its parent, so that one more grouping
-    brings the two sides together without a self join.
+    Each amount is offered both to its own account and to the parent, which brings the two sides
+    together without a self join. Both belong to the same property and day, so the lines are
+    shuffled once, as whole days. Only days that would crowd a task are spread by account, which
+    takes a second shuffle.
 
-    Nearly every line is a group of its own, so a task holds about as many groups as it reads
-    lines. Both groupings therefore take their number of tasks from a count of the lines; left to
-    itself, Spark would size them by compressed bytes, at millions of groups each.
+    A task's memory follows the lines that it reads, so the number of tasks comes from a count of
+    the lines; left to itself, Spark would size them by compressed bytes, at millions of lines each.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(lines.count() / _LINES_PER_TASK))
-    key = [*REQUEST_KEY, "conta"]
-    totals = (
-        entries(lines.where(matches(F.col("conta"), r"[0-9]++(?:\.[0-9]++)*+")))
-        .repartition(tasks, *key)
-        .groupBy(*key)
-        .agg(F.sum("valor").alias("total"))
+    bucket = F.pmod(F.xxhash64("id_condominio", "data"), F.lit(_DAY_BUCKETS))
+    sizes = dict(lines.dropna(subset=["id_condominio", "data"]).groupBy(bucket).count().collect())
+    # A day that would fill a quarter of a task lifts its bucket that far above the mean.
+    limit = sum(sizes.values()) / _DAY_BUCKETS + _LINES_PER_TASK / 4
+    crowded = bucket.isin([number for number, size in sizes.items() if size > limit])
+    crowded_lines = sum(size for size in sizes.values() if size > limit)
+
+    amounts = entries(lines.where(matches(F.col("conta"), r"[0-9]++(?:\.[0-9]++)*+")))
+    by_day = _subtotals_by_day(amounts.where(~crowded), sum(sizes.values()) - crowded_lines)
+    by_account = _subtotals_by_account(amounts.where(crowded), crowded_lines)
+    agrees = F.col("informado").eqNullSafe(F.col("soma_filhas"))
+    return union_all([by_day, by_account]).where((F.col("filhas") > 0) & ~agrees)
+
+
+def _subtotals_by_day(amounts: DataFrame, line_count: int) -> DataFrame:
+    """Both sides of each subtotal from one shuffle and one sort."""
+    # A line puts up to two rows into the sort, so tasks are halved while that needs no buffer.
+    halved = min(_task_count(amounts, 2 * line_count), _UNBUFFERED_PARTITIONS)
+    tasks = max(_task_count(amounts, line_count), halved)
+    offers = _offers(amounts.repartition(tasks, *REQUEST_KEY))
+    by_child = Window.partitionBy(*_ACCOUNT_KEY).orderBy("filha")
+    whole = by_child.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = offers.select(
+        *_ACCOUNT_KEY,
+        *(side.over(whole).alias(name) for name, side in _subtotal_sides().items()),
+        F.dense_rank().over(by_child).cast("long").alias("accounts"),
+        F.lead("conta").over(by_child).isNull().alias("is_last"),
     )
-    accounts = F.array("conta", dotted_parent(F.col("conta")))
-    as_child = F.col("generation") == 1
-    compared = (
-        totals.select(*REQUEST_KEY, "total", F.posexplode(accounts).alias("generation", "conta"))
-        .where(F.col("conta").isNotNull())
-        .repartition(tasks, *key)
-        .groupBy(*key)
+    # The last rank counts the accounts that made an offer, of which one may be the parent itself.
+    children = F.col("accounts") - to_flag(F.col("informado").isNotNull())
+    return summed.where("is_last").withColumn("filhas", children).drop("accounts", "is_last")
+
+
+def _subtotals_by_account(amounts: DataFrame, line_count: int) -> DataFrame:
+    """Both sides of each subtotal, for days with any number of accounts or repeats."""
+    tasks = _task_count(amounts, line_count)
+    by_account = amounts.repartition(tasks, *_ACCOUNT_KEY).groupBy(*_ACCOUNT_KEY)
+    return (
+        _offers(by_account.agg(F.sum("valor").alias("valor")))
+        .repartition(tasks, *_ACCOUNT_KEY)
+        .groupBy(*_ACCOUNT_KEY)
         .agg(
-            F.sum(F.when(~as_child, F.col("total"))).alias("informado"),
-            F.sum(F.when(as_child, F.col("total"))).alias("soma_filhas"),
-            F.count_if(as_child).alias("filhas"),
+            *(side.alias(name) for name, side in _subtotal_sides().items()),
+            F.count("filha").alias("filhas"),
         )
     )
-    agrees = F.col("informado").eqNullSafe(F.col("soma_filhas"))
-    return compared.where((F.col("filhas") > 0) & ~agrees)
+
+
+def _offers(amounts: DataFrame) -> DataFrame:
+    """Each amount under its own account, and again under the parent with its own as ``filha``."""
+    accounts = F.explode(F.array("conta", dotted_parent(F.col("conta")))).alias("conta")
+    return (
+        amounts.select(*REQUEST_KEY, "valor", F.col("conta").alias("filha"), accounts)
+        .where(F.col("conta").isNotNull())
+        .withColumn("filha", F.nullif("filha", "conta"))
+    )
+
+
+def _subtotal_sides() -> dict[str, Column]:
+    own, amount = F.col("filha").isNull(), F.col("valor")
+    return {"informado": F.sum(F.when(own, amount)), "soma_filhas": F.sum(F.when(~own, amount))}
+
+
+def _task_count(rows: DataFrame, row_count: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(row_count / _LINES_PER_TASK))

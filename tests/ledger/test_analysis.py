@@ -3,6 +3,7 @@ from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition
@@ -113,3 +114,39 @@ def test_subtotals_are_checked_in_small_tasks_even_for_one_property_and_day(spar
     missing = [(1, date(2023, 2, 1), str(n), None, 3, 1) for n in range(1000)]
     assert bag(row[:-1] for row in rows) == bag(missing)
     assert max(bag(row[-1:] for row in rows).values()) <= 2 * 20
+
+
+def test_ordinary_days_are_shuffled_once_for_their_subtotals(spark):
+    lines = staged(spark, [(n, "2023-02-01", "2.1.1", "3") for n in range(10)])
+    plan = audits.subtotal_mismatches(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_a_crowded_day_is_spread_over_tasks_even_within_one_account_class(spark, monkeypatch):
+    monkeypatch.setattr(audits, "_LINES_PER_TASK", 20)
+    lines = staged(spark, [(1, "2023-02-01", f"2.1.{n}.1", "3") for n in range(1000)])
+    per_task = bag(audits.subtotal_mismatches(lines).select(F.spark_partition_id()))
+    assert per_task.total() == 1000
+    assert max(per_task.values()) <= 2 * 20
+
+
+@pytest.mark.parametrize("lines_per_task", [1, 40, 1000], ids=["crowded", "mixed", "ordinary"])
+def test_subtotals_of_odd_lines_do_not_depend_on_crowding(spark, monkeypatch, lines_per_task):
+    monkeypatch.setattr(audits, "_LINES_PER_TASK", lines_per_task)
+    day, huge = date(2023, 2, 1), "9" * 28 + ".0000000001"
+    # Made-up lines with repeats, nulls and deliberately corrupted text.
+    repeats = 2 * [("2", "5"), ("2.1", "1"), ("2.1.1", "1")]
+    usable = [*repeats, ("2.01", " 3 "), ("1.5", "0"), ("3", huge), ("3.1", huge[:-1] + "2")]
+    unusable = [(None, "1"), ("", "1"), ("2..1", "1"), ("2.2", None), ("2.3", "x"), ("1", "")]
+    rows = [(1, str(day), *each) for each in usable + unusable]
+    rows += [(2, str(day), "2.1", "4"), (2, "2023-02-02", "2", "4"), (None, str(day), "2.1", "1")]
+    rows += [(1, None, "2.1", "1"), (1, "0000-00-00", "2.1", "1")]
+    assert bag(audits.subtotal_mismatches(staged(spark, rows))) == bag(
+        [
+            (1, day, "1", None, 0, 1),
+            (1, day, "2", 10, 5, 2),
+            (1, day, "3", Decimal(huge), Decimal(huge[:-1] + "2"), 1),
+            (2, day, "2", None, 4, 1),
+        ]
+    )
+    assert audits.subtotal_mismatches(staged(spark, [])).isEmpty()
